@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SERIES = ("symbol", "timeframe")
+SERIES = ["symbol", "timeframe"]
 
 # Time block used to spread row numbering (one week).
 TIME_BLOCK_SECONDS = 7 * 86400
