@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from candlewick.operators.series import SERIES
 
 # Tree depth standing in for "grown deep" (MLlib allows at most 30).
-DEEP = 16
-MAX_BINS = 128
+DEEP = 10
+MAX_BINS = 32
 
 # Boosting presets: rounds, learning rate, depth, row and feature sampling.
 BOOSTED_PRESETS = {

@@ -99,3 +99,145 @@ def class_weight(spark: SparkSession, data_dir: str, ratio: float = 0.8) -> Data
                                    F.count_if(F.col("label") == 0).alias("neg"))
     return g.select(*SERIES, "pos", "neg",
                     F.greatest(F.lit(1.0), F.col("neg") / (F.col("pos") + F.lit(1e-6))).alias("weight"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating the same
+# results, used by the tests.
+
+_ROWS = """
+(SELECT *, row_number() OVER (PARTITION BY symbol, timeframe ORDER BY time) AS rn,
+        count(*) OVER (PARTITION BY symbol, timeframe) AS n
+ FROM candles WHERE close IS NOT NULL)
+"""
+_W = "OVER (PARTITION BY symbol, timeframe ORDER BY time"
+
+CALENDAR_FEATURES_SQL = """
+SELECT symbol, timeframe, time, CAST(hour(time) AS INTEGER) AS hour,
+       CAST(isodow(time) - 1 AS INTEGER) AS dow, CAST(month(time) AS INTEGER) AS month
+FROM candles
+"""
+
+LAG_WINDOWS_SQL = f"""
+SELECT symbol, timeframe, time, features, y, features[8] AS last_input FROM (
+  SELECT symbol, timeframe, time, rn, close AS y,
+         list(close) {_W} ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING) AS features
+  FROM {_ROWS}) WHERE rn > 8
+"""
+
+HORIZON_WINDOWS_SQL = f"""
+SELECT symbol, timeframe, time, flatten(w) AS features, y, close AS last_input,
+       CAST(rn + 24 AS BIGINT) AS target_rn FROM (
+  SELECT *, list([open, high, low, close, CAST(volume AS DOUBLE)])
+              {_W} ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS w,
+         lead(close, 24) {_W}) AS y
+  FROM {_ROWS}) WHERE rn >= 10 AND rn + 24 <= n
+"""
+
+LOOKBACK_SPLIT_SQL = f"""
+SELECT symbol, timeframe, time, CAST(rn + 24 AS BIGINT) AS target_rn,
+       rn + 24 <= floor(0.8::DOUBLE * n) AS train
+FROM {_ROWS} WHERE rn >= 10 AND rn + 24 <= n
+"""
+
+SEQUENCE_WINDOWS_SQL = f"""
+SELECT symbol, timeframe, CASE WHEN rn <= s THEN 'train' ELSE 'test' END AS split, time, x, label
+FROM (
+  SELECT *, floor(0.8::DOUBLE * n) AS s,
+         list([open, high, low, close, CAST(volume AS DOUBLE)])
+           {_W} ROWS BETWEEN 47 PRECEDING AND CURRENT ROW) AS x,
+         CAST(lead(close) {_W}) > close AS INTEGER) AS label
+  FROM {_ROWS})
+WHERE (rn >= 48 AND rn <= s - 1) OR (rn >= s + 48 AND rn <= n - 1)
+"""
+
+COVARIATE_LAGS_SQL = f"""
+SELECT symbol, timeframe, time, close_lags, volume_lags, flatten(fut) AS future, close AS y FROM (
+  SELECT *, list(close) {_W} ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING) AS close_lags,
+         list(CAST(volume AS DOUBLE)) {_W} ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING) AS volume_lags,
+         list([CAST(hour(time) AS INTEGER), CAST(isodow(time) - 1 AS INTEGER),
+               CAST(month(time) AS INTEGER)]) {_W} ROWS BETWEEN CURRENT ROW AND 11 FOLLOWING) AS fut
+  FROM {_ROWS}) WHERE rn > 24 AND rn + 11 <= n
+"""
+
+DIRECTION_LABEL_SQL = f"""
+SELECT symbol, timeframe, time, CAST(lead(close) {_W}) > close AS INTEGER) AS label FROM {_ROWS}
+"""
+
+TIME_SPLIT_SQL = f"""
+SELECT symbol, timeframe, time, rn, rn <= floor(0.8::DOUBLE * n) AS train_rows,
+       rn <= floor(0.8::DOUBLE * (n - 1)) + 1 AS train_after,
+       rn <= floor(0.8::DOUBLE * (n - 1)) AS train_before
+FROM {_ROWS}
+"""
+
+LATEST_WINDOW_SQL = f"""
+SELECT symbol, timeframe, max(time) AS time, list(close ORDER BY time) AS features,
+       arg_max(close, time) AS last_close
+FROM {_ROWS} WHERE rn > n - 8 AND n >= 8 GROUP BY ALL
+"""
+
+DRIFT_FORECAST_SQL = f"""
+WITH r AS (SELECT * FROM {_ROWS}),
+f AS (SELECT symbol, timeframe, close AS y1 FROM r WHERE rn = 1)
+SELECT a.symbol, a.timeframe, a.time AS origin_time, CAST(b.rn - a.rn AS INTEGER) AS h,
+       b.time AS target_time,
+       a.close + (b.rn - a.rn) * (a.close - f.y1) / (a.rn - 1) AS y_pred, b.close AS y_true
+FROM r a JOIN f USING (symbol, timeframe)
+JOIN r b ON b.symbol = a.symbol AND b.timeframe = a.timeframe AND b.rn > a.rn AND b.rn <= a.rn + 12
+WHERE a.rn >= 2
+"""
+
+_MINMAX = f"""
+(SELECT symbol, timeframe,
+        min(open) AS omin, max(open) AS omax, min(high) AS hmin, max(high) AS hmax,
+        min(low) AS lmin, max(low) AS lmax, min(close) AS cmin, max(close) AS cmax,
+        min(CAST(volume AS DOUBLE)) AS vmin, max(CAST(volume AS DOUBLE)) AS vmax
+ FROM {_ROWS} WHERE rn <= floor(0.8::DOUBLE * n) GROUP BY ALL)
+"""
+
+
+def _scaled(col: str, lo: str, hi: str) -> str:
+    return f"(CAST({col} AS DOUBLE) - {lo}) / CASE WHEN {hi} - {lo} = 0 THEN 1 ELSE {hi} - {lo} END"
+
+
+MINMAX_SCALE_SQL = f"""
+SELECT r.symbol, r.timeframe, r.time, {_scaled('open', 'omin', 'omax')} AS open_s,
+       {_scaled('high', 'hmin', 'hmax')} AS high_s, {_scaled('low', 'lmin', 'lmax')} AS low_s,
+       {_scaled('close', 'cmin', 'cmax')} AS close_s, {_scaled('volume', 'vmin', 'vmax')} AS volume_s
+FROM {_ROWS} r JOIN {_MINMAX} s USING (symbol, timeframe)
+"""
+
+INVERSE_SCALE_SQL = f"""
+SELECT symbol, timeframe, time,
+       ({_scaled('close', 'cmin', 'cmax')}) * CASE WHEN cmax - cmin = 0 THEN 1 ELSE cmax - cmin END
+         + cmin AS close_back
+FROM {_ROWS} r JOIN {_MINMAX} s USING (symbol, timeframe)
+"""
+
+_SAMPLES = f"""
+(SELECT symbol, timeframe, time, features, y, features[8] AS last_input,
+        rn - 8 AS k, n - 8 AS m, rn - 8 <= floor(0.8::DOUBLE * (n - 8)) AS train FROM (
+  SELECT *, list(close) {_W} ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING) AS features, close AS y
+  FROM {_ROWS}) WHERE rn > 8)
+"""
+
+STANDARDIZE_SQL = f"""
+WITH s AS (SELECT * FROM {_SAMPLES}),
+st AS (
+  SELECT symbol, timeframe, i, avg(features[i]) AS mu, stddev_pop(features[i]) AS sd
+  FROM s, range(1, 9) t(i) WHERE train GROUP BY ALL
+)
+SELECT s.symbol, s.timeframe, s.time,
+       list((s.features[st.i] - st.mu) / CASE WHEN st.sd = 0 THEN 1 ELSE st.sd END ORDER BY st.i) AS z
+FROM s JOIN st USING (symbol, timeframe) GROUP BY ALL
+"""
+
+CLASS_WEIGHT_SQL = f"""
+WITH l AS (
+  SELECT symbol, timeframe, rn, n, CAST(lead(close) {_W}) > close AS INTEGER) AS label FROM {_ROWS}
+)
+SELECT symbol, timeframe, CAST(count_if(label = 1) AS BIGINT) AS pos,
+       CAST(count_if(label = 0) AS BIGINT) AS neg,
+       greatest(1.0, count_if(label = 0) / (count_if(label = 1) + 1e-6)) AS weight
+FROM l WHERE rn <= floor(0.8::DOUBLE * n) AND label IS NOT NULL GROUP BY ALL
+"""

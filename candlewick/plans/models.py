@@ -84,12 +84,18 @@ def forest_forecast(spark: SparkSession, data_dir: str, lags: int = LAGS, trees:
 
 
 def boosted_forecast(spark: SparkSession, data_dir: str, lags: int = LAGS) -> DataFrame:
-    """Boosted trees in the 'hist', 'sampled' and 'default' presets."""
-    parts = []
-    for preset in ("hist", "sampled", "default"):
-        p = holdout_predictions(spark, data_dir, f"boosted_{preset}", lags)
-        parts.append(p.select(*SERIES, "time", F.lit(preset).alias("preset"),
-                              "y_pred", "y_true", "last_input"))
+    """Boosted trees in the 'hist', 'sampled' and 'default' presets; the
+    three fits run as concurrent Spark jobs."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    samples, _ = _samples(spark, data_dir, lags)
+    train, test = samples.where("train"), samples.where(~F.col("train"))
+    presets = ("hist", "sampled", "default")
+    with ThreadPoolExecutor(len(presets)) as pool:
+        fitted = list(pool.map(lambda p: forecasters.fit_model(f"boosted_{p}", train, lags), presets))
+    parts = [f.predict(test).select(*SERIES, "time", F.lit(p).alias("preset"), "y_pred",
+                                    F.col("y").alias("y_true"), "last_input")
+             for p, f in zip(presets, fitted)]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -259,3 +265,25 @@ def load_linear(spark: SparkSession, path: str):
     stats = spark.read.parquet(os.path.join(path, "scaler"))
     record = json.loads(spark.read.text(os.path.join(path, "run_record")).first()[0])
     return coefs, stats, record
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating the same
+# results, used by the tests.
+
+STACK_MODELS_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol, timeframe ORDER BY time) AS rn,
+         count(*) OVER (PARTITION BY symbol, timeframe) AS n
+  FROM candles WHERE close IS NOT NULL
+), s AS (
+  SELECT * FROM (
+    SELECT symbol, timeframe, time, rn, n, close AS y,
+           list(close) OVER (PARTITION BY symbol, timeframe ORDER BY time
+                             ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING) AS f
+    FROM r) WHERE rn > 8 AND rn - 8 > floor(0.8::DOUBLE * (n - 8))
+)
+SELECT symbol, timeframe, time, m.model, m.y_pred, y AS y_true, f[8] AS last_input
+FROM s, LATERAL (VALUES ('last', f[8]), ('oldest', f[1]), ('mean', list_avg(f)),
+                        ('min', list_min(f)), ('max', list_max(f)),
+                        ('drift', f[8] + (f[8] - f[1]) / 7.0)) m(model, y_pred)
+"""

@@ -21,3 +21,49 @@ def tick_quality(spark: SparkSession, data_dir: str, quarantine_path: str | None
     flagged = bars.tick_quality(read_table(spark, data_dir, "ticks"))
     flagged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating the same
+# results, used by the tests.
+
+BARS_FROM_TICKS_SQL = """
+WITH t AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY tick_id
+                                              ORDER BY received_at, ts, bid, ask, last, volume) AS r
+                 FROM ticks) WHERE r = 1
+), b AS (
+  SELECT *, time_bucket(INTERVAL 1 HOUR, ts) AS time,
+         last IS NOT NULL AND volume > 0 AS trade FROM t
+)
+SELECT symbol, time,
+       arg_min(last, (ts, tick_id)) FILTER (WHERE trade) AS open,
+       max(last) FILTER (WHERE trade) AS high, min(last) FILTER (WHERE trade) AS low,
+       arg_max(last, (ts, tick_id)) FILTER (WHERE trade) AS close,
+       CAST(count_if(trade) AS BIGINT) AS tick_volume,
+       CAST(sum(volume) FILTER (WHERE trade) AS BIGINT) AS real_volume,
+       min(ask - bid) FILTER (WHERE bid IS NOT NULL AND ask IS NOT NULL AND ask >= bid) AS spread
+FROM b GROUP BY ALL HAVING count_if(trade) > 0
+"""
+
+TICK_QUALITY_SQL = """
+WITH d AS (
+  SELECT *, row_number() OVER (PARTITION BY tick_id ORDER BY received_at, ts, last) AS copy,
+         time_bucket(INTERVAL 1 MINUTE, ts) AS minute FROM ticks
+), ref AS (
+  SELECT * FROM d WHERE copy = 1 AND last IS NOT NULL AND volume > 0
+), med AS (
+  SELECT d.tick_id, d.received_at, d.copy,
+         median(r.last) FILTER (WHERE NOT (d.copy = 1 AND r.tick_id = d.tick_id)) AS m
+  FROM d JOIN ref r ON r.symbol = d.symbol AND r.minute = d.minute
+  WHERE d.last IS NOT NULL GROUP BY ALL
+), flags AS (
+  SELECT d.tick_id, d.received_at, d.symbol, list_sort(list_filter([
+      CASE WHEN d.bid > d.ask THEN 'crossed' END,
+      CASE WHEN d.bid IS NULL OR d.ask IS NULL THEN 'no_quote' END,
+      CASE WHEN d.last IS NOT NULL AND m.m IS NOT NULL AND (d.last > 2 * m.m OR d.last < m.m / 2)
+           THEN 'off_price' END,
+      CASE WHEN d.copy > 1 THEN 'repeat' END], lambda x: x IS NOT NULL)) AS reasons
+  FROM d LEFT JOIN med m ON m.tick_id = d.tick_id AND m.received_at = d.received_at AND m.copy = d.copy
+)
+SELECT * FROM flags WHERE len(reasons) > 0
+"""
