@@ -57,21 +57,31 @@ def lag_windows(candles: DataFrame, lags: int = 8, keys: Sequence[str] = SERIES)
     return lag_samples(candles, lags, keys).select(*keys, "time", "features", "y", "last_input")
 
 
-def horizon_samples(candles: DataFrame, window: int = 10, horizon: int = 24,
-                    cols: Sequence[str] = OHLCV, keys: Sequence[str] = SERIES) -> DataFrame:
-    """Windows of ``window`` rows flattened step by step, with the close
-    ``horizon`` rows after the window's last row as target. Keyed by the
-    window's last row; adds ``target_rn`` and ``n``."""
+def flat_windows(rows: DataFrame, cols: Sequence[str], window: int, horizon: int,
+                 target_col: str = "close", keys: Sequence[str] = SERIES) -> DataFrame:
+    """Windows of ``window`` numbered rows (``rn``, ``n``) flattened step by
+    step, with ``target_col`` ``horizon`` rows after the window's last row as
+    ``y``. Keyed by the window's last row; adds ``target_rn``."""
     w = block_window(keys)
-    d = _windowed(candles, cols, before=window - 1, after=horizon, keys=keys)
+    d = spread_blocks(rows, before=window - 1, after=horizon)
     step = F.array(*[F.col(c).cast("double") for c in cols])
     d = (d.withColumn("features", F.flatten(F.collect_list(step).over(
             w.rowsBetween(-(window - 1), 0))))
-         .withColumn("y", F.lead("close", horizon).over(w)))
+         .withColumn("y", F.lead(target_col, horizon).over(w)))
     keep = (F.col("rn") >= window) & (F.col("rn") + horizon <= F.col("n"))
-    return native_rows(d.where(keep)).select(
-        *keys, "time", "features", "y", F.col("close").alias("last_input"),
-        (F.col("rn") + horizon).cast("bigint").alias("target_rn"), "n")
+    return native_rows(d.where(keep)).withColumn(
+        "target_rn", (F.col("rn") + horizon).cast("bigint"))
+
+
+def horizon_samples(candles: DataFrame, window: int = 10, horizon: int = 24,
+                    cols: Sequence[str] = OHLCV, keys: Sequence[str] = SERIES) -> DataFrame:
+    """Windows of ``window`` rows flattened step by step, with the close
+    ``horizon`` rows after the window's last row as target. Keyed by the
+    window's last row; adds ``target_rn`` and ``n``."""
+    rows = series_rows(candles, cols, keys)
+    out = flat_windows(rows, cols, window, horizon, "close", keys)
+    return out.select(*keys, "time", "features", "y", F.col("close").alias("last_input"),
+                      "target_rn", "n")
 
 
 def horizon_windows(candles: DataFrame, window: int = 10, horizon: int = 24,
@@ -137,11 +147,12 @@ def covariate_lags(candles: DataFrame, target_lags: int = 24, past_lags: int = 2
         *keys, "time", "close_lags", "volume_lags", "future", F.col("close").alias("y"))
 
 
-def direction_label(candles: DataFrame, shift: int = 1, keys: Sequence[str] = SERIES) -> DataFrame:
+def direction_label(candles: DataFrame, shift: int = 1, keys: Sequence[str] = SERIES,
+                    cols: Sequence[str] = ()) -> DataFrame:
     """1 if the close ``shift`` rows later is strictly higher, else 0; null
-    for the last ``shift`` rows. Keeps ``rn`` and ``n``."""
+    for the last ``shift`` rows. Keeps ``rn``, ``n`` and ``cols``."""
     w = block_window(keys)
-    d = _windowed(candles, [], before=0, after=shift, keys=keys)
+    d = _windowed(candles, list(cols), before=0, after=shift, keys=keys)
     ahead = F.lead("close", shift).over(w)
     d = d.withColumn("label", F.when(ahead.isNotNull(), (ahead > F.col("close")).cast("int")))
     return native_rows(d)
