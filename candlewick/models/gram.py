@@ -12,11 +12,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from candlewick.session import ship_package
+from candlewick.session import active_session, ship_package
 from candlewick.operators.series import SERIES
 
 
@@ -49,7 +49,7 @@ def weighted_gram(df: DataFrame, size: int, x_col: str = "x", y_col: str = "y",
         rows = [{**dict(zip(keys, k)), "_p": v.tolist()} for k, v in acc.items()]
         yield pd.DataFrame(rows, columns=[*keys, "_p"])
 
-    ship_package(SparkSession.getActiveSession())
+    ship_package(active_session())
     parts = src.mapInPandas(partial, schema)
     summed = (parts.select(*keys, F.posexplode("_p").alias("_i", "_v"))
               .groupBy(*keys, "_i").agg(F.sum("_v").alias("_v")))

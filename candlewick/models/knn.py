@@ -15,11 +15,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from candlewick.session import ship_package
+from candlewick.session import active_session, ship_package
 from candlewick.operators.series import SERIES, number_rows
 
 TRAIN_CHUNK = 4096
@@ -77,7 +77,7 @@ def knn_candidates(train: DataFrame, queries: DataFrame, k: int = 5, x_col: str
                 out.append(pd.DataFrame(frame))
             yield pd.concat(out, ignore_index=True)[cols] if out else pd.DataFrame(columns=cols)
 
-    ship_package(SparkSession.getActiveSession())
+    ship_package(active_session())
     cands = pairs.mapInPandas(run, out_schema)
     best = Window.partitionBy(*keys, "qt").orderBy("dist", "nb_t")
     top = cands.withColumn("_r", F.row_number().over(best)).where(F.col("_r") <= k).drop("_r")

@@ -14,12 +14,12 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candlewick.functions.numeric import dot
-from candlewick.session import ship_package
+from candlewick.session import active_session, ship_package
 from candlewick.operators.series import SERIES
 
 # Model settings by name: ridge alpha (sum of squares objective), lasso and
@@ -121,7 +121,7 @@ def fit_linear(stats: DataFrame, size: int, model: str | dict = "linear",
                 rows.append({**{k: r[k] for k in keys}, "intercept": b, "weights": w})
             yield pd.DataFrame(rows, columns=[f.name for f in out_schema.fields])
 
-    ship_package(SparkSession.getActiveSession())
+    ship_package(active_session())
     return stats.select(*keys, "m", "sx", "sy", "sxy", "sxx").mapInPandas(run, out_schema)
 
 

@@ -129,7 +129,7 @@ def sequence_windows(candles: DataFrame, seq_len: int = 48, ratio: float = 0.8,
 
 def covariate_lags(candles: DataFrame, target_lags: int = 24, past_lags: int = 24,
                    future_steps: int = 12, past_col: str = "volume",
-                   keys: Sequence[str] = SERIES) -> DataFrame:
+                   keys: Sequence[str] = SERIES, positions: bool = False) -> DataFrame:
     """Per target row: lagged closes, lagged past covariate and the calendar
     of the target row and the next ``future_steps - 1`` rows."""
     w = block_window(keys)
@@ -137,14 +137,16 @@ def covariate_lags(candles: DataFrame, target_lags: int = 24, past_lags: int = 2
     d = _windowed(candles, [past_col], before=back, after=future_steps - 1, keys=keys)
     d = d.select("*", *calendar_columns())
     cal = F.array(F.col("hour"), F.col("dow"), F.col("month"))
-    d = (d.withColumn("close_lags", F.collect_list(F.col("close").cast("double"))
-                      .over(w.rowsBetween(-target_lags, -1)))
-         .withColumn("volume_lags", F.collect_list(F.col(past_col).cast("double"))
-                     .over(w.rowsBetween(-past_lags, -1)))
+    # Values are collected as one-element arrays so that nulls keep their place.
+    d = (d.withColumn("close_lags", F.flatten(F.collect_list(F.array(F.col("close").cast("double")))
+                      .over(w.rowsBetween(-target_lags, -1))))
+         .withColumn("volume_lags", F.flatten(F.collect_list(F.array(F.col(past_col).cast("double")))
+                     .over(w.rowsBetween(-past_lags, -1))))
          .withColumn("future", F.flatten(F.collect_list(cal).over(w.rowsBetween(0, future_steps - 1)))))
     keep = (F.col("rn") > back) & (F.col("rn") + (future_steps - 1) <= F.col("n"))
+    extra = ["rn", "n"] if positions else []
     return native_rows(d.where(keep)).select(
-        *keys, "time", "close_lags", "volume_lags", "future", F.col("close").alias("y"))
+        *keys, "time", "close_lags", "volume_lags", "future", F.col("close").alias("y"), *extra)
 
 
 def direction_label(candles: DataFrame, shift: int = 1, keys: Sequence[str] = SERIES,

@@ -216,3 +216,157 @@ def direction_classifier_job(spark: SparkSession, data_dir: str, out_dir: str |
     return (counts.join(cm, SERIES, "left").join(auc, SERIES, "left").join(ll, SERIES, "left")
             .select(*SERIES, "train_sequences", "val_sequences", "val_positives", "accuracy",
                     "f1", "auc", "log_loss"))
+
+
+def _scale_array(col: str, lo: str, hi: str):
+    """Min-max scaled array; a missing value becomes the bottom of the range."""
+    span = F.col(hi) - F.col(lo)
+    span = F.when(span == 0, F.lit(1.0)).otherwise(span)
+    return F.transform(col, lambda v: F.coalesce((v - F.col(lo)) / span, F.lit(0.0)))
+
+
+def _span(lo: str, hi: str):
+    span = F.col(hi) - F.col(lo)
+    return F.when(span == 0, F.lit(1.0)).otherwise(span)
+
+
+def _accuracy_report(scored: DataFrame, keys, order_col: str) -> DataFrame:
+    """mae, rmse, mape, smape and successive-change direction accuracy."""
+    reg = metrics.regression_metrics(scored, keys).select(*keys, "n", "mae", "rmse")
+    pct = metrics.percentage_errors(scored, keys).select(*keys, "mape", "smape")
+    dd = metrics.diff_direction(scored, keys, order_col).select(
+        *keys, F.col("accuracy").alias("direction_acc"))
+    return reg.join(pct, keys).join(dd, keys, "left")
+
+
+def boosted_forecast_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         lags: int = 24, preset: str = "default", ratio: float = 0.8,
+                         seed: int = 42) -> DataFrame:
+    """Per exported file: clean and gap-fill the bars, build 24 lagged closes
+    and tick volumes with the target bar's calendar, fit boosted trees pooled
+    over the files (scaled per file on training rows), score the holdout as a
+    one-step backtest and forecast the bar after the last one. One report
+    row per file; backtest rows, forecasts, model and scaler are written."""
+    from pyspark.ml.regression import GBTRegressor
+
+    from candlewick.models.trees import BOOSTED_PRESETS
+    from candlewick.operators import clean
+
+    out = out_dir or scratch_path(spark, "boosted_forecast")
+    rows = exports.scan_exports(read_table(spark, data_dir, "bar_exports"))
+    rows = clean.dedupe_time(rows, FILE, 3600, ("open", "high", "low", "close", "tick_volume",
+                                                "spread")).persist()
+    steps = clean.infer_step(rows, FILE)
+    filled = clean.fill_gaps(rows, steps, FILE).persist()
+    samples = features.covariate_lags(filled, lags, lags, 1, "tick_volume", FILE, positions=True)
+    samples = samples.withColumn("train", F.col("rn") <= floor_ratio(F.col("n") - 1, ratio) + 1)
+    fit_rows = number_rows(filled.where(F.col("close").isNotNull()), FILE)
+    fit_rows = fit_rows.where(F.col("rn") <= floor_ratio(F.col("n") - 1, ratio) + 1)
+    stats = scaling.minmax_stats(fit_rows, ["close", "tick_volume"], None, FILE)
+    _write(stats, os.path.join(out, "scaler"))
+
+    def vectorize(df):
+        d = df.join(stats, FILE)
+        vec = F.concat(_scale_array("close_lags", "close_min", "close_max"),
+                       _scale_array("volume_lags", "tick_volume_min", "tick_volume_max"),
+                       F.transform("future", lambda v: v.cast("double")))
+        return d.withColumn("vec", array_to_vector(vec))
+
+    data = vectorize(samples).withColumn(
+        "y_s", (F.col("y") - F.col("close_min")) / _span("close_min", "close_max")).persist()
+    gbt = GBTRegressor(featuresCol="vec", labelCol="y_s", seed=seed, **BOOSTED_PRESETS[preset])
+    model = gbt.fit(data.where("train"))
+    model.write().overwrite().save(os.path.join(out, "model"))
+    test = model.transform(data.where(~F.col("train"))).select(
+        *FILE, F.col("time").alias("date"), F.col("y").alias("y_true"),
+        (F.col("prediction") * _span("close_min", "close_max") + F.col("close_min")).alias("y_pred"))
+    test = test.persist()
+    _write(metrics.forecast_errors(test), os.path.join(out, "backtest"))
+    report = _accuracy_report(test, FILE, "date")
+
+    numbered = number_rows(filled.select(*FILE, "time", "close", "tick_volume"), FILE)
+    tail = numbered.where(F.col("rn") > F.col("n") - lags)
+    newest = tail.groupBy(*FILE).agg(
+        F.array_sort(F.collect_list(F.struct("rn", "close", "tick_volume", "time"))).alias("_w"))
+    newest = newest.join(steps, FILE).select(
+        *FILE,
+        F.transform("_w", lambda e: e["close"]).alias("close_lags"),
+        F.transform("_w", lambda e: e["tick_volume"].cast("double")).alias("volume_lags"),
+        F.timestamp_seconds(F.unix_seconds(F.element_at("_w", -1)["time"])
+                            + F.coalesce(F.col("step_seconds"), F.lit(3600))).alias("time"))
+    newest = newest.where(F.size("close_lags") == lags).withColumn(
+        "future", F.array(*[c.cast("int") for c in features.calendar_columns()]))
+    ahead = model.transform(vectorize(newest)).select(
+        *FILE, F.col("time").alias("next_time"),
+        (F.col("prediction") * _span("close_min", "close_max") + F.col("close_min")).alias("next_pred"))
+    _write(ahead, os.path.join(out, "forecast"))
+    counts = samples.groupBy(*FILE).agg(F.count_if("train").alias("train_rows"),
+                                        F.count_if(~F.col("train")).alias("test_rows"))
+    return (counts.join(report, FILE, "left").join(ahead, FILE, "left")
+            .select(*FILE, "train_rows", "test_rows", "mae", "rmse", "mape", "smape",
+                    "direction_acc", "next_time", "next_pred"))
+
+
+def sequence_forecast_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          input_len: int = 48, output_len: int = 12, ratio: float = 0.8,
+                          max_iter: int = 60, seed: int = 42) -> DataFrame:
+    """Per H1 series: a scaled 48-in, 12-out forecaster with calendar and
+    volume covariates. One boosted model takes the input window, the step
+    ahead and the target bar's calendar; fitting stops when the loss on the
+    newest fifth of the training origins stops improving. It is backtested
+    from every 12th origin after training against the drift baseline on the
+    same rows, and saved with its scaler and run report."""
+    from pyspark.ml.regression import GBTRegressor
+
+    from candlewick.operators.series import block_window, native_rows, spread_blocks
+
+    out = out_dir or scratch_path(spark, "sequence_forecast")
+    candles = (read_table(spark, data_dir, "candles")
+               .where((F.col("timeframe") == "H1") & ~F.col("placeholder")
+                      & F.col("close").isNotNull()))
+    rows = features.series_rows(candles, ["volume"]).withColumn(
+        "s", floor_ratio(F.col("n") - 1, ratio))
+    stats = scaling.minmax_stats(rows, ["close", "volume"], F.col("rn") <= F.col("s"))
+    _write(scaling.long_stats(stats, ["close", "volume"]), os.path.join(out, "scaler"))
+    scaled = rows.join(stats, SERIES).withColumn(
+        "close_s", (F.col("close") - F.col("close_min")) / _span("close_min", "close_max")
+    ).withColumn("volume_s", (F.col("volume") - F.col("volume_min")) / _span("volume_min", "volume_max"))
+    scaled = scaled.select("*", *features.calendar_columns())
+    w = block_window()
+    d = spread_blocks(scaled, before=input_len - 1, after=output_len)
+    d = (d.withColumn("_in", F.flatten(F.collect_list(F.array("close_s", "volume_s"))
+                                       .over(w.rowsBetween(-(input_len - 1), 0))))
+         .withColumn("_out", F.collect_list(F.struct(
+             "close_s", "close", "time", F.col("hour").cast("double").alias("hour"),
+             F.col("dow").cast("double").alias("dow"), F.col("month").cast("double").alias("month")))
+             .over(w.rowsBetween(1, output_len))))
+    origins = native_rows(d.where((F.col("rn") >= input_len) & (F.col("rn") + output_len <= F.col("n"))))
+    long = origins.select(*SERIES, "rn", "n", "s", F.col("time").alias("origin_time"),
+                          F.col("close").alias("origin_close"), "close_min", "close_max", "_in",
+                          F.posexplode("_out").alias("_h", "_t"))
+    long = long.withColumn("h", F.col("_h") + 1).withColumn(
+        "vec", array_to_vector(F.concat("_in", F.array(F.col("h").cast("double"), F.col("_t.hour"),
+                                                       F.col("_t.dow"), F.col("_t.month")))))
+    long = long.withColumn("label", F.col("_t.close_s"))
+    train = long.where(F.col("rn") + output_len <= F.col("s"))
+    cut = floor_ratio(F.col("s") - output_len, 0.8)
+    train = train.withColumn("is_val", F.col("rn") > cut)
+    gbt = GBTRegressor(featuresCol="vec", labelCol="label", seed=seed, maxIter=max_iter,
+                       stepSize=0.1, maxDepth=5, validationIndicatorCol="is_val", validationTol=0.001)
+    model = gbt.fit(train.select("vec", "label", "is_val"))
+    model.write().overwrite().save(os.path.join(out, "model"))
+    first = rows.where(F.col("rn") == 1).select(*SERIES, F.col("close").alias("_y1"))
+    bt = long.where((F.col("rn") >= F.col("s")) & (F.pmod(F.col("rn") - F.col("s"), F.lit(output_len)) == 0))
+    pred = model.transform(bt).join(first, SERIES).select(
+        *SERIES, F.col("_t.time").alias("date"), F.col("_t.close").alias("y_true"),
+        (F.col("prediction") * _span("close_min", "close_max") + F.col("close_min")).alias("model_pred"),
+        (F.col("origin_close") + F.col("h") * (F.col("origin_close") - F.col("_y1")) /
+         (F.col("rn") - 1)).alias("drift_pred")).persist()
+    both = (pred.select(*SERIES, "date", "y_true", F.col("model_pred").alias("y_pred"),
+                        F.lit("model").alias("model"))
+            .unionByName(pred.select(*SERIES, "date", "y_true", F.col("drift_pred").alias("y_pred"),
+                                     F.lit("drift").alias("model"))))
+    _write(metrics.forecast_errors(both), os.path.join(out, "backtest"))
+    report = _accuracy_report(both, [*SERIES, "model"], "date").persist()
+    report.write.mode("overwrite").json(os.path.join(out, "run_report"))
+    return report.select(*SERIES, "model", "mae", "rmse", "mape", "smape", "direction_acc")

@@ -64,6 +64,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 _SHIPPED: set[str] = set()
 
 
+def active_session() -> SparkSession:
+    """The session of the calling thread, or the process's default session
+    (worker threads that fit models concurrently have no active session)."""
+    return SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (for the pandas steps),
     as ``--py-files`` would: zip it once per application and add the zip to
