@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -62,6 +63,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 _SHIPPED: set[str] = set()
+_SHIP_LOCK = threading.Lock()
 
 
 def active_session() -> SparkSession:
@@ -74,6 +76,11 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (for the pandas steps),
     as ``--py-files`` would: zip it once per application and add the zip to
     the context. Nothing happens when it was already added."""
+    with _SHIP_LOCK:
+        _ship(spark)
+
+
+def _ship(spark: SparkSession) -> None:
     import zipfile
 
     sc = spark.sparkContext
