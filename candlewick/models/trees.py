@@ -49,6 +49,15 @@ def scaled(samples: DataFrame, ranges: DataFrame, keys: Sequence[str] = SERIES)
             .withColumn("y_s", (F.col("y") - F.col("_ymin")) / _span()))
 
 
+def fit_input(train: DataFrame, ranges: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """Scaled training rows in a fixed partitioning and order, so that seeded
+    sampling inside the tree learners picks the same rows on every run."""
+    keys = list(keys)
+    parts = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (scaled(train, ranges, keys).select(*keys, "time", "vec", "y_s")
+            .repartition(parts, *keys, "time").sortWithinPartitions(*keys, "time"))
+
+
 def unscale(pred_col: str = "prediction"):
     return F.col(pred_col) * _span() + F.col("_ymin")
 
@@ -60,7 +69,7 @@ def fit_forest(train: DataFrame, trees: int = 300, seed: int = 42, max_depth: in
                                featureSubsetStrategy="all", maxDepth=max_depth,
                                maxBins=MAX_BINS, minInstancesPerNode=1, seed=seed,
                                subsamplingRate=1.0, bootstrap=True)
-    return rf.fit(scaled(train, ranges, keys)), ranges
+    return rf.fit(fit_input(train, ranges, keys)), ranges
 
 
 def fit_boosted(train: DataFrame, preset: str = "hist", seed: int = 42,
@@ -68,7 +77,7 @@ def fit_boosted(train: DataFrame, preset: str = "hist", seed: int = 42,
     ranges = target_range(train, keys)
     gbt = GBTRegressor(featuresCol="vec", labelCol="y_s", seed=seed, maxBins=MAX_BINS,
                        **BOOSTED_PRESETS[preset])
-    return gbt.fit(scaled(train, ranges, keys)), ranges
+    return gbt.fit(fit_input(train, ranges, keys)), ranges
 
 
 def predict_trees(model, ranges: DataFrame, samples: DataFrame,
