@@ -45,8 +45,10 @@ def scaled(samples: DataFrame, ranges: DataFrame, keys: Sequence[str] = SERIES)
     keys = list(keys)
     d = samples.join(ranges, keys)
     xs = F.transform("features", lambda v: (v - F.col("_ymin")) / _span())
-    return (d.withColumn("vec", array_to_vector(xs))
-            .withColumn("y_s", (F.col("y") - F.col("_ymin")) / _span()))
+    d = d.withColumn("vec", array_to_vector(xs))
+    if "y" in samples.columns:
+        d = d.withColumn("y_s", (F.col("y") - F.col("_ymin")) / _span())
+    return d
 
 
 def fit_input(train: DataFrame, ranges: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
