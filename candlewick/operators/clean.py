@@ -70,11 +70,12 @@ def infer_step(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def time_grid(bounds: DataFrame, keys: Sequence[str], start_col: str = "first_time",
               end_col: str = "last_time", step_col: str = "step_seconds",
-              chunk_steps: int = GRID_CHUNK_STEPS) -> DataFrame:
+              chunk_steps: int | None = None) -> DataFrame:
     """All times ``start + k * step`` up to ``end`` for each key, as
     (keys..., time). Long grids are made in two levels: chunk starts first,
     then the steps inside each chunk after a repartition."""
     keys = list(keys)
+    chunk_steps = chunk_steps or GRID_CHUNK_STEPS
     s = F.unix_seconds(start_col)
     e = F.unix_seconds(end_col)
     step = F.col(step_col).cast("bigint")

@@ -29,10 +29,11 @@ BLOCK_ROWS = 50_000
 
 def number_rows(df: DataFrame, keys: Sequence[str] = SERIES, time_col: str = "time",
                 tie_cols: Sequence[str] = (), rn_col: str = "rn", n_col: str = "n",
-                block_seconds: int = TIME_BLOCK_SECONDS) -> DataFrame:
+                block_seconds: int | None = None) -> DataFrame:
     """Add the 1-based position ``rn`` by time within each series and the
     series length ``n``."""
     keys = list(keys)
+    block_seconds = block_seconds or TIME_BLOCK_SECONDS
     tb = F.floor(F.unix_seconds(F.col(time_col)) / F.lit(block_seconds))
     d = df.withColumn("_tb", tb)
     counts = d.groupBy(*keys, "_tb").agg(F.count(F.lit(1)).alias("_cnt"))
@@ -50,11 +51,11 @@ def number_rows(df: DataFrame, keys: Sequence[str] = SERIES, time_col: str = "ti
 
 
 def spread_blocks(df: DataFrame, before: int, after: int, rn_col: str = "rn",
-                  block_rows: int = BLOCK_ROWS) -> DataFrame:
+                  block_rows: int | None = None) -> DataFrame:
     """Add ``_blk`` and ``_native``: each row appears in its own block and, if
     it is among the last ``before`` or first ``after`` positions of the block,
     also as a copy in the next or previous block."""
-    block_rows = max(block_rows, before, after, 1)
+    block_rows = max(block_rows or BLOCK_ROWS, before, after, 1)
     p = F.col(rn_col) - 1
     blk = F.floor(p / F.lit(block_rows))
     pos = F.pmod(p, F.lit(block_rows))
@@ -79,10 +80,11 @@ def native_rows(df: DataFrame) -> DataFrame:
 
 
 def forward_fill(df: DataFrame, col: str, out_col: str, keys: Sequence[str] = SERIES,
-                 time_col: str = "time", block_seconds: int = TIME_BLOCK_SECONDS) -> DataFrame:
+                 time_col: str = "time", block_seconds: int | None = None) -> DataFrame:
     """``out_col``: latest non-null ``col`` at or before each row of its series;
     rows before the first non-null value take the first one."""
     keys = list(keys)
+    block_seconds = block_seconds or TIME_BLOCK_SECONDS
     d = df.withColumn("_tb", F.floor(F.unix_seconds(F.col(time_col)) / F.lit(block_seconds)))
     inner = (Window.partitionBy(*keys, "_tb").orderBy(time_col)
              .rowsBetween(Window.unboundedPreceding, 0))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from candlewick.operators import features, scaling
 from candlewick.operators.series import SERIES, floor_ratio
+from candlewick.session import scratch_path
 from candlewick.sources.tables import read_table
 
 LAGS = 8
@@ -72,10 +73,11 @@ def drift_forecast(spark: SparkSession, data_dir: str, horizon: int = 12) -> Dat
 def minmax_scale(spark: SparkSession, data_dir: str, fit_on: str = "train",
                  stats_path: str | None = None) -> DataFrame:
     """OHLCV scaled to each series' training range; the per-series minimum
-    and maximum of each column are written to ``stats_path`` when given."""
+    and maximum of each column (the scaler state) are written to
+    ``stats_path``, by default a new folder under the checkpoint root."""
     scaled, stats = scaling.minmax_scale(_candles(spark, data_dir), fit_on)
-    if stats_path:
-        scaling.long_stats(stats, scaling.OHLCV).write.mode("overwrite").parquet(stats_path)
+    path = stats_path or scratch_path(spark, "minmax_stats")
+    scaling.long_stats(stats, scaling.OHLCV).write.mode("overwrite").parquet(path)
     return scaled
 
 

@@ -164,12 +164,16 @@ def _recurse(start, steps):
                            F.col("a") + F.col("c") * F.coalesce(F.try_element_at(acc, F.lit(-1)), start))))
 
 
-def multi_step_forecast(spark: SparkSession, data_dir: str, steps: int = 24) -> DataFrame:
-    """Recursive forecast of ``steps`` bars from each series' last row."""
+def multi_step_forecast(spark: SparkSession, data_dir: str, steps: int = 24,
+                        origin_time=None) -> DataFrame:
+    """Recursive forecast of ``steps`` bars from each series' last row, or
+    from its row at ``origin_time`` when given."""
     candles = _candles(spark, data_dir)
     model = one_lag_affine(spark, candles)
     rows = series_rows(candles, [])
-    origin = rows.where(F.col("rn") == F.col("n")).join(model, SERIES)
+    at_origin = (F.col("rn") == F.col("n")) if origin_time is None else (
+        F.col("time") == F.lit(origin_time).cast("timestamp"))
+    origin = rows.where(at_origin).join(model, SERIES)
     out = origin.select(*SERIES, "time", F.posexplode(_recurse(F.col("close"), steps)).alias("_i", "value_pred"))
     k = F.col("_i") + 1
     return out.select(*SERIES, k.cast("int").alias("step"),
