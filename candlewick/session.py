@@ -45,13 +45,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
     Only when neither is set, as in a local session, a fresh folder is made
-    and registered so that ``DataFrame.checkpoint`` works.
+    and registered with the context so that ``DataFrame.checkpoint`` works.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="candlewick-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.removeprefix("file:")

@@ -27,9 +27,8 @@ def data_root() -> str:
 def spark():
     s = get_session("local[8]", 8, app_name="candlewick-tests")
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
+    if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
         root = tempfile.mkdtemp(prefix="candlewick-test-ckpt-")
-        s.conf.set("spark.checkpoint.dir", root)
         s.sparkContext.setCheckpointDir(root)
     yield s
 
