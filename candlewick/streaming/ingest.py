@@ -2,7 +2,10 @@
 
 Each micro-batch of polls is planned against the store as it stood before
 that micro-batch (``operators.ingest.plan_writes``) and its new rows are
-written to the store folder ``epoch=<id>``, replacing that folder. A
+written to the store folder ``epoch=<id>``, replacing that folder. Only the
+store's per-series high-water marks matter for planning, so each epoch also
+writes the marks of the series it advanced to a small side table
+(``_marks/epoch=<id>``); a micro-batch reads those, never the store. A
 micro-batch replayed after a failure therefore sees the same store and
 rewrites the same rows, so no batch is ever applied twice, and the
 checkpoint makes a restart resume where the stream stopped.
@@ -17,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from candlewick.operators.ingest import plan_writes
+from candlewick.operators.ingest import high_water_marks, plan_writes
+from candlewick.operators.series import SERIES
 from candlewick.sources import fs
 from candlewick.sources.store import CANDLE_COLS
 from candlewick.sources.tables import BAR_POLLS, CANDLES
@@ -27,10 +31,29 @@ EPOCHED = T.StructType([*CANDLES.fields, T.StructField("epoch", T.LongType())])
 SEED_EPOCH = -1
 
 
+MARKS = T.StructType([T.StructField("symbol", T.StringType()),
+                      T.StructField("timeframe", T.StringType()),
+                      T.StructField("hwm", T.TimestampType()), T.StructField("epoch", T.LongType())])
+
+
+def _marks_root(store_root: str) -> str:
+    return os.path.join(store_root, "_marks")
+
+
 def seed_store(candles: DataFrame, store_root: str) -> None:
-    """Write the initial candles as the store's first folder."""
+    """Write the initial candles as the store's first folder, with their marks."""
     candles.select(*CANDLE_COLS).write.mode("overwrite").parquet(
         os.path.join(store_root, f"epoch={SEED_EPOCH}"))
+    high_water_marks(candles).write.mode("overwrite").parquet(
+        os.path.join(_marks_root(store_root), f"epoch={SEED_EPOCH}"))
+
+
+def read_marks(spark: SparkSession, store_root: str, before_epoch: int) -> DataFrame:
+    root = _marks_root(store_root)
+    if not fs.exists(spark, root):
+        return spark.createDataFrame([], MARKS).drop("epoch")
+    marks = spark.read.schema(MARKS).parquet(root).where(F.col("epoch") < before_epoch)
+    return marks.groupBy(*SERIES).agg(F.max("hwm").alias("hwm"))
 
 
 def read_store(spark: SparkSession, store_root: str, before_epoch: int | None = None) -> DataFrame:
@@ -44,9 +67,12 @@ def read_store(spark: SparkSession, store_root: str, before_epoch: int | None =
 
 
 def apply_micro_batch(spark: SparkSession, polls: DataFrame, epoch: int, store_root: str) -> None:
-    stored = read_store(spark, store_root, before_epoch=epoch)
-    writes = plan_writes(stored, polls).select(*CANDLE_COLS)
+    marks = read_marks(spark, store_root, epoch)
+    writes = plan_writes(None, polls, marks=marks).select(*CANDLE_COLS).persist()
     writes.write.mode("overwrite").parquet(os.path.join(store_root, f"epoch={epoch}"))
+    high_water_marks(writes).write.mode("overwrite").parquet(
+        os.path.join(_marks_root(store_root), f"epoch={epoch}"))
+    writes.unpersist()
 
 
 def start_ingest(spark: SparkSession, source_dir: str, store_root: str, checkpoint: str,
