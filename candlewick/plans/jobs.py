@@ -168,11 +168,14 @@ CLASSIFIER_FEATURES = ["open", "high", "low", "close", "volume", "hour", "dow",
 
 
 def direction_classifier_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                             seq_len: int = 48, ratio: float = 0.8, max_iter: int = 100) -> DataFrame:
+                             seq_len: int = 48, ratio: float = 0.8, max_iter: int = 100,
+                             classifier: str = "logit", hidden: int = 32) -> DataFrame:
     """Per H1 series: label next-bar rises, scale the features on training
-    rows, cut 48-step sequences inside each split and fit a class-weighted
-    logistic rise classifier pooled over the scaled series; one row per
-    series with sequence counts and validation metrics."""
+    rows, cut 48-step sequences inside each split and fit a rise classifier
+    pooled over the scaled series: a class-weighted logistic regression
+    (``logit``) or a multilayer perceptron with one hidden layer (``mlp``,
+    which MLlib fits without row weights). One row per series with sequence
+    counts and validation metrics."""
     out = out_dir or scratch_path(spark, "direction_classifier")
     candles = (read_table(spark, data_dir, "candles")
                .where((F.col("timeframe") == "H1") & ~F.col("placeholder")
@@ -196,11 +199,17 @@ def direction_classifier_job(spark: SparkSession, data_dir: str, out_dir: str |
                    (F.count_if(F.col("label") == 1) + F.lit(1e-6))).alias("pos_weight"))
     train = train.join(weights, SERIES).withColumn(
         "w", F.when(F.col("label") == 1, F.col("pos_weight")).otherwise(F.lit(1.0)))
-    lr = LogisticRegression(featuresCol="vec", labelCol="label", weightCol="w",
-                            maxIter=max_iter, regParam=1e-3)
-    model = lr.fit(train.withColumn("label", F.col("label").cast("double")))
+    if classifier == "mlp":
+        from pyspark.ml.classification import MultilayerPerceptronClassifier
+        est = MultilayerPerceptronClassifier(featuresCol="vec", labelCol="label", maxIter=max_iter,
+                                             layers=[seq_len * len(CLASSIFIER_FEATURES), hidden, 2],
+                                             seed=42)
+    else:
+        est = LogisticRegression(featuresCol="vec", labelCol="label", weightCol="w",
+                                 maxIter=max_iter, regParam=1e-3)
+    model = est.fit(train.withColumn("label", F.col("label").cast("double")))
     model.write().overwrite().save(os.path.join(out, "model"))
-    record = {"model": "direction_logit", "seq_len": seq_len, "split": ratio,
+    record = {"model": f"direction_{classifier}", "seq_len": seq_len, "split": ratio,
               "features": CLASSIFIER_FEATURES, "max_iter": max_iter}
     spark.createDataFrame([(json.dumps(record),)], "record string").write.mode("overwrite") \
         .text(os.path.join(out, "run_record"))
