@@ -34,7 +34,9 @@ def number_rows(df: DataFrame, keys: Sequence[str] = SERIES, time_col: str = "ti
     series length ``n``."""
     keys = list(keys)
     block_seconds = block_seconds or TIME_BLOCK_SECONDS
-    tb = F.floor(F.unix_seconds(F.col(time_col)) / F.lit(block_seconds))
+    # Rows without a time sort first, in a block of their own.
+    tb = F.coalesce(F.floor(F.unix_seconds(F.col(time_col)) / F.lit(block_seconds)),
+                    F.lit(-(2 ** 62)))
     d = df.withColumn("_tb", tb)
     counts = d.groupBy(*keys, "_tb").agg(F.count(F.lit(1)).alias("_cnt"))
     by_block = Window.partitionBy(*keys).orderBy("_tb")

@@ -249,9 +249,11 @@ def score_saved_model(spark: SparkSession, data_dir: str, lags: int = LAGS,
     out = model_dir or scratch_path(spark, "saved_model")
     samples, stats = _samples(spark, data_dir, lags)
     fitted = forecasters.fit_model("linear", samples.where("train"), lags)
-    save_linear(spark, fitted.state["coefs"], stats, out,
-                {"model": "linear", "lags": lags, "split": 0.8, "target": "close"})
+    written = {"model": "linear", "lags": lags, "split": 0.8, "target": "close"}
+    save_linear(spark, fitted.state["coefs"], stats, out, written)
     coefs, stats_back, record = load_linear(spark, out)
+    if record != written:
+        raise RuntimeError(f"run record read back from {out} differs from the one written")
     test = samples.where(~F.col("train")).select(*SERIES, "time", "features")
     z = scaling.apply_zscore(test, stats_back)
     return linear.predict_linear(z, coefs).select(*SERIES, "time", "y_pred")
