@@ -103,7 +103,7 @@ def class_weight(spark: SparkSession, data_dir: str, ratio: float = 0.8) -> Data
                     F.greatest(F.lit(1.0), F.col("neg") / (F.col("pos") + F.lit(1e-6))).alias("weight"))
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating the same
+# SQL (DuckDB, tables as views under their names) stating the same
 # results, used by the tests.
 
 _ROWS = """

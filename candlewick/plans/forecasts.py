@@ -164,7 +164,7 @@ def export_reports(spark: SparkSession, data_dir: str, out_dir: str | None = Non
                                      os.path.join(out, "runs_json"))
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating the same
+# SQL (DuckDB, tables as views under their names) stating the same
 # results, used by the tests.
 
 _LATEST = """

@@ -273,7 +273,7 @@ def load_linear(spark: SparkSession, path: str):
     return coefs, stats, record
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating the same
+# SQL (DuckDB, tables as views under their names) stating the same
 # results, used by the tests.
 
 STACK_MODELS_SQL = """

@@ -23,7 +23,7 @@ def tick_quality(spark: SparkSession, data_dir: str, quarantine_path: str | None
     return spark.read.parquet(path)
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating the same
+# SQL (DuckDB, tables as views under their names) stating the same
 # results, used by the tests.
 
 BARS_FROM_TICKS_SQL = """

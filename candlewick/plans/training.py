@@ -18,7 +18,7 @@ def training_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_log.training_summary(epoch_table(spark, data_dir))
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating the same
+# SQL (DuckDB, tables as views under their names) stating the same
 # results, used by the tests.
 
 def _last_sql(col: str) -> str:
