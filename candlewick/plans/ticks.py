@@ -67,3 +67,62 @@ WITH d AS (
 )
 SELECT * FROM flags WHERE len(reasons) > 0
 """
+
+
+def bars_vs_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit the candle store against the ticks: hourly bars built from
+    ticks side by side with the stored H1 candles of the same symbol and
+    hour, within each stored series' time range. ``status`` is ``match``
+    when all four prices agree to half a tick, ``differs`` otherwise,
+    ``no_candle`` when the store has no real bar for an hour that traded,
+    and ``no_bar`` when a stored bar has no trades behind it."""
+    from pyspark.sql import functions as F
+
+    built = bars.bars_from_ticks(read_table(spark, data_dir, "ticks"), "1 h")
+    stored = read_table(spark, data_dir, "candles").where(F.col("timeframe") == "H1")
+    ranges = stored.groupBy("symbol").agg(F.min("time").alias("_t0"), F.max("time").alias("_t1"))
+    built = (built.join(ranges, "symbol")
+             .where((F.col("time") >= F.col("_t0")) & (F.col("time") <= F.col("_t1")))
+             .drop("_t0", "_t1"))
+    real = stored.where(~F.col("placeholder") & F.col("close").isNotNull())
+    b = built.select("symbol", "time", *[F.col(c).alias(f"b_{c}") for c in
+                                          ("open", "high", "low", "close", "tick_volume")])
+    c = real.select("symbol", "time", *[F.col(x).alias(f"c_{x}") for x in
+                                         ("open", "high", "low", "close", "volume")])
+    tick = read_table(spark, data_dir, "instruments").select("symbol", "tick_size")
+    j = b.join(c, ["symbol", "time"], "full").join(tick, "symbol", "left")
+    half = F.coalesce(F.col("tick_size"), F.lit(0.0)) / 2
+    agree = None
+    for p in ("open", "high", "low", "close"):
+        ok = F.abs(F.col(f"b_{p}") - F.col(f"c_{p}")) <= half
+        agree = ok if agree is None else agree & ok
+    status = (F.when(F.col("c_close").isNull(), "no_candle")
+              .when(F.col("b_close").isNull(), "no_bar")
+              .when(agree, "match").otherwise("differs"))
+    return j.select("symbol", "time", F.col("b_close").alias("bar_close"),
+                    F.col("c_close").alias("candle_close"),
+                    (F.col("b_close") - F.col("c_close")).alias("close_diff"),
+                    F.col("b_tick_volume").alias("bar_volume"),
+                    F.col("c_volume").alias("candle_volume"), status.alias("status"))
+
+
+BARS_VS_CANDLES_SQL = f"""
+WITH built AS ({BARS_FROM_TICKS_SQL}),
+stored AS (SELECT * FROM candles WHERE timeframe = 'H1'),
+ranges AS (SELECT symbol, min(time) AS t0, max(time) AS t1 FROM stored GROUP BY 1),
+b AS (SELECT b.* FROM built b JOIN ranges r USING (symbol) WHERE b.time BETWEEN r.t0 AND r.t1),
+c AS (SELECT * FROM stored WHERE NOT placeholder AND close IS NOT NULL),
+j AS (
+  SELECT coalesce(b.symbol, c.symbol) AS symbol, coalesce(b.time, c.time) AS time,
+         b.open AS bo, b.high AS bh, b.low AS bl, b.close AS bc, b.tick_volume AS bv,
+         c.open AS co, c.high AS ch, c.low AS cl, c.close AS cc, c.volume AS cv
+  FROM b FULL JOIN c ON b.symbol = c.symbol AND b.time = c.time
+)
+SELECT j.symbol, j.time, bc AS bar_close, cc AS candle_close, bc - cc AS close_diff,
+       bv AS bar_volume, cv AS candle_volume,
+       CASE WHEN cc IS NULL THEN 'no_candle' WHEN bc IS NULL THEN 'no_bar'
+            WHEN abs(bo - co) <= coalesce(i.tick_size, 0) / 2 AND abs(bh - ch) <= coalesce(i.tick_size, 0) / 2
+             AND abs(bl - cl) <= coalesce(i.tick_size, 0) / 2 AND abs(bc - cc) <= coalesce(i.tick_size, 0) / 2
+            THEN 'match' ELSE 'differs' END AS status
+FROM j LEFT JOIN instruments i USING (symbol)
+"""

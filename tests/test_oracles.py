@@ -47,6 +47,7 @@ CASES = [
     (features.class_weight, features.CLASS_WEIGHT_SQL),
     (ticks.bars_from_ticks, ticks.BARS_FROM_TICKS_SQL),
     (ticks.tick_quality, ticks.TICK_QUALITY_SQL),
+    (ticks.bars_vs_candles, ticks.BARS_VS_CANDLES_SQL),
     (training.epoch_table, training.EPOCH_TABLE_SQL),
     (training.training_summary, training.TRAINING_SUMMARY_SQL),
     (forecasts.latest_forecast, forecasts.LATEST_FORECAST_SQL),
