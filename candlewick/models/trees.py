@@ -51,13 +51,25 @@ def scaled(samples: DataFrame, ranges: DataFrame, keys: Sequence[str] = SERIES)
     return d
 
 
-def fit_input(train: DataFrame, ranges: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+# Training rows per partition of the boosting input. Each boosting round runs
+# several small Spark jobs, so small inputs fit fastest in few partitions;
+# large ones get one partition per this many rows. Forests build many trees
+# per pass and use at least the cluster's default parallelism.
+ROWS_PER_PARTITION = 500_000
+
+
+def fit_input(train: DataFrame, ranges: DataFrame, keys: Sequence[str] = SERIES,
+              spread: bool = False) -> DataFrame:
     """Scaled training rows in a fixed partitioning and order, so that seeded
-    sampling inside the tree learners picks the same rows on every run."""
+    sampling inside the tree learners picks the same rows on every run. The
+    partition count follows the row count (and the parallelism if ``spread``)."""
     keys = list(keys)
-    parts = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (scaled(train, ranges, keys).select(*keys, "time", "vec", "y_s")
-            .repartition(parts, *keys, "time").sortWithinPartitions(*keys, "time"))
+    d = scaled(train, ranges, keys).select(*keys, "time", "vec", "y_s").persist()
+    rows = d.count()
+    parts = max(1, -(-rows // ROWS_PER_PARTITION))
+    if spread:
+        parts = max(parts, train.sparkSession.sparkContext.defaultParallelism)
+    return d.repartition(parts, *keys, "time").sortWithinPartitions(*keys, "time")
 
 
 def unscale(pred_col: str = "prediction"):
@@ -71,7 +83,7 @@ def fit_forest(train: DataFrame, trees: int = 300, seed: int = 42, max_depth: in
                                featureSubsetStrategy="all", maxDepth=max_depth,
                                maxBins=MAX_BINS, minInstancesPerNode=1, seed=seed,
                                subsamplingRate=1.0, bootstrap=True)
-    return rf.fit(fit_input(train, ranges, keys)), ranges
+    return rf.fit(fit_input(train, ranges, keys, spread=True)), ranges
 
 
 def fit_boosted(train: DataFrame, preset: str = "hist", seed: int = 42,
