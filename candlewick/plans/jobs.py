@@ -18,15 +18,18 @@ from candlewick.models import forecasters
 from candlewick.operators import features, metrics, scaling, signals
 from candlewick.operators.series import SERIES, floor_ratio, number_rows
 from candlewick.session import scratch_path
-from candlewick.sources import exports
+from candlewick.sources import exports, reports
 from candlewick.sources.tables import read_table
 
 LAGS = 8
 SERIES_MODEL = [*SERIES, "model"]
 
 
-def _write(df: DataFrame, path: str) -> None:
+def _write(df: DataFrame, path: str, csv: bool = False) -> None:
+    """Write a result table as Parquet, and also as a CSV report if asked."""
     df.write.mode("overwrite").parquet(path)
+    if csv:
+        reports.write_csv(df, f"{path}_csv")
 
 
 def fit_all(train: DataFrame, names, size: int, **params) -> dict:
@@ -79,7 +82,7 @@ def compare_models_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     ranked = signals.rank_within(scored, SERIES, [F.col("rmse").asc_nulls_last(), F.col("model")])
     table = ranked.select(*SERIES_MODEL, "rmse", "mae", "r2", "directional_acc", "up_hits",
                           "down_hits", "up_misses", "down_misses", "rank").persist()
-    _write(table, os.path.join(out, "metrics"))
+    _write(table, os.path.join(out, "metrics"), csv=True)
 
     paths = save_models(spark, fitted, os.path.join(out, "models"))
     best = table.where(F.col("rank") == 1).select(*SERIES_MODEL, "rmse")
@@ -94,14 +97,14 @@ def compare_models_job(spark: SparkSession, data_dir: str, out_dir: str | None =
                                       F.col("last_close"), F.col("y_pred").alias("next_pred"))
         nexts = p if nexts is None else nexts.unionByName(p)
     nexts = nexts.persist()
-    _write(nexts.drop("last_close"), os.path.join(out, "next_values"))
+    _write(nexts.drop("last_close"), os.path.join(out, "next_values"), csv=True)
     sig = nexts.select(*SERIES_MODEL, "last_close", "next_pred", *signals.signal_columns())
-    _write(signals.signal_ranking(sig), os.path.join(out, "ranked_signals"))
+    _write(signals.signal_ranking(sig), os.path.join(out, "ranked_signals"), csv=True)
     top = signals.rank_within(table.select(*SERIES_MODEL, "directional_acc"), SERIES,
                               [F.col("directional_acc").desc_nulls_last(), F.col("model")])
     top = top.where(F.col("rank") <= 5)
     trusted = signals.trusted_signals(sig, top, preds)
-    _write(trusted, os.path.join(out, "trusted_signals"))
+    _write(trusted, os.path.join(out, "trusted_signals"), csv=True)
     return spark.read.parquet(os.path.join(out, "metrics"))
 
 

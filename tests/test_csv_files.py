@@ -42,3 +42,15 @@ def test_training_log_files(spark):
     assert [r["step"] for r in log] == [0, 10, 19, 20]
     assert log[0]["lr_adam"] == 0.01 and log[0]["lr"] is None
     assert log[2]["val_loss"] == 1.3 and log[3]["epoch"] == 1
+
+
+def test_csv_report_keeps_array_cells(spark):
+    from candlewick.sources import reports
+    from candlewick.session import scratch_path
+
+    df = spark.createDataFrame([("a", [1.5, 2.25]), ("b", [0.1])], "model string, w array<double>")
+    path = scratch_path(spark, "csv-arrays")
+    reports.write_csv(df, path)
+    back = reports.read_csv(spark, path, reports.T.StructType.fromDDL("model string, w string"))
+    back = back.select("model", F.from_json("w", "array<double>").alias("w"))
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
