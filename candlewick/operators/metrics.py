@@ -142,16 +142,27 @@ def classification_metrics(rows: DataFrame, keys: Sequence[str], label_col: str
 
 
 def roc_auc(rows: DataFrame, keys: Sequence[str], label_col: str = "label",
-            prob_col: str = "prob_up") -> DataFrame:
+            prob_col: str = "prob_up", score_blocks: int = 1024) -> DataFrame:
     """Share of (positive, negative) pairs ordered correctly by score, ties
     counting one half; null if a group lacks either class. Rows are first
-    reduced to counts per distinct score."""
+    reduced to counts per distinct score; the running count of negatives
+    below each score is summed in two levels (score blocks, then within a
+    block), so a group with many distinct scores still spreads over tasks."""
     keys = list(keys)
     by_score = rows.groupBy(*keys, prob_col).agg(
         F.count_if(F.col(label_col) == 1).alias("_pos"),
         F.count_if(F.col(label_col) == 0).alias("_neg"))
-    w = Window.partitionBy(*keys).orderBy(prob_col).rowsBetween(Window.unboundedPreceding, -1)
-    scored = by_score.withColumn("_below", F.coalesce(F.sum("_neg").over(w), F.lit(0)))
+    blk = F.least(F.greatest(F.floor(F.col(prob_col) * score_blocks), F.lit(-1)),
+                  F.lit(score_blocks))
+    by_score = by_score.withColumn("_blk", blk)
+    blocks = by_score.groupBy(*keys, "_blk").agg(F.sum("_neg").alias("_bneg"))
+    carry = blocks.select(*keys, "_blk", F.coalesce(F.sum("_bneg").over(
+        Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)).alias("_carry"))
+    inner = Window.partitionBy(*keys, "_blk").orderBy(prob_col).rowsBetween(
+        Window.unboundedPreceding, -1)
+    scored = (by_score.join(carry, [*keys, "_blk"])
+              .withColumn("_below", F.col("_carry") + F.coalesce(F.sum("_neg").over(inner), F.lit(0))))
     g = scored.groupBy(*keys).agg(
         F.sum(F.col("_pos") * F.col("_below") + F.lit(0.5) * F.col("_pos") * F.col("_neg")).alias("_won"),
         F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n"))
