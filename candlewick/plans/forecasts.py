@@ -101,6 +101,20 @@ def forecast_accuracy_by_horizon(spark: SparkSession, data_dir: str) -> DataFram
     return g.select(*keys, "n", "rmse", "mae", "directional_acc")
 
 
+def forecast_accuracy_by_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast accuracy per model split by whether the target bar falls in
+    its instrument's trading session (``in_session`` null when the session
+    text cannot be read), to see how models fare in and out of hours."""
+    from candlewick.operators import sessions
+
+    scored = _scored(spark, data_dir)
+    sess = sessions.parse_sessions(read_table(spark, data_dir, "instruments"))
+    tagged = scored.join(sess, "symbol", "left").withColumn("in_session", sessions.in_session())
+    keys = ["model", "in_session"]
+    g = tagged.groupBy(*keys).agg(*metrics.regression_aggs(), *metrics.direction_aggs())
+    return g.select(*keys, "n", "rmse", "mae", "directional_acc")
+
+
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Models per series ranked by horizon-1 RMSE."""
     return signals.model_leaderboard(_scored_h1(spark, data_dir))

@@ -225,3 +225,25 @@ def test_nan_free_metrics_on_constant_actual(spark):
     df = spark.createDataFrame([(1, 5.0, 4.0), (1, 5.0, 6.0)], "run_id long, y_true double, y_pred double")
     r = metrics.regression_metrics(df, ["run_id"]).first()
     assert r["r2"] is None and not math.isnan(r["mse"])
+
+
+def test_sessions_parse_and_overlap(spark):
+    from candlewick.operators import sessions
+
+    # Made-up instruments with the session layouts in use.
+    inst = spark.createDataFrame(
+        [("EQ", "Mon-Fri 13:30-20:00 UTC"), ("FU", "Mon-Fri 00:00-21:00,22:00-24:00 UTC"),
+         ("CR", "Mon-Sun 00:00-24:00 UTC"), ("XX", "whenever")], "symbol string, session string")
+    sess = sessions.parse_sessions(inst)
+    bars = spark.createDataFrame(
+        [("EQ", at(13)), ("EQ", at(12)), ("EQ", at(20)), ("FU", at(21)), ("FU", at(22)),
+         ("CR", DAY + dt.timedelta(days=5, hours=3)), ("EQ", DAY + dt.timedelta(days=5, hours=14)),
+         ("XX", at(10))], "symbol string, target_time timestamp").withColumn("timeframe", F.lit("H1"))
+    got = {(r["symbol"], r["target_time"]): r["flag"] for r in
+           bars.join(sess, "symbol").withColumn("flag", sessions.in_session()).collect()}
+    assert got[("EQ", at(13))] is True and got[("EQ", at(12))] is False
+    assert got[("EQ", at(20))] is False
+    assert got[("FU", at(21))] is False and got[("FU", at(22))] is True
+    assert got[("CR", DAY + dt.timedelta(days=5, hours=3))] is True
+    assert got[("EQ", DAY + dt.timedelta(days=5, hours=14))] is False
+    assert got[("XX", at(10))] is None
