@@ -21,7 +21,7 @@ def _day(name: Column) -> Column:
 
 def _minutes(hhmm: Column) -> Column:
     parts = F.split(hhmm, ":")
-    return F.element_at(parts, 1).try_cast("int") * 60 + F.element_at(parts, 2).try_cast("int")
+    return F.try_element_at(parts, F.lit(1)).try_cast("int") * 60 + F.try_element_at(parts, F.lit(2)).try_cast("int")
 
 
 def parse_sessions(instruments: DataFrame) -> DataFrame:
@@ -34,8 +34,8 @@ def parse_sessions(instruments: DataFrame) -> DataFrame:
         _day(F.regexp_extract(s, SESSION_PATTERN, 1)).alias("day_from"),
         _day(F.regexp_extract(s, SESSION_PATTERN, 2)).alias("day_to"),
         F.filter(F.transform(ranges, lambda r: F.struct(
-            _minutes(F.element_at(F.split(r, "-"), 1)).alias("start"),
-            _minutes(F.element_at(F.split(r, "-"), 2)).alias("end"))),
+            _minutes(F.try_element_at(F.split(r, "-"), F.lit(1))).alias("start"),
+            _minutes(F.try_element_at(F.split(r, "-"), F.lit(2))).alias("end"))),
             lambda x: x["start"].isNotNull() & x["end"].isNotNull()).alias("ranges"))
 
 
