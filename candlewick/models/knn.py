@@ -1,88 +1,125 @@
-"""Exact k-nearest-window regression, computed in blocks.
-
-Each series' training windows are cut into chunks of at most
-``train_chunk`` rows and its query windows into chunks of at most
-``query_chunk`` rows. Every (query chunk, training chunk) pair of a series
-is one task-sized NumPy distance computation that keeps only each query's
-``k`` best candidates in that training chunk; a top-k per query (planned as
-a group limit before the shuffle) then merges the candidates. No task holds
-a whole series and no pair of windows becomes a row.
+"""Exact k-nearest-window regression by a widening grid search.
+
+Every window ``x`` of length ``L`` is projected on two orthonormal
+directions: the mean direction (all ones over sqrt(L)), which carries the
+price level, and the centred linear ramp, which carries the slope. For a
+unit direction ``u``, ``|u.(a - b)| <= |a - b|``, so a training window
+within distance ``r`` of a query lies within ``r`` of it on both
+projections, that is in one of the 3 x 3 grid cells of side ``r`` around
+the query's cell.
+
+The search runs in rounds. Round ``i`` uses ``r = r0 * 2**i`` (``r0`` per
+series from its training count and projection range): each unresolved
+query emits its nine cells, joins the training windows binned by the same
+``r`` on (series, cell), keeps the candidates with exact distance ``<= r``
+and ranks them. A query is resolved once ``min(k, n_train)`` candidates lie
+within ``r``: every training window at or under that distance was searched,
+so its best ``k`` (ties at the ``k``-th place to the earlier time) are
+exact. The rest go to the next round with a doubled radius. Work follows
+the neighbourhood of each query rather than the length of its series, a
+grid cell never holds more than the windows within one radius of each
+other, and no task holds a whole series.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from candlewick.session import active_session, ship_package
-from candlewick.operators.series import SERIES, number_rows
+from candlewick.operators.series import SERIES
+from candlewick.session import checkpoint_root
+
+GROWTH = 4.0
+# Relative slack on cell bounds so rounding in the projections never drops
+# a window whose distance is exactly the radius.
+SLACK = 1e-9
+
+
+def _sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v)
+
+
+def _projections(df: DataFrame, x_col: str) -> DataFrame:
+    x = F.col(x_col)
+    n = F.size(x).cast("double")
+    mean_dir = _sum(x) / F.sqrt(n)
+    centre = (n - 1.0) / 2.0
+    ramp_norm = F.sqrt(n * (n * n - 1.0) / 12.0)
+    ramp = F.when(n > 1, _sum(F.transform(x, lambda v, i: v * (i.cast("double") - centre)))
+                  / ramp_norm).otherwise(F.lit(0.0))
+    return df.withColumns({"_p1": mean_dir, "_p2": ramp,
+                           "_norm": F.sqrt(_sum(F.transform(x, lambda v: v * v)))})
+
 
-TRAIN_CHUNK = 4096
-QUERY_CHUNK = 1024
+def _series_radius(train: DataFrame, keys: list[str], k: int) -> DataFrame:
+    """Per series: training count, largest window norm and the first radius,
+    the spacing that holds about ``k`` windows along the level projection."""
+    s = train.groupBy(*keys).agg(F.count(F.lit(1)).alias("_ntr"),
+                                 (F.max("_p1") - F.min("_p1")).alias("_span"),
+                                 F.max("_norm").alias("_rmax"))
+    floor_r = F.lit(SLACK) * (F.lit(1.0) + F.col("_rmax"))
+    r0 = F.greatest(F.col("_span") * F.lit(4.0 * k) / F.col("_ntr"), floor_r)
+    return s.select(*keys, "_ntr", "_rmax", r0.alias("_r0"))
 
 
-def _chunks(df: DataFrame, keys, idx_col: str, size: int, fields) -> DataFrame:
-    blk = F.floor((F.col(idx_col) - 1) / F.lit(size))
-    return (df.withColumn("_chunk", blk).groupBy(*keys, "_chunk")
-            .agg(F.collect_list(F.struct(*fields)).alias("_rows")))
+def _cells(p: Column, r: Column) -> Column:
+    reach = r * (1.0 + SLACK) + F.lit(SLACK)
+    return F.sequence(F.floor((p - reach) / r), F.floor((p + reach) / r))
 
 
 def knn_candidates(train: DataFrame, queries: DataFrame, k: int = 5, x_col: str = "z",
-                   keys: Sequence[str] = SERIES, train_chunk: int = TRAIN_CHUNK,
-                   query_chunk: int = QUERY_CHUNK) -> DataFrame:
-    """Per query (keys, ``time``): its ``k`` nearest training windows as rows
-    with ``dist`` (squared Euclidean), ``nb_time`` and ``nb_y``."""
+                   keys: Sequence[str] = SERIES, max_rounds: int = 64) -> DataFrame:
+    """Per query (keys, ``time``): its ``k`` nearest training windows of the
+    same series (all of them if fewer) as rows with ``dist`` (squared
+    Euclidean), ``nb_time`` and ``nb_y``. Queries of series without training
+    windows have no rows."""
     keys = list(keys)
-    tr = number_rows(train.select(*keys, "time", x_col, "y"), keys, rn_col="_i", n_col="_n")
-    qu = number_rows(queries.select(*keys, "time", x_col), keys, rn_col="_i", n_col="_n")
-    t_chunks = _chunks(tr, keys, "_i", train_chunk,
-                       [F.unix_micros("time").alias("t"), F.col("y"), F.col(x_col).alias("x")])
-    q_chunks = _chunks(qu, keys, "_i", query_chunk,
-                       [F.unix_micros("time").alias("t"), F.col(x_col).alias("x")])
-    pairs = (q_chunks.select(*keys, F.col("_rows").alias("q"))
-             .join(t_chunks.select(*keys, F.col("_rows").alias("tr")), keys))
-    key_fields = [f for f in pairs.schema.fields if f.name in keys]
-    out_schema = T.StructType([
-        *key_fields, T.StructField("qt", T.LongType()), T.StructField("dist", T.DoubleType()),
-        T.StructField("nb_t", T.LongType()), T.StructField("nb_y", T.DoubleType())])
-
-    def run(batches):
-        cols = [f.name for f in out_schema.fields]
-        for pdf in batches:
-            out = []
-            for rec in pdf.itertuples(index=False):
-                r = rec._asdict()
-                q, tr_rows = r["q"], r["tr"]
-                qx = np.array([np.asarray(e["x"], dtype=float) for e in q])
-                qt = np.array([e["t"] for e in q], dtype=np.int64)
-                tt = np.array([e["t"] for e in tr_rows], dtype=np.int64)
-                by_time = np.argsort(tt, kind="stable")
-                tt = tt[by_time]
-                tx = np.array([np.asarray(tr_rows[i]["x"], dtype=float) for i in by_time])
-                ty = np.array([tr_rows[i]["y"] for i in by_time], dtype=float)
-                diff = qx[:, None, :] - tx[None, :, :]
-                d = np.einsum("ijk,ijk->ij", diff, diff)
-                take = min(k, len(tt))
-                # Stable sort on distance keeps time order among equal distances.
-                order = np.argsort(d, axis=1, kind="stable")[:, :take]
-                rows_d = np.take_along_axis(d, order, axis=1)
-                frame = {kname: [r[kname]] * (len(qt) * take) for kname in keys}
-                frame.update({"qt": np.repeat(qt, take), "dist": rows_d.ravel(),
-                              "nb_t": tt[order].ravel(), "nb_y": ty[order].ravel()})
-                out.append(pd.DataFrame(frame))
-            yield pd.concat(out, ignore_index=True)[cols] if out else pd.DataFrame(columns=cols)
-
-    ship_package(active_session())
-    cands = pairs.mapInPandas(run, out_schema)
-    best = Window.partitionBy(*keys, "qt").orderBy("dist", "nb_t")
-    top = cands.withColumn("_r", F.row_number().over(best)).where(F.col("_r") <= k).drop("_r")
-    return top.select(*keys, F.timestamp_micros("qt").alias("time"), "dist",
-                      F.timestamp_micros("nb_t").alias("nb_time"), "nb_y")
+    spark = train.sparkSession
+    checkpoint_root(spark)
+    tr = _projections(train.select(*keys, "time", x_col, "y"), x_col)
+    radius = _series_radius(tr, keys, k)
+    tr = tr.join(radius.select(*keys, "_r0"), keys).persist()
+    need = F.least(F.lit(k), F.col("_ntr"))
+    pending = (_projections(queries.select(*keys, "time", x_col), x_col)
+               .join(radius, keys)
+               .select(*keys, F.col("time").alias("qt"), F.col(x_col).alias("_qx"), "_p1", "_p2",
+                       "_norm", "_ntr", "_rmax", "_r0", need.alias("_need"))
+               .checkpoint())
+    found: list[DataFrame] = []
+    for i in range(max_rounds):
+        scale = F.lit(math.pow(GROWTH, i))
+        q = pending.withColumn("_r", F.col("_r0") * scale)
+        q = (q.withColumn("_c1", F.explode(_cells(F.col("_p1"), F.col("_r"))))
+             .withColumn("_c2", F.explode(_cells(F.col("_p2"), F.col("_r")))))
+        t_r = F.col("_r0") * scale
+        t = tr.select(*keys, F.col("time").alias("nb_time"), F.col(x_col).alias("_tx"),
+                      F.col("y").alias("nb_y"), F.floor(F.col("_p1") / t_r).alias("_c1"),
+                      F.floor(F.col("_p2") / t_r).alias("_c2"))
+        sq = F.zip_with("_qx", "_tx", lambda a, b: (a - b) * (a - b))
+        within = (q.join(t, [*keys, "_c1", "_c2"])
+                  .withColumn("dist", _sum(sq))
+                  .where(F.col("dist") <= F.col("_r") * F.col("_r")))
+        best = Window.partitionBy(*keys, "qt").orderBy("dist", "nb_time")
+        top = (within.withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") <= k)
+               .withColumn("_got", F.count(F.lit(1)).over(Window.partitionBy(*keys, "qt")))
+               .select(*keys, "qt", "dist", "nb_time", "nb_y", "_got", "_need")
+               .checkpoint())
+        done = top.where(F.col("_got") >= F.col("_need"))
+        found.append(done.select(*keys, F.col("qt").alias("time"), "dist", "nb_time", "nb_y"))
+        pending = (pending.join(done.select(*keys, "qt").distinct(), [*keys, "qt"], "left_anti")
+                   .checkpoint())
+        if pending.isEmpty():
+            break
+    else:
+        raise RuntimeError("nearest-window search did not settle")
+    tr.unpersist()
+    out = found[0]
+    for part in found[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def knn_predict(train: DataFrame, queries: DataFrame, k: int = 5, x_col: str = "z",

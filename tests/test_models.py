@@ -108,6 +108,40 @@ def test_knn_matches_brute_force(spark):
         np.testing.assert_allclose(preds(got, sym), want, rtol=1e-12)
 
 
+def test_knn_search_handles_ties_short_series_and_far_queries(spark):
+    # Made-up windows: repeated windows tie at the fifth place, one series has
+    # only three training windows and some queries lie far outside the range.
+    from candlewick.models.knn import knn_candidates
+    rng = np.random.default_rng(5)
+    rows_tr, rows_q = [], []
+    for sym, n_tr in (("A", 60), ("B", 3), ("C", 40)):
+        base = rng.normal(0, 1, (n_tr, 4))
+        if sym == "C":
+            base[10:25] = base[10]
+        for i, x in enumerate(base):
+            rows_tr.append((sym, "H1", START + dt.timedelta(hours=i), [float(v) for v in x],
+                            float(i)))
+        qs = np.vstack([rng.normal(0, 1, (6, 4)), rng.normal(0, 1, (2, 4)) + 40, base[10:11]])
+        for j, x in enumerate(qs):
+            rows_q.append((sym, "H1", START + dt.timedelta(days=30, hours=j),
+                           [float(v) for v in x]))
+    train = spark.createDataFrame(rows_tr, "symbol string, timeframe string, time timestamp, "
+                                           "z array<double>, y double")
+    queries = spark.createDataFrame(rows_q, "symbol string, timeframe string, time timestamp, "
+                                            "z array<double>")
+    got = {}
+    for r in knn_candidates(train, queries).collect():
+        got.setdefault((r["symbol"], r["time"]), []).append((r["dist"], r["nb_time"]))
+    assert len(got) == len(rows_q)
+    for sym, _tf, qt, qx in rows_q:
+        cand = [(float(np.sum((np.array(qx) - np.array(x)) ** 2)), t)
+                for s, _, t, x, _y in rows_tr if s == sym]
+        want = sorted(cand)[:5]
+        have = sorted(got[(sym, qt)])
+        assert [t for _, t in have] == [t for _, t in want]
+        np.testing.assert_allclose([d for d, _ in have], [d for d, _ in want], rtol=1e-12)
+
+
 def test_knn_approx_stays_close_to_exact(spark):
     data = random_walks(n=400, seed=11)
     samples, _ = forecasters.prepare_samples(make_candles(spark, data), 8)
