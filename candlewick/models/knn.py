@@ -71,11 +71,16 @@ def _cells(p: Column, r: Column) -> Column:
 
 
 def knn_candidates(train: DataFrame, queries: DataFrame, k: int = 5, x_col: str = "z",
-                   keys: Sequence[str] = SERIES, max_rounds: int = 64) -> DataFrame:
+                   keys: Sequence[str] = SERIES, max_rounds: int = 64,
+                   exact: bool = True) -> DataFrame:
     """Per query (keys, ``time``): its ``k`` nearest training windows of the
     same series (all of them if fewer) as rows with ``dist`` (squared
     Euclidean), ``nb_time`` and ``nb_y``. Queries of series without training
-    windows have no rows."""
+    windows have no rows.
+
+    With ``exact=False`` the search stops after ``max_rounds``: queries still
+    unresolved then take the ``k`` nearest of all windows in their nine cells,
+    fewer or none if the cells hold fewer."""
     keys = list(keys)
     spark = train.sparkSession
     checkpoint_root(spark)
@@ -99,9 +104,12 @@ def knn_candidates(train: DataFrame, queries: DataFrame, k: int = 5, x_col: str
                       F.col("y").alias("nb_y"), F.floor(F.col("_p1") / t_r).alias("_c1"),
                       F.floor(F.col("_p2") / t_r).alias("_c2"))
         sq = F.zip_with("_qx", "_tx", lambda a, b: (a - b) * (a - b))
-        within = (q.join(t, [*keys, "_c1", "_c2"])
-                  .withColumn("dist", _sum(sq))
-                  .where(F.col("dist") <= F.col("_r") * F.col("_r")))
+        last = not exact and i == max_rounds - 1
+        within = q.join(t, [*keys, "_c1", "_c2"]).withColumn("dist", _sum(sq))
+        if last:
+            within = within.withColumn("_need", F.lit(0))
+        else:
+            within = within.where(F.col("dist") <= F.col("_r") * F.col("_r"))
         best = Window.partitionBy(*keys, "qt").orderBy("dist", "nb_time")
         top = (within.withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") <= k)
                .withColumn("_got", F.count(F.lit(1)).over(Window.partitionBy(*keys, "qt")))
@@ -111,7 +119,7 @@ def knn_candidates(train: DataFrame, queries: DataFrame, k: int = 5, x_col: str
         found.append(done.select(*keys, F.col("qt").alias("time"), "dist", "nb_time", "nb_y"))
         pending = (pending.join(done.select(*keys, "qt").distinct(), [*keys, "qt"], "left_anti")
                    .checkpoint())
-        if pending.isEmpty():
+        if last or pending.isEmpty():
             break
     else:
         raise RuntimeError("nearest-window search did not settle")

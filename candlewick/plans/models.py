@@ -72,9 +72,9 @@ def knn_forecast(spark: SparkSession, data_dir: str, lags: int = LAGS) -> DataFr
 
 
 def knn_forecast_approx(spark: SparkSession, data_dir: str, lags: int = LAGS) -> DataFrame:
-    """Five nearest among projection-sorted candidate windows."""
+    """Five nearest among the windows found in three rounds of the grid search."""
     samples, _ = _samples(spark, data_dir, lags)
-    pred = knn_approx_predict(samples.where("train"), samples.where(~F.col("train")), lags)
+    pred = knn_approx_predict(samples.where("train"), samples.where(~F.col("train")))
     return pred.select(*SERIES, "time", "y_pred", F.col("y").alias("y_true"), "last_input")
 
 

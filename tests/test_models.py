@@ -149,7 +149,7 @@ def test_knn_approx_stays_close_to_exact(spark):
     from candlewick.models.knn_approx import knn_approx_predict
     train, test = samples.where("train"), samples.where(~F.col("train"))
     exact = knn_predict(train, test).groupBy("symbol").agg(F.avg("mean_dist").alias("e"))
-    approx = knn_approx_predict(train, test, 8).groupBy("symbol").agg(
+    approx = knn_approx_predict(train, test).groupBy("symbol").agg(
         F.avg("mean_dist").alias("a"), F.avg((F.col("neighbours") == 5).cast("double")).alias("full"))
     for r in exact.join(approx, "symbol").collect():
         assert r["a"] <= 1.25 * r["e"] and r["full"] >= 0.9
