@@ -130,8 +130,9 @@ def direct_forecast_job(spark: SparkSession, data_dir: str, out_dir: str | None
     out = out_dir or scratch_path(spark, "direct_forecast")
     lines = read_table(spark, data_dir, "bar_exports")
     flagged = exports.audit_numeric(lines)
-    (flagged.groupBy("file_name", "column").agg(F.count(F.lit(1)).alias("flagged"),
-                                                F.collect_set("value").alias("values"))
+    # One audit row per file, column and distinct flagged text, with its count,
+    # so no file's flagged values gather in one row.
+    (flagged.groupBy("file_name", "column", "value").agg(F.count(F.lit(1)).alias("flagged"))
      .write.mode("overwrite").parquet(os.path.join(out, "audit")))
     rows = (exports.coerce_numeric(lines)
             .withColumn("time", parse_export_time("time")).where(F.col("time").isNotNull()))
