@@ -194,6 +194,9 @@ def direction_classifier_job(spark: SparkSession, data_dir: str, out_dir: str |
     scaled = scaling.apply_minmax(rows.select(*SERIES, "time", "rn", "n", "label",
                                               *CLASSIFIER_FEATURES), stats, CLASSIFIER_FEATURES)
     cols = [f"{c}_s" for c in CLASSIFIER_FEATURES]
+    # A missing open, high or low becomes the bottom of its training range, as
+    # in the other scaled windows, so the row keeps its place in the sequence.
+    scaled = scaled.withColumns({c: F.coalesce(F.col(c), F.lit(0.0)) for c in cols})
     seqs = features.sequence_samples(scaled.withColumn("close", F.col("close_s")), cols, seq_len,
                                      ratio, "label")
     seqs = seqs.withColumn("vec", array_to_vector(F.flatten("x"))).persist()

@@ -238,3 +238,18 @@ def test_classifier_learns_planted_rises(spark):
     r = jobs.direction_classifier_job(spark, d).first()
     assert r["train_sequences"] == int(0.8 * (n - 1)) - 48
     assert r["auc"] > 0.5
+
+
+def test_classifier_keeps_rows_with_missing_prices(spark):
+    # Made-up gaps: every seventh bar lacks its open, high and low.
+    n = 300
+    closes = 100 + np.cumsum([1.0 if i % 2 == 0 else -0.9 for i in range(n)])
+    candles = make_candles(spark, {"P": closes})
+    gap = F.hour("time") % 7 == 0
+    holed = candles.withColumns({c: F.when(gap, F.lit(None)).otherwise(F.col(c))
+                                 for c in ("open", "high", "low")})
+    full = jobs.direction_classifier_job(spark, write_dir(spark, candles)).first()
+    got = jobs.direction_classifier_job(spark, write_dir(spark, holed)).first()
+    for c in ("train_sequences", "val_sequences", "val_positives"):
+        assert got[c] == full[c]
+    assert got["auc"] is not None
