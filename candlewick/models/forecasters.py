@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from candlewick.models import kernel, knn, linear, trees
 from candlewick.operators import features, scaling
 from candlewick.operators.series import SERIES
+from candlewick.session import checkpoint_root
 
 REGRESSORS = ["linear", "ridge", "lasso", "elastic_net", "svr_rbf", "knn", "random_forest",
               "hist_gbdt"]
@@ -43,8 +44,13 @@ class Fitted:
 
 def prepare_samples(candles: DataFrame, lags: int = 8, ratio: float = 0.8):
     """Split, standardized lag samples of series with both sides non-empty,
-    and the standardization statistics."""
-    s = features.split_samples(features.lag_samples(candles, lags), ratio)
+    and the standardization statistics.
+
+    The split samples feed three plans (side counts, statistics and the
+    scaled rows); they are checkpointed once so that the candles are read,
+    numbered and windowed once rather than three times."""
+    checkpoint_root(candles.sparkSession)
+    s = features.split_samples(features.lag_samples(candles, lags), ratio).checkpoint()
     sides = s.groupBy(*SERIES).agg(F.count_if("train").alias("_tr"),
                                    F.count_if(~F.col("train")).alias("_te"))
     s = s.join(sides.where((F.col("_tr") > 0) & (F.col("_te") > 0)).select(*SERIES), SERIES,
