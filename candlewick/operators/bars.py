@@ -81,38 +81,65 @@ def tick_quality(ticks: DataFrame, off_factor: float = 2.0) -> DataFrame:
     off_price (more than ``off_factor`` times, or under its inverse, the
     median trade price of the symbol's other trades in the same minute).
 
-    The median of the other trades needs only a group's middle order
-    statistics: trades are numbered by price within (symbol, minute), the
-    at most four middle values are kept per group, and each tick picks its
-    median from them after leaving out its own position."""
-    by_id = Window.partitionBy("tick_id").orderBy("received_at", "ts", "last")
-    d = ticks.withColumn("_copy", F.row_number().over(by_id)).withColumn(
-        "_minute", floor_to_step("ts", 60))
-    in_ref = (F.col("_copy") == 1) & _is_trade()
+    Every step is an aggregation, so neither a much-repeated tick_id nor a
+    busy minute lands whole in one task:
+
+    * exact copies collapse into one row with their count, and each tick's
+      first copy (earliest received_at, then ts, then last; exact copies
+      flag all but one) is its smallest row, found by a partial ``min``;
+    * the median of the other trades needs only a group's middle order
+      statistics: first copies that trade are counted per (symbol, minute,
+      price), running counts over the distinct prices place each price, the
+      at most four middle values are kept per group, and a first copy
+      leaves out one instance of its own price.
+
+    Repeat rows are expanded back to one output row per delivered copy."""
+    order = ["received_at", "ts", "last"]
+    rest = [c for c in TICK_COLS if c not in ("tick_id", *order)]
+    row = F.struct(*order, *rest)
+    first = ticks.groupBy("tick_id").agg(F.min(row).alias("_first"))
+    g = (ticks.groupBy(*TICK_COLS).agg(F.count(F.lit(1)).alias("_copies"))
+         .join(first, "tick_id")
+         .withColumn("_is_first", row.eqNullSafe(F.col("_first")))
+         .withColumn("_minute", floor_to_step("ts", 60))
+         .drop("_first"))
     group = ["symbol", "_minute"]
-    by_price = Window.partitionBy(*group).orderBy("last", "tick_id")
-    ref = (d.where(in_ref).select(*group, "tick_id", "received_at", "last")
-           .withColumn("_idx", F.row_number().over(by_price) - 1)
-           .withColumn("_m", F.count(F.lit(1)).over(Window.partitionBy(*group))))
-    lo = F.floor((F.col("_m") - 2) / 2)
-    hi = F.floor(F.col("_m") / 2) + 1
-    middle = (ref.where((F.col("_idx") >= lo) & (F.col("_idx") <= hi))
+    prices = (g.where(F.col("_is_first") & _is_trade())
+              .groupBy(*group, "last").agg(F.count(F.lit(1)).alias("_cnt")))
+    by_price = Window.partitionBy(*group).orderBy("last")
+    prices = prices.withColumns({
+        "_before": F.coalesce(F.sum("_cnt").over(
+            by_price.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+        "_m": F.sum("_cnt").over(Window.partitionBy(*group))})
+    lo = F.greatest(F.col("_before"), F.floor((F.col("_m") - 2) / 2))
+    hi = F.least(F.col("_before") + F.col("_cnt") - 1, F.floor(F.col("_m") / 2) + 1)
+    middle = (prices.where(lo <= hi)
+              .select(*group, "_m", F.explode(F.sequence(lo, hi)).alias("_idx"), "last")
               .groupBy(*group).agg(F.first("_m").alias("_m"),
                                    F.map_from_entries(F.collect_list(F.struct(
                                        F.col("_idx").cast("int"), F.col("last")))).alias("_mid")))
-    own = ref.select("tick_id", "_idx")
-    j = (d.join(middle, group, "left")
-         .join(own, "tick_id", "left")
-         .withColumn("_own", F.when((F.col("_copy") == 1) & in_ref, F.col("_idx"))))
-    med = _median_without(F.col("_mid"), F.col("_m"), F.col("_own"))
-    off = (F.col("last").isNotNull() & med.isNotNull()
-           & ((F.col("last") > off_factor * med) | (F.col("last") < med / off_factor)))
-    reasons = F.array(
-        F.when(F.col("bid") > F.col("ask"), F.lit("crossed")),
-        F.when(F.col("bid").isNull() | F.col("ask").isNull(), F.lit("no_quote")),
-        F.when(off, F.lit("off_price")),
-        F.when(F.col("_copy") > 1, F.lit("repeat")),
-    )
-    flagged = j.select("tick_id", "received_at", "symbol",
-                       F.array_sort(F.filter(reasons, lambda r: r.isNotNull())).alias("reasons"))
+    own = prices.select(*group, "last", F.col("_before").alias("_pos"))
+    j = g.join(middle, group, "left").join(own, [*group, "last"], "left")
+
+    def reasons(repeat: bool, own_idx: Column) -> Column:
+        med = _median_without(F.col("_mid"), F.col("_m"), own_idx)
+        off = (F.col("last").isNotNull() & med.isNotNull()
+               & ((F.col("last") > off_factor * med) | (F.col("last") < med / off_factor)))
+        flags = F.array(
+            F.when(F.col("bid") > F.col("ask"), F.lit("crossed")),
+            F.when(F.col("bid").isNull() | F.col("ask").isNull(), F.lit("no_quote")),
+            F.when(off, F.lit("off_price")),
+            F.lit("repeat") if repeat else F.lit(None).cast("string"),
+        )
+        return F.array_sort(F.filter(flags, lambda r: r.isNotNull())).alias("reasons")
+
+    keep = ["tick_id", "received_at", "symbol"]
+    own_idx = F.when(_is_trade(), F.col("_pos"))
+    firsts = j.where("_is_first").select(*keep, reasons(False, own_idx))
+    n_repeats = F.col("_copies") - F.when(F.col("_is_first"), 1).otherwise(0)
+    repeats = (j.where(n_repeats > 0)
+               .select(*keep, reasons(True, F.lit(None).cast("bigint")),
+                       F.explode(F.sequence(F.lit(1).cast("bigint"), n_repeats)).alias("_k"))
+               .drop("_k"))
+    flagged = firsts.unionByName(repeats)
     return flagged.where(F.size("reasons") > 0)

@@ -247,3 +247,66 @@ def test_sessions_parse_and_overlap(spark):
     assert got[("CR", DAY + dt.timedelta(days=5, hours=3))] is True
     assert got[("EQ", DAY + dt.timedelta(days=5, hours=14))] is False
     assert got[("XX", at(10))] is None
+
+
+def _brute_tick_quality(rows, factor=2.0):
+    """Flags by the definition, row by row (exact copies flag all but one)."""
+    import statistics
+    from collections import defaultdict
+    by_id = defaultdict(list)
+    for i, r in enumerate(rows):
+        by_id[r[0]].append(i)
+    first = {}
+    for tid, idxs in by_id.items():
+        first[tid] = min(idxs, key=lambda i: (rows[i][8], rows[i][2], rows[i][5]))
+    ref = defaultdict(list)
+    for tid, i in first.items():
+        r = rows[i]
+        if r[5] is not None and r[6] > 0:
+            ref[(r[1], r[2].replace(second=0, microsecond=0))].append((tid, r[5]))
+    out = []
+    for i, r in enumerate(rows):
+        tid, sym, ts, bid, ask, last = r[:6]
+        is_first = first[tid] == i
+        flags = []
+        if bid is not None and ask is not None and bid > ask:
+            flags.append("crossed")
+        if bid is None or ask is None:
+            flags.append("no_quote")
+        others = [p for t, p in ref[(sym, ts.replace(second=0, microsecond=0))]
+                  if not (is_first and t == tid)]
+        if last is not None and others:
+            med = statistics.median(others)
+            if last > factor * med or last < med / factor:
+                flags.append("off_price")
+        if not is_first:
+            flags.append("repeat")
+        if flags:
+            out.append((tid, r[8], sym, sorted(flags)))
+    return sorted(out, key=repr)
+
+
+def test_tick_quality_with_many_copies_and_a_busy_minute(spark):
+    from candlewick.operators import bars
+    from candlewick.sources.tables import TICKS
+    # Made-up ticks: one tick delivered eight times (three exact copies of its
+    # first delivery), a busy minute of equal and far-off prices, a crossed
+    # and an unquoted tick.
+    t0 = dt.datetime(2024, 5, 6, 9, 30, 5)
+    rec = dt.datetime(2024, 5, 6, 9, 30, 6)
+    rows = []
+    for k in range(4):
+        rows.append((1, "AAA", t0, 99.0, 101.0, 100.0, 5, ["trade"], rec))
+    for k in range(4):
+        rows.append((1, "AAA", t0, 99.0, 101.0, 100.0, 5, ["trade"],
+                     rec + dt.timedelta(seconds=k + 1)))
+    prices = [100.0, 100.0, 100.0, 101.0, 99.0, 250.0, 40.0, 100.5]
+    for j, p in enumerate(prices):
+        rows.append((10 + j, "AAA", t0 + dt.timedelta(seconds=j), 99.0, 101.0, p, 1, [], rec))
+    rows.append((30, "AAA", t0, 102.0, 101.0, 100.0, 1, [], rec))
+    rows.append((31, "AAA", t0, None, 101.0, 100.0, 0, [], rec))
+    rows.append((32, "BBB", t0, 1.0, 1.1, 1.05, 1, [], rec))
+    got = bars.tick_quality(spark.createDataFrame(rows, TICKS)).collect()
+    have = sorted(((r["tick_id"], r["received_at"], r["symbol"], list(r["reasons"])) for r in got),
+                  key=repr)
+    assert have == _brute_tick_quality(rows)
