@@ -21,6 +21,10 @@ from candlewick.operators.series import SERIES
 # Tree depth standing in for "grown deep" (MLlib allows at most 30).
 DEEP = 10
 MAX_BINS = 32
+# Forest learner settings that change speed, not trees: split statistics for
+# more nodes per pass over the data, and node ids kept beside the rows
+# instead of re-walking every tree from its root on each pass.
+FOREST_SPEED = {"maxMemoryInMB": 1024, "cacheNodeIds": True}
 
 # Boosting presets: rounds, learning rate, depth, row and feature sampling.
 BOOSTED_PRESETS = {
@@ -64,12 +68,23 @@ def fit_input(train: DataFrame, ranges: DataFrame, keys: Sequence[str] = SERIES,
     sampling inside the tree learners picks the same rows on every run. The
     partition count follows the row count (and the parallelism if ``spread``)."""
     keys = list(keys)
-    d = scaled(train, ranges, keys).select(*keys, "time", "vec", "y_s").persist()
-    rows = d.count()
-    parts = max(1, -(-rows // ROWS_PER_PARTITION))
+    d = scaled(train, ranges, keys).select(*keys, "time", "vec", "y_s")
+    return learner_input(d, keys, spread)
+
+
+def learner_input(rows: DataFrame, keys: Sequence[str], spread: bool = False,
+                  order_col: str = "time") -> DataFrame:
+    """``rows`` in a fixed partitioning and order for a tree learner: one
+    partition per ``ROWS_PER_PARTITION`` rows, and at least one per core of
+    the cluster if ``spread`` (small inputs otherwise shrink to one partition
+    after adaptive coalescing and train on one core)."""
+    keys = list(keys)
+    d = rows.persist()
+    n = d.count()
+    parts = max(1, -(-n // ROWS_PER_PARTITION))
     if spread:
-        parts = max(parts, train.sparkSession.sparkContext.defaultParallelism)
-    return d.repartition(parts, *keys, "time").sortWithinPartitions(*keys, "time")
+        parts = max(parts, rows.sparkSession.sparkContext.defaultParallelism)
+    return d.repartition(parts, *keys, order_col).sortWithinPartitions(*keys, order_col)
 
 
 def unscale(pred_col: str = "prediction"):
@@ -82,7 +97,7 @@ def fit_forest(train: DataFrame, trees: int = 300, seed: int = 42, max_depth: in
     rf = RandomForestRegressor(featuresCol="vec", labelCol="y_s", numTrees=trees,
                                featureSubsetStrategy="all", maxDepth=max_depth,
                                maxBins=MAX_BINS, minInstancesPerNode=1, seed=seed,
-                               subsamplingRate=1.0, bootstrap=True)
+                               subsamplingRate=1.0, bootstrap=True, **FOREST_SPEED)
     return rf.fit(fit_input(train, ranges, keys, spread=True)), ranges
 
 

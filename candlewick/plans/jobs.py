@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.text import parse_export_time
 from candlewick.models import forecasters
+from candlewick.models.trees import FOREST_SPEED, learner_input
 from candlewick.operators import features, metrics, scaling, signals
 from candlewick.operators.series import SERIES, floor_ratio, number_rows
 from candlewick.session import scratch_path
@@ -147,8 +148,9 @@ def direct_forecast_job(spark: SparkSession, data_dir: str, out_dir: str | None
     win = win.withColumn("train", F.col("target_rn") <= floor_ratio(F.col("n"), ratio))
     win = win.withColumn("vec", array_to_vector("features")).persist()
     model = RandomForestRegressor(featuresCol="vec", labelCol="y", numTrees=trees,
-                                  featureSubsetStrategy="all", maxDepth=10, seed=seed
-                                  ).fit(win.where("train"))
+                                  featureSubsetStrategy="all", maxDepth=10, seed=seed,
+                                  **FOREST_SPEED).fit(
+        learner_input(win.where("train").select(*FILE, "time", "vec", "y"), FILE, spread=True))
     model.write().overwrite().save(os.path.join(out, "model"))
     test = model.transform(win.where(~F.col("train"))).join(
         stats.select(*FILE, "close_min", "close_max"), FILE)
