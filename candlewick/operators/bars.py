@@ -97,9 +97,9 @@ def tick_quality(ticks: DataFrame, off_factor: float = 2.0) -> DataFrame:
     order = ["received_at", "ts", "last"]
     rest = [c for c in TICK_COLS if c not in ("tick_id", *order)]
     row = F.struct(*order, *rest)
-    first = ticks.groupBy("tick_id").agg(F.min(row).alias("_first"))
-    g = (ticks.groupBy(*TICK_COLS).agg(F.count(F.lit(1)).alias("_copies"))
-         .join(first, "tick_id")
+    copies = ticks.groupBy(*TICK_COLS).agg(F.count(F.lit(1)).alias("_copies"))
+    first = copies.groupBy("tick_id").agg(F.min(row).alias("_first"))
+    g = (copies.join(first, "tick_id")
          .withColumn("_is_first", row.eqNullSafe(F.col("_first")))
          .withColumn("_minute", floor_to_step("ts", 60))
          .drop("_first"))
