@@ -71,6 +71,23 @@ def knn_forecast(spark: SparkSession, data_dir: str, lags: int = LAGS) -> DataFr
     return holdout_predictions(spark, data_dir, "knn", lags)
 
 
+def knn_neighbours(spark: SparkSession, data_dir: str, lags: int = LAGS) -> DataFrame:
+    """The training windows behind each nearest-window forecast: per test
+    sample, its five nearest training samples ranked by distance (ties to the
+    earlier time), with their time, Euclidean distance and target, so a
+    forecast can be traced to the history it averaged."""
+    from pyspark.sql import Window
+
+    from candlewick.models.knn import knn_candidates
+
+    samples, _ = _samples(spark, data_dir, lags)
+    cands = knn_candidates(samples.where("train"), samples.where(~F.col("train")))
+    rank = F.row_number().over(Window.partitionBy(*SERIES, "time").orderBy("dist", "nb_time"))
+    return cands.select(*SERIES, "time", rank.cast("int").alias("rank"),
+                        F.col("nb_time").alias("neighbour_time"),
+                        F.sqrt("dist").alias("distance"), F.col("nb_y").alias("neighbour_y"))
+
+
 def knn_forecast_approx(spark: SparkSession, data_dir: str, lags: int = LAGS) -> DataFrame:
     """Five nearest among the windows found in three rounds of the grid search."""
     samples, _ = _samples(spark, data_dir, lags)

@@ -108,6 +108,23 @@ def test_knn_matches_brute_force(spark):
         np.testing.assert_allclose(preds(got, sym), want, rtol=1e-12)
 
 
+def test_knn_neighbours_match_brute_force(spark):
+    data = random_walks(n=120, seed=4)
+    d = write_dir(spark, make_candles(spark, data))
+    got = models.knn_neighbours(spark, d).collect()
+    for sym, closes in data.items():
+        Ztr, ytr, Zte, _ = numpy_samples(closes)
+        dist = np.sqrt(((Zte[:, None, :] - Ztr[None, :, :]) ** 2).sum(-1))
+        mine = sorted((r for r in got if r["symbol"] == sym), key=lambda r: (r["time"], r["rank"]))
+        assert len(mine) == 5 * len(Zte)
+        for q, row in enumerate(dist):
+            want = np.argsort(row, kind="stable")[:5]
+            have = mine[5 * q:5 * q + 5]
+            assert [r["rank"] for r in have] == [1, 2, 3, 4, 5]
+            np.testing.assert_allclose([r["neighbour_y"] for r in have], ytr[want], rtol=1e-12)
+            np.testing.assert_allclose([r["distance"] for r in have], row[want], rtol=1e-9)
+
+
 def test_knn_search_handles_ties_short_series_and_far_queries(spark):
     # Made-up windows: repeated windows tie at the fifth place, one series has
     # only three training windows and some queries lie far outside the range.
