@@ -9,10 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.llm.decontaminate import contaminated
+from candlewick.llm.html_content import extract_text
 from candlewick.llm.language import identify_language, learn_profiles
+from candlewick.llm.licences import find_licences
 from candlewick.llm.line_dedup import dedup_lines
 from candlewick.llm.near_dups import near_duplicates
 from candlewick.llm.packing import pack_documents
+from candlewick.llm.quality import judge_quality
+from candlewick.llm.repeated_text import remove_repeats
+from candlewick.llm.warc import archived_pages
 from candlewick.sources.tables import table_path
 
 
@@ -46,3 +51,30 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items found in documents, with alignment score and place."""
     return contaminated(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents read like written text, with the counts behind the verdict."""
+    return judge_quality(_table(spark, data_dir, "documents"))
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page archived as a WARC record and read back by its offset."""
+    return archived_pages(_table(spark, data_dir, "pages")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is left without byte strings that occur elsewhere."""
+    return remove_repeats(_table(spark, data_dir, "documents")).withColumn(
+        "kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that documents are or name."""
+    return find_licences(_table(spark, data_dir, "documents"))
+
+
+def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page."""
+    return extract_text(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))

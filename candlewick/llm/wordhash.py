@@ -1,7 +1,7 @@
 """Vectorised 64-bit hashes of the words and word shingles of many texts.
 
 Words are the runs between the ASCII white-space characters (space, tab to
-carriage return); ``A-Z`` are lower-cased, other letters stay as they are.
+carriage return); ``A-Z`` are lower-cased unless asked otherwise, other letters stay as they are.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _IS_BREAK = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
-_LOWER = np.arange(256, dtype=np.uint8)
+_SAME = np.arange(256, dtype=np.uint8)
+_LOWER = _SAME.copy()
 _LOWER[65:91] += 32
 _STRETCH = 1 << 20
 _powers: dict[int, np.ndarray] = {}
@@ -50,16 +51,17 @@ def slices(texts: list, most: int = 1 << 21) -> Iterator[slice]:
         yield slice(start, len(texts))
 
 
-def _hash_words(data: np.ndarray, spaces: np.ndarray) -> np.ndarray:
+def _hash_words(data: np.ndarray, spaces: np.ndarray, case: np.ndarray) -> np.ndarray:
     change = np.flatnonzero(spaces[1:] != spaces[:-1]) + 1
     starts, ends = change[::2], change[1::2]
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_LOWER[data].astype(np.uint64) + np.uint64(1)) * _powers_of(_BASE, len(data))[: len(data)],
+    np.cumsum((case[data].astype(np.uint64) + np.uint64(1)) * _powers_of(_BASE, len(data))[: len(data)],
               out=total[1:])
     return mix((total[ends] - total[starts]) * _powers_of(_INVERSE, len(data))[starts])
 
 
-def word_hashes(texts: Iterable[str | None], punctuation: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: Iterable[str | None], punctuation: bool = True,
+                lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of all texts in order, and each text's end in them.
 
     The bytes are hashed in stretches cut at white space, which bounds memory
@@ -74,7 +76,8 @@ def word_hashes(texts: Iterable[str | None], punctuation: bool = True) -> tuple[
         end = start + _STRETCH
         while end < len(data) and not spaces[end]:
             end += 1
-        hashes.append(_hash_words(data[start : end + 1], spaces[start : end + 1]))
+        hashes.append(_hash_words(data[start : end + 1], spaces[start : end + 1],
+                                  _LOWER if lower else _SAME))
         start = end
     starts = np.flatnonzero(spaces[:-1] & ~spaces[1:]) + 1
     text_ends = np.cumsum([len(r) + 1 for r in raw], dtype=np.int64)
