@@ -143,9 +143,9 @@ def identify_language(docs: DataFrame, profiles: Profiles | None, text_col: str
     @F.pandas_udf("lang string, score double")
     def nearest(column: pd.Series) -> pd.DataFrame:
         texts, langs, scores = column.tolist(), [], []
-        for part in slices(texts, 1 << 20):
-            for chunk in range(part.start, part.stop, 2000):
-                own = texts[chunk : min(chunk + 2000, part.stop)]
+        for part in slices(texts, 1 << 18):
+            for chunk in range(part.start, part.stop, 256):
+                own = texts[chunk : min(chunk + 256, part.stop)]
                 names, near = model.value.predict(own) if model.value else ([UNKNOWN] * len(own), np.zeros(len(own)))
                 for text, name, score in zip(own, names, near.tolist()):
                     blank = text is None or not any(map(str.isalpha, text))

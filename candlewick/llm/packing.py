@@ -7,6 +7,7 @@ and windows are dealt into step groups of nearly equal tokens and attention cost
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import os
 from collections import defaultdict
@@ -18,19 +19,25 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.llm.wordhash import slices
 from candlewick.session import ship_package
 
 TIERS = (512, 1024, 2048, 4096)
 #: Tokens packed together at a time, and tokens of a step group.
-BUFFER_TOKENS, GROUP_TOKENS = 1 << 22, 1 << 16
-_KNOWN_WORDS = 1_000_000
+BUFFER_TOKENS, GROUP_TOKENS = 1 << 21, 1 << 16
+#: Words whose ids a worker remembers; beyond that it forgets the longer ones, which
+#: are the rarer.
+_KNOWN_WORDS, _SHORT_WORD = 600_000, 9
+#: The worker's tokenizer by its definition's digest, which serves one task after another.
+_tokenizers: dict[str, WordTokenizer] = {}
 
 
 class WordTokenizer:
     """Token ids of whole texts, with each distinct word encoded once.
 
-    For tokenizers that drop white space and encode what lies between by itself.
-    Texts that may hold special tokens go through the tokenizer as they are.
+    For tokenizers that drop white space, encode what lies between by itself and end
+    each run of letters with a token that marks a word's end. Texts that may hold
+    special tokens go through the tokenizer as they are.
     """
 
     def __init__(self, definition: str):
@@ -38,45 +45,58 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[k for token, k in vocabulary.items() if token.endswith("</w>")]] = True
+        self.marks = {m: self._encode(m).tobytes() for m in (",", ".")}
         self.known: dict[bytes, bytes] = {b"": b""}
-        self.marks = {m: self._encode([m])[0] for m in (",", ".")}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of words made of letters, encoded as one text and parted again."""
+        ids = self._encode(" ".join(words))
+        ends = 4 * (np.flatnonzero(self.ends[ids]) + 1)
+        if len(ends) != len(words):
+            return [self._encode(w).tobytes() for w in words]
+        raw = ids.tobytes()
+        return [raw[i:k] for i, k in zip([0, *ends.tolist()], ends.tolist())]
 
     def _learn(self, words: set[bytes]) -> None:
-        stems = {}
+        marked, plain = [], set()
         for word in words:
             text = word.decode("utf-8", "surrogatepass")
             # A mark after a letter is a word of its own.
-            cut = text[-1] in self.marks and text[-2:-1].isalpha()
-            stems[word] = (text[:-1], self.marks[text[-1]]) if cut else (text, b"")
-        new = list({s for s, _ in stems.values()})
-        ids = {}
-        for s, missing in ((s, self.known.get(s.encode("utf-8", "surrogatepass"))) for s in new):
-            if missing is not None:
-                ids[s] = missing
-        rest = [s for s in new if s not in ids]
-        ids.update(zip(rest, self._encode(rest)))
-        for stem in rest:
-            self.known[stem.encode("utf-8", "surrogatepass")] = ids[stem]
-        for word, (stem, mark) in stems.items():
-            self.known[word] = ids[stem] + mark
-
-    def encode(self, text: str) -> bytes:
-        """The ids as unsigned little-endian 32-bit integers."""
-        if any(s in text for s in self.special):
-            return self._encode([text])[0]
-        words = text.encode("utf-8", "surrogatepass").lower().replace(b"\n", b" ").split(b" ")
-        found = list(map(self.known.get, words))
-        if None in found:
-            if len(self.known) > _KNOWN_WORDS:
-                self.known = {b"": b""}
-                self._learn({w for w in words if w})
+            mark = self.marks.get(text[-1]) if text[-2:-1].isalpha() else None
+            stem = text[:-1] if mark else text
+            if stem.isalpha():
+                plain.add(stem)
+                if mark:
+                    marked.append((word, word[:-1], mark))
             else:
-                self._learn({w for w, ids in zip(words, found) if ids is None})
-            found = list(map(self.known.__getitem__, words))
-        return b"".join(found)
+                self.known[word] = self._encode(text).tobytes()
+        new = [w for w in plain if w.encode("utf-8", "surrogatepass") not in self.known]
+        for k in range(0, len(new), 1000):
+            part = new[k : k + 1000]
+            self.known.update(zip([w.encode("utf-8", "surrogatepass") for w in part], self._encode_words(part)))
+        for word, stem, mark in marked:
+            self.known[word] = self.known[stem] + mark
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as unsigned little-endian 32-bit integers."""
+        texts_words = [t.encode("utf-8", "surrogatepass").lower().replace(b"\n", b" ").split(b" ") for t in texts]
+        found = [list(map(self.known.get, words)) for words in texts_words]
+        missing = {w for words, ids in zip(texts_words, found) if None in ids for w, i in zip(words, ids) if i is None}
+        if missing:
+            self._learn(missing)
+            found = [list(map(self.known.__getitem__, words)) if None in ids else ids
+                     for words, ids in zip(texts_words, found)]
+            if len(self.known) > _KNOWN_WORDS:
+                short = {w: ids for w, ids in self.known.items() if len(w) <= _SHORT_WORD}
+                self.known = short if 2 * len(short) < _KNOWN_WORDS else {b"": b""}
+        return [self._encode(t).tobytes() if any(s in t for s in self.special) else b"".join(ids)
+                for t, ids in zip(texts, found)]
 
 
 class _Pool:
@@ -142,12 +162,18 @@ def step_groups(windows: list[tuple[int, list[tuple]]], tokens: int) -> list[int
     return groups
 
 
-def _pack(definition, end_id: int, tiers: tuple[int, ...]):
-    loaded: list[WordTokenizer] = []
+def tokenizer_for(definition: str) -> WordTokenizer:
+    """This process's tokenizer of that definition; another one's is let go."""
+    digest = hashlib.sha1(definition.encode()).hexdigest()
+    if digest not in _tokenizers:
+        _tokenizers.clear()
+        _tokenizers[digest] = WordTokenizer(definition)
+    return _tokenizers[digest]
+
 
+def _pack(definition, end_id: int, tiers: tuple[int, ...]):
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if not loaded:
-            loaded.append(WordTokenizer(definition.value))
+        tokenizer = tokenizer_for(definition.value)
         end, longest = np.array([end_id], "<u4").tobytes(), tiers[-1]
         sequence = group_base = TaskContext.get().partitionId() << 36
         pieces, held = [], 0
@@ -169,14 +195,16 @@ def _pack(definition, end_id: int, tiers: tuple[int, ...]):
                                                "offset", "window", "step_group"])
 
         for batch in batches:
-            for doc, text in zip(batch["doc"].tolist(), batch["text"].tolist()):
-                ids = loaded[0].encode(text or "") + end
-                tokens = len(ids) // 4
-                pieces += [(doc, s, min(longest, tokens - s), ids) for s in range(0, tokens, longest)]
-                held += tokens
-                if held >= BUFFER_TOKENS:
-                    yield flush()
-                    held = 0
+            docs, texts = batch["doc"].tolist(), [t or "" for t in batch["text"].tolist()]
+            for part in slices(texts):
+                for doc, ids in zip(docs[part], tokenizer.encode(texts[part])):
+                    ids += end
+                    tokens = len(ids) // 4
+                    pieces += [(doc, s, min(longest, tokens - s), ids) for s in range(0, tokens, longest)]
+                    held += tokens
+                    if held >= BUFFER_TOKENS:
+                        yield flush()
+                        held = 0
         if pieces:
             yield flush()
 

@@ -18,7 +18,7 @@ _IS_BREAK = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 _SAME = np.arange(256, dtype=np.uint8)
 _LOWER = _SAME.copy()
 _LOWER[65:91] += 32
-_STRETCH = 1 << 20
+_STRETCH = 1 << 18
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -38,7 +38,7 @@ def _powers_of(base: int, size: int) -> np.ndarray:
     return known
 
 
-def slices(texts: list, most: int = 1 << 21) -> Iterator[slice]:
+def slices(texts: list, most: int = 1 << 19) -> Iterator[slice]:
     """Consecutive slices of a batch with about ``most`` characters each, so that
     what is computed from a slice stays small; a longer text is one slice."""
     start = size = 0
