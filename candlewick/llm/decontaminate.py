@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.llm.wordhash import shingle_hashes, slices, word_hashes
-from candlewick.session import ship_package
+from candlewick.llm.workers import prepare_workers
 
 #: Words in a seed, and consecutive n-grams of which the rarest is a seed.
 SEED_WORDS, SEED_STRETCH = 3, 3
@@ -139,7 +139,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     the items' n-grams and to align.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     own = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where("text is not null")
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).where("text is not null")
     kinds = dict(docs.dtypes)[id_col], dict(benchmark.dtypes)[item_col]

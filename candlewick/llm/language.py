@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.llm.wordhash import slices
-from candlewick.session import ship_package
+from candlewick.llm.workers import prepare_workers
 
 UNKNOWN = "und"
 _SLOTS = 20
@@ -114,7 +114,7 @@ def learn_profiles(labelled: DataFrame, text_col: str = "text", lang_col: str =
     At most about ``sample`` rows per language are read, picked by a hash of the
     text. Only the profiles come to the driver: ``size`` rows per language.
     """
-    ship_package(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         "text is not null and lang is not null")
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
@@ -137,7 +137,7 @@ def identify_language(docs: DataFrame, profiles: Profiles | None, text_col: str
     there are no profiles.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     model = spark.sparkContext.broadcast(profiles)
 
     @F.pandas_udf("lang string, score double")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from candlewick.llm.components import components
 from candlewick.llm.stored import stored
 from candlewick.llm.wordhash import mix, shingle_sets, slices
-from candlewick.session import ship_package
+from candlewick.llm.workers import prepare_workers
 
 #: Half keys on each side, and minima in a half key. Two documents with
 #: similarity s share a table with probability (1 - (1 - s**MINIMA)**HALVES)**2:
@@ -144,7 +144,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     should hold is dealt into blocks, and each pair of blocks is one task.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = stored(texts.mapInPandas(
         _signatures(words), "id long, n_shingles long, digest binary, halves array<long>"), "signatures")

@@ -20,14 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.llm.wordhash import slices
-from candlewick.session import ship_package
+from candlewick.llm.workers import prepare_workers
 
 TIERS = (512, 1024, 2048, 4096)
 #: Tokens packed together at a time, and tokens of a step group.
 BUFFER_TOKENS, GROUP_TOKENS = 1 << 21, 1 << 16
 #: Words whose ids a worker remembers; beyond that it forgets the longer ones, which
 #: are the rarer.
-_KNOWN_WORDS, _SHORT_WORD = 600_000, 9
+_KNOWN_WORDS, _SHORT_WORD = 400_000, 8
 #: The worker's tokenizer by its definition's digest, which serves one task after another.
 _tokenizers: dict[str, WordTokenizer] = {}
 
@@ -225,7 +225,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, id_col: str =
     time, so no token is shuffled; at most one window per buffer is not full.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.llm.wordhash import shingle_hashes, slices, word_hashes
-from candlewick.session import ship_package
+from candlewick.llm.workers import prepare_workers
 
 #: Compressed size over size that a text may have: (up to so many bytes, least, most).
 #: Prose shrinks more the longer it is; below the band it repeats itself, above it is
@@ -74,7 +74,7 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     of the whole text lies in the band for its length and so do nearly all of its
     fixed chunks. Null texts count as empty. Words are parted by ASCII white space.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     measure = F.pandas_udf(_measure, "n_words long, word_chars long, n_symbols long, n_dup_lines long, "
                            "n_repeat_words long, ratio double, n_chunks long, n_odd_chunks long, natural boolean")
     failed = F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from candlewick.llm.stored import stored
 from candlewick.llm.wordhash import mix, slices
-from candlewick.session import ship_package
+from candlewick.llm.workers import prepare_workers
 
 _BASE = np.uint64(0xD6E8FEB86659FD93)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -79,17 +79,26 @@ def _bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
 
 
+def _runs(at: np.ndarray, core: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Triggers with those next to each other made one that have equal surroundings, as
+    in text that repeats a few words: first and last place, number, and hashes."""
+    new = np.flatnonzero(np.r_[True, (core[1:] != core[:-1]) | (around[1:] != around[:-1])][: len(at)])
+    ends = np.r_[new[1:], len(at)][: len(new)]
+    return at[new], at[ends - 1], ends - new, core[new], around[new]
+
+
 def _parse(length: int):
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             keys, texts = batch["key"].tolist(), batch["text"].tolist()
             for part in slices(texts):
-                rows = [(key, *triggers(_bytes(text), length)) for key, text in zip(keys[part], texts[part])
+                rows = [(key, *_runs(*triggers(_bytes(text), length))) for key, text in zip(keys[part], texts[part])
                         if text and 4 * len(text) >= length]
                 if rows:
                     yield pd.DataFrame({
                         "key": np.repeat([r[0] for r in rows], [len(r[1]) for r in rows]).astype(np.int64),
-                        **{c: np.concatenate([r[k] for r in rows]) for k, c in enumerate(("at", "core", "around"), 1)}})
+                        **{c: np.concatenate([r[k] for r in rows])
+                           for k, c in enumerate(("at", "last", "times", "core", "around"), 1)}})
 
     return parse
 
@@ -190,24 +199,25 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     may part a character. Null texts are empty. Rows that are repeated are copies of
     each other, and ids may be null.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     width = _stretch(length)
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
-    parsed = texts.select("key", "text").mapInPandas(_parse(length), "key long, at long, core long, around long")
+    parsed = texts.select("key", "text").mapInPandas(_parse(length), 
+        "key long, at long, last long, times long, core long, around long")
     core, alike = Window.partitionBy("core"), Window.partitionBy("core", "around")
     # Of triggers with equal surroundings one takes part in the comparison with others.
     known = stored(
-        parsed.repartition("core").withColumn("n", F.count("*").over(alike))
+        parsed.repartition("core").withColumn("n", F.sum("times").over(alike))
         .withColumn("nth", F.row_number().over(alike.orderBy("key", "at")))
-        .withColumn("all", F.count("*").over(core)).withColumn("open", F.max(F.col("n") == 1).over(core))
-        .where("all > 1").select("key", "at", "core", (F.col("n") == 1).alias("alone"),
+        .withColumn("all", F.sum("times").over(core)).withColumn("open", F.max(F.col("n") == 1).over(core))
+        .where("all > 1").select("key", "at", "last", "core", (F.col("n") == 1).alias("alone"),
                                  (F.col("open") & (F.col("nth") == 1)).alias("compared")), "triggers")
     places = known.where("compared").groupBy("key").agg(F.collect_list(F.struct("at", "core", "alone")).alias("places"))
     around = texts.select("key", "text").join(places, "key").mapInPandas(
         _surroundings(length), "core long, key long, at long, alone boolean, before binary, after binary")
     edges = around.repartition("core").sortWithinPartitions("core").mapInPandas(
         _resolve(length), "key long, start long, stop long")
-    whole = known.where("not alone").select("key", (F.col("at") - width + 1).alias("start"), (F.col("at") + length).alias("stop"))
+    whole = known.where("not alone").select("key", (F.col("at") - width + 1).alias("start"), (F.col("last") + length).alias("stop"))
     spans = whole.union(edges).groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     kind = dict(docs.dtypes)[id_col]
     return (texts.join(spans, "key", "left").select("id", "text", "spans")

@@ -17,7 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.session import scratch_path, ship_package
+from candlewick.llm.workers import prepare_workers
+from candlewick.session import scratch_path
 
 _INDEX = "archive string, offset long, length long, record_id string, record_type string"
 _PAYLOAD = ("record_id string, record_type string, uri string, refers_to string, payload_digest string, "
@@ -129,7 +130,7 @@ def normalise_archives(spark: SparkSession, path: str, out: str) -> DataFrame:
     A stream is inflated once by Spark's reader and passes in pieces, so a file may
     be larger than memory; only a single record is held whole.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     system, name = _open(f"{out}/archives")
     system.create_dir(name, recursive=True)
     lines = spark.read.text(path, lineSep="\n").select(
@@ -162,7 +163,7 @@ def _read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def read_records(index: DataFrame) -> DataFrame:
     """Read indexed records by offset and check their payloads' digests. The payload
     of a revisit is null; its digest and size are those of the record it refers to."""
-    ship_package(index.sparkSession)
+    prepare_workers(index.sparkSession)
     near = F.floor(F.col("offset") / (8 << 20))
     return index.repartition("archive", near).select("archive", "offset", "length").mapInPandas(_read, _PAYLOAD)
 
