@@ -75,7 +75,10 @@ def _coordinate_descent(G: np.ndarray, c: np.ndarray, l1: float, l2: float,
             w[j] = new
             w_max = max(w_max, abs(new))
         if d_max <= tol * max(w_max, 1.0):
-            break
+            return w
+    # Rounding can keep the last digits moving; anything more is no minimum.
+    if d_max > 1e-9 * max(w_max, 1.0):
+        raise ArithmeticError(f"no minimum after {max_iter} sweeps")
     return w
 
 

@@ -41,9 +41,10 @@ def _range(c: str):
 
 def apply_minmax(rows: DataFrame, stats: DataFrame, cols: Sequence[str],
                  keys: Sequence[str] = SERIES, suffix: str = "_s") -> DataFrame:
-    """(x - min) / (max - min), a zero range counting as 1."""
+    """(x - min) / (max - min), a zero range counting as 1; null in series
+    without training rows."""
     keys = list(keys)
-    joined = rows.join(stats, keys)
+    joined = rows.join(stats, keys, "left")
     scaled = [((F.col(c).cast("double") - F.col(f"{c}_min")) / _range(c)).alias(f"{c}{suffix}")
               for c in cols]
     extra = [c for c in rows.columns if c not in keys]
@@ -70,7 +71,7 @@ def minmax_scale(candles: DataFrame, fit_on: str = "train", ratio: float = 0.8,
 def inverse_scale(scaled: DataFrame, stats: DataFrame, col: str = "close",
                   keys: Sequence[str] = SERIES) -> DataFrame:
     keys = list(keys)
-    return (scaled.join(stats.select(*keys, f"{col}_min", f"{col}_max"), keys)
+    return (scaled.join(stats.select(*keys, f"{col}_min", f"{col}_max"), keys, "left")
             .select(*keys, "time", invert_minmax(F.col(f"{col}_s"), col).alias(f"{col}_back")))
 
 
@@ -90,15 +91,16 @@ def zscore_stats(samples: DataFrame, size: int, features_col: str = "features",
 
 
 def apply_zscore(samples: DataFrame, stats: DataFrame, features_col: str = "features",
-                 out_col: str = "z", keys: Sequence[str] = SERIES) -> DataFrame:
-    """z = (x - mu) / sd per position, a zero deviation counting as 1."""
+                 out_col: str = "z", keys: Sequence[str] = SERIES, how: str = "inner") -> DataFrame:
+    """z = (x - mu) / sd per position, a zero deviation counting as 1. A left join
+    keeps series without training samples, whose z is null."""
     keys = list(keys)
     z = F.zip_with(F.arrays_zip(F.col(features_col), F.col("mu")), F.col("sd"),
                    lambda xm, s: (xm[features_col] - xm["mu"]) /
                    F.when(s == 0, F.lit(1.0)).otherwise(s))
-    return samples.join(stats, keys).withColumn(out_col, z).drop("mu", "sd")
+    return samples.join(stats, keys, how).withColumn(out_col, z).drop("mu", "sd")
 
 
 def standardize(samples: DataFrame, size: int, keys: Sequence[str] = SERIES) -> DataFrame:
     """Add ``z`` to split samples (needs ``features`` and ``train``)."""
-    return apply_zscore(samples, zscore_stats(samples, size, keys=keys), keys=keys)
+    return apply_zscore(samples, zscore_stats(samples, size, keys=keys), keys=keys, how="left")

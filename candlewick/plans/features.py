@@ -96,9 +96,9 @@ def standardize(spark: SparkSession, data_dir: str, lags: int = LAGS) -> DataFra
 def class_weight(spark: SparkSession, data_dir: str, ratio: float = 0.8) -> DataFrame:
     """Positive-class weight from the training rows' rise labels."""
     labels = features.direction_label(_candles(spark, data_dir), 1)
-    train = labels.where((F.col("rn") <= floor_ratio(F.col("n"), ratio)) & F.col("label").isNotNull())
-    g = train.groupBy(*SERIES).agg(F.count_if(F.col("label") == 1).alias("pos"),
-                                   F.count_if(F.col("label") == 0).alias("neg"))
+    train = F.col("rn") <= floor_ratio(F.col("n"), ratio)
+    g = labels.groupBy(*SERIES).agg(F.count_if(train & (F.col("label") == 1)).alias("pos"),
+                                    F.count_if(train & (F.col("label") == 0)).alias("neg"))
     return g.select(*SERIES, "pos", "neg",
                     F.greatest(F.lit(1.0), F.col("neg") / (F.col("pos") + F.lit(1e-6))).alias("weight"))
 
@@ -238,8 +238,8 @@ CLASS_WEIGHT_SQL = f"""
 WITH l AS (
   SELECT symbol, timeframe, rn, n, CAST(lead(close) {_W}) > close AS INTEGER) AS label FROM {_ROWS}
 )
-SELECT symbol, timeframe, CAST(count_if(label = 1) AS BIGINT) AS pos,
-       CAST(count_if(label = 0) AS BIGINT) AS neg,
-       greatest(1.0, count_if(label = 0) / (count_if(label = 1) + 1e-6)) AS weight
-FROM l WHERE rn <= floor(0.8::DOUBLE * n) AND label IS NOT NULL GROUP BY ALL
+SELECT symbol, timeframe, CAST(count_if(train AND label = 1) AS BIGINT) AS pos,
+       CAST(count_if(train AND label = 0) AS BIGINT) AS neg,
+       greatest(1.0, count_if(train AND label = 0) / (count_if(train AND label = 1) + 1e-6)) AS weight
+FROM (SELECT *, rn <= floor(0.8::DOUBLE * n) AS train FROM l) GROUP BY ALL
 """

@@ -261,10 +261,11 @@ def backtest_vs_drift(spark: SparkSession, data_dir: str, horizon: int = 1, stri
 
 def score_saved_model(spark: SparkSession, data_dir: str, lags: int = LAGS,
                       model_dir: str | None = None) -> DataFrame:
-    """Fit the linear model, save coefficients, scaling statistics and a run
-    record, reload them and score every test window with the reloaded model."""
+    """Fit the linear model on the H1 series, save coefficients, scaling statistics and
+    a run record, reload them and score every test window with the reloaded model."""
     out = model_dir or scratch_path(spark, "saved_model")
     samples, stats = _samples(spark, data_dir, lags)
+    samples, stats = (d.where("timeframe = 'H1'") for d in (samples, stats))
     fitted = forecasters.fit_model("linear", samples.where("train"), lags)
     written = {"model": "linear", "lags": lags, "split": 0.8, "target": "close"}
     save_linear(spark, fitted.state["coefs"], stats, out, written)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import threading
 import uuid
@@ -44,12 +45,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set, as in a local session, a fresh folder is made
-    and registered with the context so that ``DataFrame.checkpoint`` works.
+    When neither is set, a local session gets a fresh folder, registered with
+    the context so that ``DataFrame.checkpoint`` works; on a cluster, whose
+    executors could not see it, that is an error.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="candlewick-ckpt-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
