@@ -58,15 +58,19 @@ def scaled(samples: DataFrame, ranges: DataFrame, keys: Sequence[str] = SERIES)
 # Training rows per partition of the boosting input. Each boosting round runs
 # several small Spark jobs, so small inputs fit fastest in few partitions;
 # large ones get one partition per this many rows. Forests build many trees
-# per pass and use at least the cluster's default parallelism.
+# per pass and use more, smaller partitions. Both follow the rows alone:
+# seeded sampling goes by partition, so a count that followed the cluster
+# would give other trees on another cluster.
 ROWS_PER_PARTITION = 500_000
+FOREST_ROWS_PER_PARTITION = 100_000
+LEAST_FOREST_PARTITIONS = 16
 
 
 def fit_input(train: DataFrame, ranges: DataFrame, keys: Sequence[str] = SERIES,
               spread: bool = False) -> DataFrame:
     """Scaled training rows in a fixed partitioning and order, so that seeded
     sampling inside the tree learners picks the same rows on every run. The
-    partition count follows the row count (and the parallelism if ``spread``)."""
+    partition count follows the row count (``spread``: more, smaller ones)."""
     keys = list(keys)
     d = scaled(train, ranges, keys).select(*keys, "time", "vec", "y_s")
     return learner_input(d, keys, spread)
@@ -75,15 +79,14 @@ def fit_input(train: DataFrame, ranges: DataFrame, keys: Sequence[str] = SERIES,
 def learner_input(rows: DataFrame, keys: Sequence[str], spread: bool = False,
                   order_col: str = "time") -> DataFrame:
     """``rows`` in a fixed partitioning and order for a tree learner: one
-    partition per ``ROWS_PER_PARTITION`` rows, and at least one per core of
-    the cluster if ``spread`` (small inputs otherwise shrink to one partition
-    after adaptive coalescing and train on one core)."""
+    partition per ``ROWS_PER_PARTITION`` rows or, if ``spread``, per
+    ``FOREST_ROWS_PER_PARTITION`` rows and at least ``LEAST_FOREST_PARTITIONS``
+    (small inputs otherwise train on one core)."""
     keys = list(keys)
     d = rows.persist()
     n = d.count()
-    parts = max(1, -(-n // ROWS_PER_PARTITION))
-    if spread:
-        parts = max(parts, rows.sparkSession.sparkContext.defaultParallelism)
+    parts = (max(LEAST_FOREST_PARTITIONS, -(-n // FOREST_ROWS_PER_PARTITION)) if spread
+             else max(1, -(-n // ROWS_PER_PARTITION)))
     return d.repartition(parts, *keys, order_col).sortWithinPartitions(*keys, order_col)
 
 

@@ -32,10 +32,17 @@ def _is_trade() -> Column:
     return F.col("last").isNotNull() & (F.col("volume") > 0)
 
 
-def bar_aggregates() -> list:
+def bar_aggregates(micros: Column | None = None) -> list:
+    """Bar columns of a group of ticks; ``micros`` is the tick's time in
+    microseconds, from ``ts`` if not given."""
     trade = _is_trade()
     px = F.when(trade, F.col("last"))
-    when_trade = F.when(trade, F.struct("ts", "tick_id"))
+    # Time and tick id in one number: a fixed-size order keeps the aggregation
+    # hashed, where a struct would have it sorted.
+    micros = F.unix_micros("ts") if micros is None else micros
+    place = (micros.cast("decimal(18,0)") * F.expr("20000000000000000000")
+             + F.col("tick_id").cast("decimal(19,0)"))
+    when_trade = F.when(trade, place)
     quoted = F.col("bid").isNotNull() & F.col("ask").isNotNull() & (F.col("ask") >= F.col("bid"))
     return [
         F.min_by(px, when_trade).alias("open"),

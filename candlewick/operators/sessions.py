@@ -41,11 +41,20 @@ def parse_sessions(instruments: DataFrame) -> DataFrame:
 
 def in_session(time_col: str = "target_time", timeframe_col: str = "timeframe") -> Column:
     """True when the bar starting at ``time_col`` overlaps a session range on
-    a session weekday (needs the columns of ``parse_sessions``)."""
+    a session weekday (needs the columns of ``parse_sessions``). The weekdays may
+    wrap round the week, as in Sun-Fri. Null if the session cannot be read."""
     t = F.col(time_col)
     minute = F.hour(t) * 60 + F.minute(t)
-    length = (step_seconds(timeframe_col) / 60).cast("int")
+    end = minute + (step_seconds(timeframe_col) / 60).cast("int")
+    first, last = F.col("day_from"), F.col("day_to")
+
+    def trades(day: Column) -> Column:
+        inside = (day >= first) & (day <= last)
+        return F.when(first <= last, inside).otherwise((day >= first) | (day <= last))
+
+    today = F.exists("ranges", lambda r: (r["start"] < end) & (minute < r["end"]))
+    # A bar that runs past midnight also meets the next day's ranges.
+    tomorrow = F.exists("ranges", lambda r: r["start"] + 1440 < end)
     day = F.weekday(t)
-    on_day = (day >= F.col("day_from")) & (day <= F.col("day_to"))
-    overlaps = F.exists("ranges", lambda r: (r["start"] < minute + length) & (minute < r["end"]))
-    return F.when(F.col("day_from") >= 0, on_day & overlaps)
+    readable = (first >= 0) & (last >= 0) & (F.size("ranges") > 0)
+    return F.when(readable, (trades(day) & today) | (trades((day + 1) % 7) & tomorrow))

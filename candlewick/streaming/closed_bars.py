@@ -2,9 +2,9 @@
 
 Event time is ``ts`` with an allowed delay (default 10 minutes): a bar is
 appended when the largest event time seen minus the delay passes its end,
-and is never changed afterwards; ticks arriving later than that are dropped
-by the watermark. Repeated deliveries of a tick are dropped within the
-watermark. The checkpoint holds offsets and aggregation state, so a restart
+and is never changed afterwards; ticks arriving later than that are dropped.
+A late tick of an hour that is still open counts. Repeated deliveries of a
+tick are dropped for as long as its hour is open. The checkpoint holds offsets and aggregation state, so a restart
 resumes without emitting any bar twice.
 """
 
@@ -20,8 +20,13 @@ from candlewick.sources.tables import TICKS
 
 def closed_bars(ticks: DataFrame, delay: str = "10 minutes", step: str = "1 hour") -> DataFrame:
     """Streaming bars (append mode) from a streaming tick DataFrame."""
-    deduped = ticks.withWatermark("ts", delay).dropDuplicatesWithinWatermark(["tick_id"])
-    bars = deduped.groupBy("symbol", F.window("ts", step).alias("w")).agg(*bar_aggregates())
+    # With the window as the only event time, the watermark drops a tick when
+    # its hour has closed, not as soon as its own time has passed.
+    hours = ticks.withWatermark("ts", delay).select(
+        F.window("ts", step).alias("w"), "symbol", "tick_id", F.unix_micros("ts").alias("micros"),
+        "bid", "ask", "last", "volume")
+    bars = (hours.dropDuplicates(["w", "tick_id"])
+            .groupBy("symbol", "w").agg(*bar_aggregates(F.col("micros"))))
     return bars.where(F.col("tick_volume") > 0).select(
         "symbol", F.col("w.start").alias("time"), "open", "high", "low", "close",
         "tick_volume", "real_volume", "spread")

@@ -4,8 +4,8 @@ Each micro-batch of polls is planned against the store as it stood before
 that micro-batch (``operators.ingest.plan_writes``) and its new rows are
 written to the store folder ``epoch=<id>``, replacing that folder. Only the
 store's per-series high-water marks matter for planning, so each epoch also
-writes the marks of the series it advanced to a small side table
-(``_marks/epoch=<id>``); a micro-batch reads those, never the store. A
+writes the marks of all series to a small side table (``_marks/epoch=<id>``);
+a micro-batch reads the newest of those from before it, never the store. A
 micro-batch replayed after a failure therefore sees the same store and
 rewrites the same rows, so no batch is ever applied twice, and the
 checkpoint makes a restart resume where the stream stopped.
@@ -33,7 +33,7 @@ SEED_EPOCH = -1
 
 MARKS = T.StructType([T.StructField("symbol", T.StringType()),
                       T.StructField("timeframe", T.StringType()),
-                      T.StructField("hwm", T.TimestampType()), T.StructField("epoch", T.LongType())])
+                      T.StructField("hwm", T.TimestampType())])
 
 
 def _marks_root(store_root: str) -> str:
@@ -49,11 +49,14 @@ def seed_store(candles: DataFrame, store_root: str) -> None:
 
 
 def read_marks(spark: SparkSession, store_root: str, before_epoch: int) -> DataFrame:
+    """Every series' high-water mark as the last epoch before this one left it."""
     root = _marks_root(store_root)
-    if not fs.exists(spark, root):
-        return spark.createDataFrame([], MARKS).drop("epoch")
-    marks = spark.read.schema(MARKS).parquet(root).where(F.col("epoch") < before_epoch)
-    return marks.groupBy(*SERIES).agg(F.max("hwm").alias("hwm"))
+    epochs = [int(name.removeprefix("epoch=")) for name in fs.list_names(spark, root)
+              if name.startswith("epoch=")]
+    earlier = [e for e in epochs if e < before_epoch]
+    if not earlier:
+        return spark.createDataFrame([], MARKS)
+    return spark.read.schema(MARKS).parquet(os.path.join(root, f"epoch={max(earlier)}"))
 
 
 def read_store(spark: SparkSession, store_root: str, before_epoch: int | None = None) -> DataFrame:
@@ -70,8 +73,8 @@ def apply_micro_batch(spark: SparkSession, polls: DataFrame, epoch: int, store_r
     marks = read_marks(spark, store_root, epoch)
     writes = plan_writes(None, polls, marks=marks).select(*CANDLE_COLS).persist()
     writes.write.mode("overwrite").parquet(os.path.join(store_root, f"epoch={epoch}"))
-    high_water_marks(writes).write.mode("overwrite").parquet(
-        os.path.join(_marks_root(store_root), f"epoch={epoch}"))
+    (marks.unionByName(high_water_marks(writes)).groupBy(*SERIES).agg(F.max("hwm").alias("hwm"))
+     .write.mode("overwrite").parquet(os.path.join(_marks_root(store_root), f"epoch={epoch}")))
     writes.unpersist()
 
 

@@ -2,7 +2,8 @@
 
 New candle rows arrive as a stream of files. Each micro-batch is appended
 to the history store (folder ``epoch=<id>``), the series it touches are
-found, their whole history is taken with a semi join, the linear models and
+found, their whole history is taken with a semi join (of a candle that was
+revised, the last revision counts), the linear models and
 the nearest-window model are refitted for those series only, and the
 series' signals (forecast of the next bar from the newest window against
 the last close) are written as that epoch's signal folder. The newest epoch
@@ -20,9 +21,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candlewick.models import forecasters
 from candlewick.operators import features, scaling, signals
+from candlewick.operators.forecasts import pick_last
 from candlewick.operators.series import SERIES
 from candlewick.sources import fs
-from candlewick.sources.store import CANDLE_COLS
+from candlewick.sources.store import CANDLE_COLS, CANDLE_KEY
 from candlewick.sources.tables import CANDLES
 
 EPOCHED = T.StructType([*CANDLES.fields, T.StructField("epoch", T.LongType())])
@@ -59,8 +61,9 @@ def apply_micro_batch(spark: SparkSession, batch: DataFrame, epoch: int, history
     new.write.mode("overwrite").parquet(os.path.join(history_root, f"epoch={epoch}"))
     changed = new.select(*SERIES).distinct()
     hist = (spark.read.schema(EPOCHED).parquet(history_root)
-            .where(F.col("epoch") <= epoch).select(*CANDLE_COLS)
+            .where(F.col("epoch") <= epoch)
             .join(changed, SERIES, "left_semi"))
+    hist = pick_last(hist, CANDLE_KEY, ["epoch", "updated_at", "volume", "close"], CANDLE_COLS)
     hist = hist.where(~F.col("placeholder") & F.col("close").isNotNull())
     refit_signals(hist).withColumn("epoch", F.lit(epoch)).write.mode("overwrite").parquet(
         os.path.join(signal_root, f"epoch={epoch}"))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from candlewick.plans import exports, features, forecasts, ingest, models, store, ticks, training
+from candlewick.plans import (exports, features, forecasts, ingest, models, overview, repairs, store,
+                              ticks, training)
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -71,6 +72,10 @@ CASES = [
     (forecasts.log_loss, forecasts.LOG_LOSS_SQL),
     (forecasts.threshold_scores, forecasts.THRESHOLD_SCORES_SQL),
     (models.stack_models, models.STACK_MODELS_SQL),
+    (repairs.backfill_exports_job, repairs.BACKFILL_EXPORTS_SQL),
+    (repairs.repair_placeholders_job, repairs.REPAIR_PLACEHOLDERS_SQL),
+    (overview.dashboard_job, overview.DASHBOARD_SQL),
+    (overview.signal_profit, overview.SIGNAL_PROFIT_SQL),
 ]
 
 
