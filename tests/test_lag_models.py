@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlewick.models.lag_choice import CANDIDATES, lag_errors
+from candlewick.models.paths import fit_paths
 from candlewick.plans import lag_models
 from candlewick.sources.tables import CANDLES
 
@@ -67,15 +68,16 @@ def test_boosted_paths_follow_a_daily_cycle(spark):
     rng = np.random.default_rng(6)
     cycle = [100 + 5 * math.sin(i * math.pi / 12) + rng.normal(0, 0.1) for i in range(900)]
     data = candles(spark, day=cycle[:876], short=cycle[:20])
-    ahead = {r.step: r for r in lag_models.path_forecast(data).collect()}
+    fitted = fit_paths(data)
+    ahead = {r.step: r for r in lag_models.path_forecast(data, model=fitted).collect()}
     assert sorted(ahead) == list(range(1, 25)) and ahead[24].time == START + dt.timedelta(hours=899)
     errors = [(ahead[k].value_pred - cycle[875 + k], cycle[875] - cycle[875 + k]) for k in ahead]
     model, repeat = (math.sqrt(np.mean(np.square(e))) for e in zip(*errors))
     assert model < repeat / 2
-    first = lag_models.path_forecast(data, 3).collect()
+    first = lag_models.path_forecast(data, 3, fitted).collect()
     assert {r.step: r.value_pred for r in first} == {k: ahead[k].value_pred for k in (1, 2, 3)}
 
-    rows = lag_models.path_backtest(data).orderBy("date").collect()
+    rows = lag_models.path_backtest(data, model=fitted).orderBy("date").collect()
     trained = math.floor(0.8 * 875) + 1
     ends = [i for i in range(trained + 12, 877, 12)]
     assert [r.date for r in rows] == [START + dt.timedelta(hours=i - 1) for i in ends]
