@@ -4,8 +4,8 @@ Event time is ``ts`` with an allowed delay (default 10 minutes): a bar is
 appended when the largest event time seen minus the delay passes its end,
 and is never changed afterwards; ticks arriving later than that are dropped.
 A late tick of an hour that is still open counts. Repeated deliveries of a
-tick are dropped for as long as its hour is open. The checkpoint holds offsets and aggregation state, so a restart
-resumes without emitting any bar twice.
+tick are dropped for as long as its hour is open. The checkpoint holds offsets
+and aggregation state, so a restart resumes without emitting any bar twice.
 """
 
 from __future__ import annotations

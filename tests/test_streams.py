@@ -22,8 +22,6 @@ def test_late_ticks_of_an_open_hour_count(spark):
             ts = dt.datetime.fromisoformat(f"2024-01-01 {clock}")
             values = {"tick_id": tick_id, "symbol": "A", "ts": ts, "received_at": ts, "last": price,
                       "volume": 1, "conditions": []}
-            if dict(TICKS.fieldNames and [(f.name, f.dataType.typeName()) for f in TICKS])["conditions"] == "string":
-                values["conditions"] = ""
             rows.append(tuple(values.get(f.name) for f in TICKS))
         spark.createDataFrame(rows, TICKS).coalesce(1).write.mode("append").parquet(landing)
         closed_bars.start_closed_bars(spark, landing, os.path.join(work, "bars"),
