@@ -14,10 +14,12 @@ from candlewick.llm.workers import prepare_workers
 
 #: Compressed size over size that a text may have: (up to so many bytes, least, most).
 #: Prose shrinks more the longer it is; below the band it repeats itself, above it is
-#: noise such as encoded data. Short texts hardly shrink, whatever they say.
-BANDS = ((128, 0.0, 99.0), (256, 0.4, 99.0), (512, 0.4, 0.95), (1024, 0.35, 0.9), (4096, 0.3, 0.8),
-         (16384, 0.25, 0.75), (float("inf"), 0.2, 0.72))
-#: Fixed chunks are judged by the band of their size; this share of them may fall outside.
+#: noise such as encoded data. Short texts hardly shrink, whatever they say. Base64 shrinks
+#: to 0.87 at 400 bytes, 0.79 at 1 KB and 0.76 at 4 KB, so the upper limits lie below that.
+BANDS = ((128, 0.0, 99.0), (256, 0.4, 99.0), (384, 0.4, 0.86), (512, 0.4, 0.83), (1024, 0.35, 0.78),
+         (2048, 0.3, 0.76), (4096, 0.3, 0.74), (16384, 0.25, 0.74), (float("inf"), 0.2, 0.72))
+#: Fixed chunks, the last of which may be shorter, are judged by the band of their size;
+#: chunks with this share of the text's bytes may fall outside.
 CHUNK_BYTES, ODD_CHUNKS = 4096, 0.2
 _LEVEL = 3
 _SPACE, _SYMBOLS = b" \t\n\v\f\r", b"#*$%&|<>"
@@ -55,13 +57,13 @@ def _measure(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
                 raw = text.encode("utf-8", "surrogatepass")
                 lines = [x for x in text.split("\n") if x.strip(_SPACE.decode())]
                 packed = len(packer.compress(raw))
-                chunks = [raw[k : k + CHUNK_BYTES] for k in range(0, len(raw) - CHUNK_BYTES + 1, CHUNK_BYTES)]
-                odd = sum(not in_band(len(c), len(packer.compress(c))) for c in chunks)
+                chunks = [raw[k : k + CHUNK_BYTES] for k in range(0, len(raw), CHUNK_BYTES)]
+                odd = [len(c) for c in chunks if not in_band(len(c), len(packer.compress(c)))]
                 rows.append((
                     end - start, len(text) - (len(raw) - len(raw.translate(None, _SPACE))),
                     len(raw) - len(raw.translate(None, _SYMBOLS)), len(lines) - len(set(lines)),
-                    _repeated_words(hashes[start:end]), packed / max(len(raw), 1), len(chunks), odd,
-                    in_band(len(raw), packed) and odd <= ODD_CHUNKS * len(chunks)))
+                    _repeated_words(hashes[start:end]), packed / max(len(raw), 1), len(chunks), len(odd),
+                    in_band(len(raw), packed) and sum(odd) <= ODD_CHUNKS * len(raw)))
         yield pd.DataFrame(rows, columns=["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                                           "ratio", "n_chunks", "n_odd_chunks", "natural"])
 

@@ -1,5 +1,6 @@
 """Language, quality, licences, benchmarks, packing, archives and page text."""
 
+import base64
 import os
 import zlib
 from collections import defaultdict
@@ -46,6 +47,23 @@ def test_quality_verdicts(make_docs):
     assert rows[3]["n_repeat_words"] == 400
 
 
+def test_quality_of_texts_that_are_partly_noise_or_repeated(make_docs):
+    # All texts are made up for the test.
+    rng = np.random.default_rng(6)
+
+    def prose(size):
+        return " ".join("".join(rng.choice(list("etaoinshr"), rng.integers(2, 9))) for _ in range(size // 5))[:size]
+
+    def encoded(size):
+        return base64.encodebytes(rng.bytes(size)).decode()[:size]
+
+    again = "The same sentence comes once more, and nobody knows what for. " * 50
+    bad = [prose(50_000) + encoded(50_000), encoded(4096), prose(4200) + again[:3000], prose(2000) + encoded(9000)]
+    good = [prose(n) for n in (400, 900, 1500, 4096, 4200, 7000, 100_000)]
+    rows = judge_quality(make_docs(bad + good)).orderBy("doc_id").collect()
+    assert [(r["base_failed"], r["kept"]) for r in rows] == [(False, False)] * len(bad) + [(False, True)] * len(good)
+
+
 def test_licences_in_other_spellings(make_docs):
     mit = dict(LICENCES)["MIT"]
     texts = [f"MIT License\n\nCopyright (c) 2020 Some One\n\n{mit}", mit.upper().replace(",", " ,"), mit + " but not for you",
