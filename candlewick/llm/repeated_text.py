@@ -5,7 +5,8 @@ so that equal strings are parsed alike whatever surrounds them. A trigger stands
 the suffixes around it. Suffixes are brought into the intervals that a suffix array
 of the corpus would give them, by hashes of what follows the trigger: first over
 a core that all of them share, then over its whole surroundings. Only where the
-surroundings differ are single suffixes compared.
+surroundings differ are single suffixes compared: within one task for a core with few
+different surroundings, by counting the hashes of all strings for a core with many.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ _BASE = np.uint64(0xD6E8FEB86659FD93)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _SEGMENT = 1 << 20
 _ROWS = 20_000
+_AROUND = ["core", "key", "at", "alone", "crowded", "before", "after"]
 _powers: list[np.ndarray] = []
 
 
@@ -113,12 +115,12 @@ def _surroundings(length: int):
                 raw = (text or "").encode("utf-8", "surrogatepass")
                 for p in places:
                     at, core = p["at"], p["at"] + length - width
-                    rows.append((p["core"], key, at, p["alone"], raw[max(at - width + 1, 0) : at][::-1],
+                    rows.append((p["core"], key, at, p["alone"], p["crowded"], raw[max(at - width + 1, 0) : at][::-1],
                                  raw[core : core + width]))
                 if len(rows) >= _ROWS:
-                    yield pd.DataFrame(rows, columns=["core", "key", "at", "alone", "before", "after"])
+                    yield pd.DataFrame(rows, columns=_AROUND)
                     rows = []
-            yield pd.DataFrame(rows, columns=["core", "key", "at", "alone", "before", "after"])
+            yield pd.DataFrame(rows, columns=_AROUND)
 
     return cut
 
@@ -133,16 +135,23 @@ def _running_hashes(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndar
     return hashes, sizes
 
 
-def repeats_around(core: np.ndarray, before: list[bytes], after: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
-    """For triggers with their surroundings, how far before the trigger the first and
-    the last string starts that occurs around another trigger, too (-1: none does)."""
+def _string_hashes(core: np.ndarray, before: list[bytes], after: list[bytes],
+                   width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each distance before the trigger, the triggers around which a string starts
+    there, and the strings' hashes."""
     left, left_size = _running_hashes(before, width - 1)
     right, right_size = _running_hashes(after, width)
-    first, last = np.full(len(core), -1), np.full(len(core), -1)
     group = mix(core.view(np.uint64))
     for back in range(width):
         valid = np.flatnonzero((left_size >= back) & (right_size >= width - back))
-        key = mix(group[valid] + left[back, valid]) + right[width - back, valid]
+        yield back, valid, mix(group[valid] + left[back, valid]) + right[width - back, valid]
+
+
+def repeats_around(core: np.ndarray, before: list[bytes], after: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """For triggers with their surroundings, how far before the trigger the first and
+    the last string starts that occurs around another trigger, too (-1: none does)."""
+    first, last = np.full(len(core), -1), np.full(len(core), -1)
+    for back, valid, key in _string_hashes(core, before, after, width):
         order = np.argsort(key)
         same = key[order[1:]] == key[order[:-1]]
         hit = valid[order[np.r_[same, False] | np.r_[False, same]]] if len(valid) else valid
@@ -151,6 +160,22 @@ def repeats_around(core: np.ndarray, before: list[bytes], after: list[bytes], wi
     return first, last
 
 
+def _strings(length: int):
+    width = _stretch(length)
+
+    def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            core, key, at = (batch[c].to_numpy() for c in ("core", "key", "at"))
+            found = list(_string_hashes(core, batch["before"].tolist(), batch["after"].tolist(), width))
+            rows = np.concatenate([valid for _, valid, _ in found])
+            # Strings at different distances from their triggers are never equal.
+            yield pd.DataFrame({"string": np.concatenate([mix(h + np.uint64(b)) for b, _, h in found]).view(np.int64),
+                                "key": key[rows], "at": at[rows],
+                                "back": np.repeat(np.arange(width), [len(valid) for _, valid, _ in found])})
+
+    return strings
+
+
 def _resolve(length: int):
     width = _stretch(length)
 
@@ -191,13 +216,15 @@ def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             "n_spans": [r[1] for r in rows], "kept": [r[2] for r in rows]})
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400,
+                   crowd: int = _ROWS) -> DataFrame:
     """One row per input row: the id, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``.
 
     Every byte of the UTF-8 text goes that lies in a string of ``length`` bytes which
     starts anywhere else, too, in the same or another text; ``kept`` is the rest and
     may part a character. Null texts are empty. Rows that are repeated are copies of
-    each other, and ids may be null.
+    each other, and ids may be null. A passage with more than ``crowd`` different
+    surroundings at one place is not compared within one task.
     """
     prepare_workers(docs.sparkSession)
     width = _stretch(length)
@@ -210,15 +237,24 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         parsed.repartition("core").withColumn("n", F.sum("times").over(alike))
         .withColumn("nth", F.row_number().over(alike.orderBy("key", "at")))
         .withColumn("all", F.sum("times").over(core)).withColumn("open", F.max(F.col("n") == 1).over(core))
+        .withColumn("crowded", F.count_if(F.col("nth") == 1).over(core) > crowd)
         .where("all > 1").select("key", "at", "last", "core", (F.col("n") == 1).alias("alone"),
-                                 (F.col("open") & (F.col("nth") == 1)).alias("compared")), "triggers")
-    places = known.where("compared").groupBy("key").agg(F.collect_list(F.struct("at", "core", "alone")).alias("places"))
-    around = texts.select("key", "text").join(places, "key").mapInPandas(
-        _surroundings(length), "core long, key long, at long, alone boolean, before binary, after binary")
-    edges = around.repartition("core").sortWithinPartitions("core").mapInPandas(
+                                 (F.col("open") & (F.col("nth") == 1)).alias("compared"), "crowded"), "triggers")
+    places = known.where("compared").groupBy("key").agg(F.collect_list(F.struct("at", "core", "alone", "crowded")).alias("places"))
+    around = stored(texts.select("key", "text").join(places, "key").mapInPandas(
+        _surroundings(length), "core long, key long, at long, alone boolean, crowded boolean, before binary, after binary"), "around")
+    few = around.where("not crowded").repartition("core").sortWithinPartitions("core").mapInPandas(
         _resolve(length), "key long, start long, stop long")
+    # Counting adds up equal strings before the shuffle and spreads different ones. All
+    # strings around a trigger overlap, so the first and the last bound what goes.
+    hashed = "string long, key long, at long, back long"
+    repeated = stored(around.where("crowded").mapInPandas(_strings(length), hashed)
+                      .groupBy("string").count().where("count > 1").select("string"), "repeated")
+    many = (around.where("crowded and alone").mapInPandas(_strings(length), hashed).join(repeated, "string", "left_semi")
+            .groupBy("key", "at").agg(F.max("back").alias("first"), F.min("back").alias("last"))
+            .select("key", (F.col("at") - F.col("first")).alias("start"), (F.col("at") - F.col("last") + length).alias("stop")))
     whole = known.where("not alone").select("key", (F.col("at") - width + 1).alias("start"), (F.col("last") + length).alias("stop"))
-    spans = whole.union(edges).groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    spans = whole.union(few).union(many).groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     kind = dict(docs.dtypes)[id_col]
     return (texts.join(spans, "key", "left").select("id", "text", "spans")
             .mapInPandas(_remove, f"id {kind}, n_bytes long, n_spans long, kept binary")

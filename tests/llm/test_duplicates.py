@@ -109,5 +109,7 @@ def test_repeats_equal_brute_force(make_docs):
                 gone[k:k + length] = True
         expected.append((len(r), int(gone.sum()), int((gone[:-1] & ~np.r_[False, gone[:-2]][: len(r)]).sum()) if r else 0,
                          bytes(b for b, g in zip(r, gone) if not g)))
-    rows = remove_repeats(make_docs(texts), length=length).orderBy("doc_id").collect()
-    assert [(r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in rows] == expected
+    # Whether few or many surroundings count as a crowd must not matter.
+    for crowd in (20_000, 3, 0):
+        rows = remove_repeats(make_docs(texts), length=length, crowd=crowd).orderBy("doc_id").collect()
+        assert [(r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in rows] == expected
