@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm.licence_texts import LICENCES, NAMES, NOTICES, SPELLINGS, TITLES
+from candlewick.llm.licence_texts import DIGESTS, LICENCES, NAMES, NOTICES, SPELLINGS, TITLES
+
+#: What lines must hold to name a licence, whatever parts the words.
+_NAMED = r"(?i)licen[cs]e|(?<![\p{L}\p{N}])CC[^\p{L}\p{N}]*(BY|\d)"
 
 
 def canonical(text: Column) -> Column:
@@ -26,8 +29,9 @@ def known_digests(spark: SparkSession) -> DataFrame:
     rows = [(text, spdx, "text") for spdx, text in LICENCES]
     rows += [(f"{start} {name}".strip(), spdx, "notice") for spdx, name in NAMES for start in NOTICES]
     rows += [(f"SPDX-License-Identifier: {spdx}", spdx, "notice") for spdx in {s for s, _ in NAMES}]
+    long = spark.createDataFrame([(digest, spdx, "text") for spdx, digest in DIGESTS], "digest string, licence string, kind string")
     return (spark.createDataFrame(rows, "text string, licence string, kind string")
-            .select(F.sha2(canonical(F.col("text")), 256).alias("digest"), "licence", "kind")
+            .select(F.sha2(canonical(F.col("text")), 256).alias("digest"), "licence", "kind").union(long)
             .groupBy("digest").agg(F.min("licence").alias("licence"), F.min("kind").alias("kind")))
 
 
@@ -43,7 +47,7 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     texts = F.broadcast(known.where("kind = 'text'").select(F.col("digest").alias("whole"), "licence"))
     notices = F.create_map(*[F.lit(x) for row in known.where("kind = 'notice'").select("digest", "licence").collect()
                              for x in row])
-    lines = F.filter(F.split(text_col, "\n"), lambda x: x.rlike(r"(?i)licen[cs]e|\bCC\d? ?(BY|\d)") & (F.length(x) < 400))
+    lines = F.filter(F.split(text_col, "\n"), lambda x: x.rlike(_NAMED) & (F.length(x) < 400))
     named = F.array_sort(F.array_distinct(F.filter(
         F.transform("lines", lambda x: notices[F.sha2(canonical(x), 256)]), lambda x: x.isNotNull())))
     return (docs.select(F.col(id_col), F.sha2(canonical(F.col(text_col)), 256).alias("whole"),

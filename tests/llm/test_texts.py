@@ -73,6 +73,19 @@ def test_licences_in_other_spellings(make_docs):
     assert [list(r["notices"]) for r in rows][3:] == [["CC-BY-NC-4.0", "MIT"], [], []]
 
 
+def test_long_licences_and_notices_with_hyphens(make_docs):
+    folder = "/usr/share/common-licenses"
+    names = {"Apache-2.0": "Apache-2.0", "GPL-1": "GPL-1.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2": "LGPL-2.0",
+             "LGPL-2.1": "LGPL-2.1", "LGPL-3": "LGPL-3.0", "MPL-1.1": "MPL-1.1", "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0",
+             "GFDL-1.2": "GFDL-1.2", "GFDL-1.3": "GFDL-1.3", "Artistic": "Artistic-1.0-Perl", "BSD": "BSD-3-Clause"}
+    names = {name: spdx for name, spdx in names.items() if os.path.exists(f"{folder}/{name}")}
+    texts = [open(f"{folder}/{name}", encoding="utf-8").read() for name in names]
+    notices = ["Released under CC-BY-SA-4.0", "text\n_CC BY 4.0_\n", "Licensed under CC0-1.0."]
+    rows = find_licences(make_docs(notices + texts)).orderBy("doc_id").collect()
+    assert [list(r["notices"]) for r in rows[:3]] == [["CC-BY-SA-4.0"], ["CC-BY-4.0"], ["CC0-1.0"]]
+    assert [r["licence"] for r in rows[3:]] == list(names.values())
+
+
 def test_benchmark_items_exact_and_edited(spark, make_docs):
     item = [f"i{k}" for k in range(40)]
     edited = [w for k, w in enumerate(item) if k % 9 != 4]
