@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.llm.wordhash import slices
+from candlewick.llm.wordhash import mix, slices
 from candlewick.llm.workers import prepare_workers
 
 UNKNOWN = "und"
@@ -79,31 +79,46 @@ class Profiles:
     def _slot(self, grams: np.ndarray, bits: int) -> np.ndarray:
         return (grams.astype(np.uint64) * self.factor) >> np.uint64(64 - bits)
 
-    def counts(self, texts: list[str | None]) -> np.ndarray:
-        """How often each known n-gram occurs in each text."""
+    def counts(self, texts: list[str | None]) -> tuple[np.ndarray, list[np.ndarray]]:
+        """How often each known n-gram occurs in each text, and the counts of the text's
+        other n-grams, greatest first."""
         width = len(self.grams)
         total = np.zeros(len(texts) * width, np.int64)
+        owners, others = [], []
         for grams, owner in _grams(texts):
             known = self.table[self._slot(grams, self.bits)]
             hit = self.grams[known] == grams
             total += np.bincount(owner[hit] * width + known[hit], minlength=len(total))
-        return total.reshape(len(texts), width)
+            # Hashes with the text in the high bits: one sort counts the n-grams of all texts.
+            strange = mix(grams[~hit].astype(np.uint64)) >> np.uint64(20) | owner[~hit].astype(np.uint64) << np.uint64(44)
+            strange.sort()
+            starts = np.flatnonzero(np.r_[True, strange[1:] != strange[:-1]][: len(strange)])
+            owners.append((strange[starts] >> np.uint64(44)).astype(np.int64))
+            others.append(np.diff(np.r_[starts, len(strange)]))
+        owner, other = np.concatenate(owners), np.concatenate(others)
+        order = np.lexsort((-other, owner))
+        return total.reshape(len(texts), width), np.split(other[order], np.searchsorted(owner[order], np.arange(1, len(texts))))
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """The nearest language of each text and how near it is, from 0 to 1.
 
-        N-grams outside all profiles would add the same to every distance and are
-        left out. Equal counts rank in n-gram order, equal distances in language order.
+        N-grams outside all profiles add the same to every distance. Those among the
+        text's most frequent count as fully out of place, so that a text in none of the
+        languages is far from all. Equal counts rank in n-gram order, known n-grams
+        first, equal distances in language order.
         """
-        counts = self.counts(texts)
+        counts, others = self.counts(texts)
         order = np.argsort(-counts, axis=1, kind="stable")[:, : self.size]
         used = np.take_along_axis(counts, order, 1) > 0
         places = np.arange(order.shape[1], dtype=np.int32)
         far = np.stack([np.where(used, np.where(r[order] < self.size, np.abs(r[order] - places), self.size), 0)
                         .sum(1) for r in self.ranks], 1)
         best = far.argmin(1)
-        worst = np.maximum(used.sum(1) * self.size, 1)
-        score = np.where(used.any(1), 1 - far[np.arange(len(texts)), best] / worst, 0.0)
+        rising = np.take_along_axis(counts, order, 1)[:, ::-1]
+        strange = np.array([(np.arange(len(o)) + len(k) - np.searchsorted(k, o) < self.size).sum()
+                            for k, o in zip(rising, (o[: self.size] for o in others))])
+        worst = np.maximum((used.sum(1) + strange) * self.size, 1)
+        score = np.where(used.any(1), 1 - (far[np.arange(len(texts)), best] + strange * self.size) / worst, 0.0)
         return [self.languages[k] for k in best], score
 
 

@@ -17,8 +17,9 @@ from candlewick.llm.packing import pack_documents
 from candlewick.llm.stored import stored
 from candlewick.sources.tables import table_path
 
-#: Texts that fit their nearest language less well than this are in none of them.
-LEAST_LANGUAGE_SCORE = 0.3
+#: Texts that fit their nearest language less well than this are in none of them. Held-out
+#: documents in a learnt language score 0.46 or more, other languages and encoded data up to 0.24.
+LEAST_LANGUAGE_SCORE = 0.35
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

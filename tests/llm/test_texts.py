@@ -37,6 +37,21 @@ def test_language_of_odd_texts(spark, make_docs):
     assert identify_language(make_docs(["a"]), None).first()["lang_pred"] == "und"
 
 
+def test_only_learnt_languages_are_kept(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    polish = ("Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i "
+              "sumieniem i powinni postępować wobec innych w duchu braterstwa.")
+    finnish = ("Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja "
+               "omatunto, ja heidän on toimittava toisiaan kohtaan veljeyden hengessä.")
+    # The encoded data are made up for the test.
+    noise = np.random.default_rng(8).bytes(1500)
+    texts = [polish, finnish, noise.hex(), base64.b64encode(noise).decode()]
+    other = spark.createDataFrame([(-1 - k, t) for k, t in enumerate(texts)], "doc_id long, text string")
+    kept = corpus_pipeline.in_known_language(spark, docs.unionByName(other, allowMissingColumns=True), data_dir)
+    assert kept.where("doc_id < 0").count() == 0
+    assert kept.where("lang is not null").count() == docs.where("lang is not null and text rlike '[A-Za-z]'").count()
+
+
 def test_quality_verdicts(make_docs):
     rng = np.random.default_rng(4)
     prose = " ".join("".join(rng.choice(list("etaoinshr"), rng.integers(2, 9))) for _ in range(400))
