@@ -1,4 +1,4 @@
-"""Corpus jobs over the tables ``documents``, ``pages`` and ``benchmark``.
+"""Corpus jobs over the tables ``documents``, ``pages``, ``embeddings`` and ``benchmark``.
 
 Each takes ``(spark, data_dir)`` and covers its whole table.
 """
@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.llm.decontaminate import contaminated
+from candlewick.llm.hard_negatives import mine_negatives
 from candlewick.llm.html_content import extract_text
 from candlewick.llm.language import identify_language, learn_profiles
 from candlewick.llm.licences import find_licences
 from candlewick.llm.line_dedup import dedup_lines
+from candlewick.llm.mixing import mix_sources
 from candlewick.llm.near_dups import near_duplicates
 from candlewick.llm.packing import pack_documents
+from candlewick.llm.phrases import mine_phrases
 from candlewick.llm.quality import judge_quality
 from candlewick.llm.repeated_text import remove_repeats
 from candlewick.llm.warc import archived_pages
@@ -78,3 +81,21 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page."""
     return extract_text(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of all sources takes from each document."""
+    return mix_sources(_table(spark, data_dir, "documents"))
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest collocations of each language."""
+    return mine_phrases(_table(spark, data_dir, "documents"))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector. Every seventh row is given the next label, as
+    a classifier with a steady error would, so that labels and vectors disagree."""
+    rows = _table(spark, data_dir, "embeddings").withColumn(
+        "label", F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")))
+    return mine_negatives(rows, F.col("vec_id") % 50 == 0)
