@@ -1,45 +1,117 @@
-"""One fit/predict interface over the per-series and pooled models.
+"""One interface for all forecasting models, built-in or supplied by the caller.
 
-Inputs are lag samples of ``lag_samples`` split by ``split_samples`` and
-standardized (``z``) with training statistics. ``fit_model`` returns a
-fitted object whose ``predict(df)`` adds ``y_pred`` to any rows with
-``features`` and ``z`` (test samples or the newest windows).
+A model has ``fit(train)``, which returns an object with ``predict(rows)``. ``train`` are lag
+samples (``features``, oldest first, their standardized form ``z``, the next close ``y`` and
+``last_input``) keyed by series and time; ``predict`` adds ``y_pred`` to test samples or to the
+newest windows. Built-in fitted models can also be saved and loaded.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import json
+import os
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.models import kernel, knn, linear, trees
 from candlewick.operators import features, scaling
 from candlewick.operators.series import SERIES
 from candlewick.session import checkpoint_root
+from candlewick.sources import fs
 
 REGRESSORS = ["linear", "ridge", "lasso", "elastic_net", "svr_rbf", "knn", "random_forest",
               "hist_gbdt"]
 
 
+class Fitted(Protocol):
+    def predict(self, rows: DataFrame) -> DataFrame: ...
+
+
+class Model(Protocol):
+    def fit(self, train: DataFrame) -> Fitted: ...
+
+
+@dataclass
+class BuiltIn:
+    """A fitted built-in model: one table with a row or more for each series, and settings."""
+
+    kind: str
+    table: DataFrame
+    settings: dict
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        return _KINDS[self.kind](rows, self.table, **self.settings)
+
+
+def _predict_nearest(rows: DataFrame, train: DataFrame, k: int) -> DataFrame:
+    return rows.join(knn.knn_predict(train, rows, k).select(*SERIES, "time", "y_pred"), [*SERIES, "time"])
+
+
+_KINDS: dict[str, Callable[..., DataFrame]] = {
+    "linear": linear.predict_linear,
+    "kernel": kernel.predict_kernel,
+    "nearest": _predict_nearest,
+    "trees": lambda rows, ensemble: trees.predict_trees(ensemble, rows),
+}
+
+
 @dataclass
-class Fitted:
+class BuiltInModel:
+    """A built-in model by name, with the settings of its learner."""
+
     name: str
     size: int
-    state: dict = field(default_factory=dict)
+    trees_count: int = 300
+    n_features: int = 100
+    k: int = 5
+    seed: int = 42
+    boosting: dict | None = None
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        s = self.state
+    def fit(self, train: DataFrame) -> BuiltIn:
         if self.name in linear.LINEAR_MODELS:
-            return linear.predict_linear(rows, s["coefs"])
+            stats = linear.gram_stats(train, self.size, "z", "y")
+            # One small row per series, fitted once for all forecasts.
+            return BuiltIn("linear", linear.fit_linear(stats, self.size, self.name).checkpoint(), {})
         if self.name == "svr_rbf":
-            return kernel.predict_kernel(rows, s["coefs"], self.size, s["n_features"])
+            waves = kernel.random_waves(self.size, self.n_features, seed=self.seed)
+            return BuiltIn("kernel", kernel.fit_kernel(train, waves), {"waves": waves})
         if self.name == "knn":
-            preds = knn.knn_predict(s["train"], rows, s["k"]).select(*SERIES, "time", "y_pred")
-            return rows.join(preds, [*SERIES, "time"])
-        if self.name in ("random_forest", "hist_gbdt") or self.name.startswith("boosted_"):
-            return trees.predict_trees(s["model"], s["ranges"], rows)
-        raise ValueError(self.name)
+            return BuiltIn("nearest", train.select(*SERIES, "time", "z", "y"), {"k": self.k})
+        if self.name == "random_forest":
+            return BuiltIn("trees", trees.fit_forest(train, self.trees_count, self.seed), {})
+        if self.name == "hist_gbdt" or self.name.startswith("boosted_"):
+            preset = self.boosting or ("hist" if self.name == "hist_gbdt" else self.name.removeprefix("boosted_"))
+            return BuiltIn("trees", trees.fit_boosted(train, preset, self.seed), {})
+        raise ValueError(f"unknown model {self.name!r}")
+
+
+def built_in(names: Iterable[str] = REGRESSORS, size: int = 8, **settings) -> dict[str, Model]:
+    return {name: BuiltInModel(name, size, **settings) for name in names}
+
+
+def fit_model(name: str, train: DataFrame, size: int, **settings) -> BuiltIn:
+    return BuiltInModel(name, size, **settings).fit(train)
+
+
+def fit_all(models: Mapping[str, Model], train: DataFrame) -> dict[str, Fitted]:
+    """Fit independent models as concurrent Spark jobs."""
+    checkpoint_root(train.sparkSession)
+    with ThreadPoolExecutor(max(1, len(models))) as pool:
+        return dict(zip(models, pool.map(lambda model: model.fit(train), models.values())))
+
+
+def predict_all(fitted: Mapping[str, Fitted], rows: DataFrame, *cols) -> DataFrame:
+    """Every model's forecasts for ``rows``, tagged by ``model``: series, model and ``cols``."""
+    out = None
+    for name, model in fitted.items():
+        part = model.predict(rows).select(*SERIES, F.lit(name).alias("model"), *cols)
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def prepare_samples(candles: DataFrame, lags: int = 8, ratio: float = 0.8):
@@ -59,23 +131,49 @@ def prepare_samples(candles: DataFrame, lags: int = 8, ratio: float = 0.8):
     return scaling.apply_zscore(s, stats), stats
 
 
-def fit_model(name: str, train: DataFrame, size: int, trees_count: int = 300,
-              n_features: int = 100, k: int = 5, seed: int = 42) -> Fitted:
-    if name in linear.LINEAR_MODELS:
-        stats = linear.gram_stats(train, size, "z", "y")
-        return Fitted(name, size, {"coefs": linear.fit_linear(stats, size, name).persist()})
-    if name == "svr_rbf":
-        return Fitted(name, size, {"coefs": kernel.fit_kernel(train, size, n_features, seed=seed),
-                                   "n_features": n_features})
-    if name == "knn":
-        return Fitted(name, size, {"train": train.select(*SERIES, "time", "z", "y"), "k": k})
-    if name == "random_forest":
-        model, ranges = trees.fit_forest(train, trees_count, seed)
-        return Fitted(name, size, {"model": model, "ranges": ranges.persist()})
-    if name == "hist_gbdt":
-        model, ranges = trees.fit_boosted(train, "hist", seed)
-        return Fitted(name, size, {"model": model, "ranges": ranges.persist()})
-    if name.startswith("boosted_"):
-        model, ranges = trees.fit_boosted(train, name.removeprefix("boosted_"), seed)
-        return Fitted(name, size, {"model": model, "ranges": ranges.persist()})
-    raise ValueError(f"unknown model {name!r}")
+@dataclass
+class SavedModels:
+    """Models as loaded from a folder, with the scaling they were fitted under."""
+
+    fitted: dict[str, BuiltIn]
+    scaler: DataFrame
+    record: dict
+
+    def newest_windows(self, candles: DataFrame) -> DataFrame:
+        """The newest full window of each series that was fitted, scaled as in training."""
+        latest = features.latest_window(candles, self.record["lags"])
+        return scaling.apply_zscore(latest, self.scaler)
+
+
+def save_models(spark: SparkSession, fitted: Mapping[str, Fitted], scaler: DataFrame, path: str,
+                record: dict) -> dict[str, str]:
+    """Write each built-in model's table, the scaler and a run record that lists the models and
+    their settings. Models of the caller's own are left out. Returns name -> folder."""
+    kept = {name: model for name, model in fitted.items() if isinstance(model, BuiltIn)}
+    for name, model in kept.items():
+        model.table.write.mode("overwrite").parquet(os.path.join(path, name))
+    scaler.write.mode("overwrite").parquet(os.path.join(path, "scaler"))
+    whole = record | {"models": {name: {"kind": m.kind, "settings": m.settings} for name, m in kept.items()}}
+    spark.createDataFrame([(json.dumps(whole, sort_keys=True),)], "record string").coalesce(1) \
+        .write.mode("overwrite").text(os.path.join(path, "run_record"))
+    return {name: os.path.join(path, name) for name in kept}
+
+
+def load_models(spark: SparkSession, path: str, names: Iterable[str] | None = None,
+                series: Iterable[tuple[str, str]] = ()) -> SavedModels:
+    """Load saved models, all of them by default. Nothing is fitted. A name or one of the ``series``
+    (symbol, timeframe) that was never saved is a ``KeyError``."""
+    if not fs.exists(spark, os.path.join(path, "run_record")):
+        raise KeyError(f"no models were saved in {path}")
+    record = json.loads(spark.read.text(os.path.join(path, "run_record")).first()[0])
+    saved = record["models"]
+    names = list(saved if names is None else names)
+    if missing := [name for name in names if name not in saved]:
+        raise KeyError(f"models never saved: {missing}")
+    scaler = spark.read.parquet(os.path.join(path, "scaler"))
+    for symbol, timeframe in series:
+        if scaler.where((F.col("symbol") == symbol) & (F.col("timeframe") == timeframe)).isEmpty():
+            raise KeyError(f"no models were saved for {symbol} {timeframe}")
+    fitted = {name: BuiltIn(saved[name]["kind"], spark.read.parquet(os.path.join(path, name)), saved[name]["settings"])
+              for name in names}
+    return SavedModels(fitted, scaler, record)

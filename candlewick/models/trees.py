@@ -1,118 +1,121 @@
-"""Tree ensembles pooled over series.
+"""Tree ensembles for each series.
 
-Each series' lag features and target are min-max scaled with the range of
-its training targets, so all series share one scale and one distributed
-MLlib fit serves them all. Predictions are mapped back with the series'
-own range; since a leaf averages scaled training targets, every forecast
-stays within its series' training target range.
+A series' training rows are dealt into shards of bounded size by a hash of their time, and
+every tree is grown to the end within one task on the rows of one shard. A short series is
+one shard, so each tree sees all of it; the trees of a forest on a long series are spread
+over its shards, and a boosted model is the mean of one model for each shard. Which rows and
+random numbers a tree gets depends on the data alone, not on the cluster.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from candlewick.models.growth import NODES, grow_boosted, grow_forest, summed
 from candlewick.operators.series import SERIES
+from candlewick.session import checkpoint_root, ship_package
 
-# Tree depth standing in for "grown deep" (MLlib allows at most 30).
-DEEP = 10
-MAX_BINS = 32
-# Forest learner settings that change speed, not trees: split statistics for
-# more nodes per pass over the data, and node ids kept beside the rows
-# instead of re-walking every tree from its root on each pass.
-FOREST_SPEED = {"maxMemoryInMB": 1024, "cacheNodeIds": True}
+#: Training rows of a shard at most (but for chance), trees of a forest that one task
+#: grows, and rows that one task forecasts.
+SHARD_ROWS, TASK_TREES, TASK_ROWS = 50_000, 25, 20_000
 
-# Boosting presets: rounds, learning rate, depth, row and feature sampling.
 BOOSTED_PRESETS = {
-    "hist": {"maxIter": 500, "stepSize": 0.05, "maxDepth": 5},
-    "sampled": {"maxIter": 100, "stepSize": 0.1, "maxDepth": 5, "subsamplingRate": 0.8,
-                "featureSubsetStrategy": "0.8"},
-    "default": {"maxIter": 100, "stepSize": 0.1, "maxDepth": 6},
+    "hist": {"rounds": 500, "rate": 0.05, "depth": 5, "least_rows": 20},
+    "sampled": {"rounds": 100, "rate": 0.1, "depth": 5, "rows_share": 0.8, "features_share": 0.8},
+    "default": {"rounds": 100, "rate": 0.1, "depth": 6},
 }
 
+_PART = ["_shard", "_part"]
+_ENSEMBLE = "roots binary, nodes binary, weight double, low double, high double"
 
-def target_range(train: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    return train.groupBy(*keys).agg(F.min("y").alias("_ymin"), F.max("y").alias("_ymax"))
 
+def _fields(df: DataFrame, keys: Sequence[str], more: str) -> T.StructType:
+    return T.StructType([df.schema[k] for k in keys] + T.StructType.fromDDL(more).fields)
 
-def _span():
-    s = F.col("_ymax") - F.col("_ymin")
-    return F.when(s == 0, F.lit(1.0)).otherwise(s)
 
-
-def scaled(samples: DataFrame, ranges: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """Add ``vec`` (scaled features as a vector) and ``y_s`` (scaled target)."""
-    keys = list(keys)
-    d = samples.join(ranges, keys)
-    xs = F.transform("features", lambda v: (v - F.col("_ymin")) / _span())
-    d = d.withColumn("vec", array_to_vector(xs))
-    if "y" in samples.columns:
-        d = d.withColumn("y_s", (F.col("y") - F.col("_ymin")) / _span())
-    return d
-
-
-# Training rows per partition of the boosting input. Each boosting round runs
-# several small Spark jobs, so small inputs fit fastest in few partitions;
-# large ones get one partition per this many rows. Forests build many trees
-# per pass and use more, smaller partitions. Both follow the rows alone:
-# seeded sampling goes by partition, so a count that followed the cluster
-# would give other trees on another cluster.
-ROWS_PER_PARTITION = 500_000
-FOREST_ROWS_PER_PARTITION = 100_000
-LEAST_FOREST_PARTITIONS = 16
-
-
-def fit_input(train: DataFrame, ranges: DataFrame, keys: Sequence[str] = SERIES,
-              spread: bool = False) -> DataFrame:
-    """Scaled training rows in a fixed partitioning and order, so that seeded
-    sampling inside the tree learners picks the same rows on every run. The
-    partition count follows the row count (``spread``: more, smaller ones)."""
-    keys = list(keys)
-    d = scaled(train, ranges, keys).select(*keys, "time", "vec", "y_s")
-    return learner_input(d, keys, spread)
+def _parts_of(rows: DataFrame, keys: list[str], size: int, name: str) -> DataFrame:
+    """How many parts of about ``size`` rows each series needs."""
+    return rows.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / size).cast("int").alias(name))
 
 
-def learner_input(rows: DataFrame, keys: Sequence[str], spread: bool = False,
-                  order_col: str = "time") -> DataFrame:
-    """``rows`` in a fixed partitioning and order for a tree learner: one
-    partition per ``ROWS_PER_PARTITION`` rows or, if ``spread``, per
-    ``FOREST_ROWS_PER_PARTITION`` rows and at least ``LEAST_FOREST_PARTITIONS``
-    (small inputs otherwise train on one core)."""
+def _learn(train: DataFrame, keys: Sequence[str], features: str, trees: int | None, grow) -> DataFrame:
+    """``grow(x, y, numbers of its trees, shard)`` for each shard, in tasks of ``TASK_TREES`` trees if
+    ``trees`` are to be spread over the shards. The result is checkpointed, so that no
+    forecast grows the trees again."""
     keys = list(keys)
-    d = rows.persist()
-    n = d.count()
-    parts = (max(LEAST_FOREST_PARTITIONS, -(-n // FOREST_ROWS_PER_PARTITION)) if spread
-             else max(1, -(-n // ROWS_PER_PARTITION)))
-    return d.repartition(parts, *keys, order_col).sortWithinPartitions(*keys, order_col)
-
-
-def unscale(pred_col: str = "prediction"):
-    return F.col(pred_col) * _span() + F.col("_ymin")
-
-
-def fit_forest(train: DataFrame, trees: int = 300, seed: int = 42, max_depth: int = DEEP,
-               keys: Sequence[str] = SERIES):
-    ranges = target_range(train, keys)
-    rf = RandomForestRegressor(featuresCol="vec", labelCol="y_s", numTrees=trees,
-                               featureSubsetStrategy="all", maxDepth=max_depth,
-                               maxBins=MAX_BINS, minInstancesPerNode=1, seed=seed,
-                               subsamplingRate=1.0, bootstrap=True, **FOREST_SPEED)
-    return rf.fit(fit_input(train, ranges, keys, spread=True)), ranges
-
-
-def fit_boosted(train: DataFrame, preset: str = "hist", seed: int = 42,
-                keys: Sequence[str] = SERIES):
-    ranges = target_range(train, keys)
-    gbt = GBTRegressor(featuresCol="vec", labelCol="y_s", seed=seed, maxBins=MAX_BINS,
-                       **BOOSTED_PRESETS[preset])
-    return gbt.fit(fit_input(train, ranges, keys)), ranges
-
-
-def predict_trees(model, ranges: DataFrame, samples: DataFrame,
-                  keys: Sequence[str] = SERIES) -> DataFrame:
-    out = model.transform(scaled(samples, ranges, keys))
-    return out.withColumn("y_pred", unscale()).drop("vec", "y_s", "prediction", "_ymin", "_ymax")
+    checkpoint_root(train.sparkSession)
+    ship_package(train.sparkSession)
+    own = F.greatest(F.lit(1), F.ceil(F.lit(trees or 1) / F.col("_shards"))).cast("int")
+    rows = (train.select(*keys, F.col("time").alias("_time"), F.col(features).alias("_x"), F.col("y").alias("_y"))
+            .join(_parts_of(train, keys, SHARD_ROWS, "_shards").withColumn("_trees", own), keys)
+            .withColumn("_shard", F.pmod(F.xxhash64("_time"), "_shards").cast("int"))
+            .withColumn("_part", F.explode(F.sequence(F.lit(0), F.floor((F.col("_trees") - 1) / TASK_TREES).cast("int")))))
+
+    def run(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values(["_time", "_y"])
+        x, y = np.stack(group["_x"].to_numpy()).astype(float), group["_y"].to_numpy(float)
+        first = key[-1] * TASK_TREES
+        numbers = range(first, min(first + TASK_TREES, int(group["_trees"].iloc[0])))
+        roots, nodes = grow(x, y, numbers, int(key[-2]))
+        inside = trees is not None
+        return pd.DataFrame([(*key, roots.tobytes(), nodes.tobytes(), float(len(numbers)),
+                              y.min() if inside else -np.inf, y.max() if inside else np.inf)])
+
+    return rows.groupBy(*keys, *_PART).applyInPandas(
+        run, _fields(train, keys, f"_shard int, _part int, {_ENSEMBLE}")).checkpoint()
+
+
+def fit_forest(train: DataFrame, trees: int = 300, seed: int = 42, keys: Sequence[str] = SERIES,
+               features: str = "features") -> DataFrame:
+    """A random forest for each series: bootstrap samples, every feature at every split, no limit
+    of depth. A series with more than ``trees`` shards gets a tree for each."""
+    return _learn(train, keys, features, trees,
+                  lambda x, y, numbers, shard: grow_forest(x, y, [[seed, shard, n] for n in numbers]))
+
+
+def fit_boosted(train: DataFrame, preset: str | dict = "hist", seed: int = 42, keys: Sequence[str] = SERIES,
+                features: str = "features") -> DataFrame:
+    """Boosted trees for each series, with the settings of a named preset or given ones."""
+    settings = BOOSTED_PRESETS[preset] if isinstance(preset, str) else preset
+    return _learn(train, keys, features, None,
+                  lambda x, y, numbers, shard: grow_boosted(x, y, seed=seed + shard, **settings))
+
+
+def predict_trees(ensemble: DataFrame, rows: DataFrame, keys: Sequence[str] = SERIES,
+                  features: str = "features") -> DataFrame:
+    """``rows`` with ``y_pred``; rows are told apart by their ``time``. A forest's forecasts stay within
+    the range of its training targets. Series without a model have no rows."""
+    keys = list(keys)
+    ship_package(rows.sparkSession)
+    blocks = _parts_of(rows, keys, TASK_ROWS, "_blocks")
+    models = ensemble.select(*[F.col(c).alias(c) for c in (*keys, *_PART)])
+    asked = (rows.select(*keys, F.col("time").alias("_time"), F.col(features).alias("_x")).join(blocks, keys)
+             .withColumn("_block", F.pmod(F.xxhash64("_time"), "_blocks").cast("int")).join(models, keys))
+    there = (ensemble.select(*[F.col(c).alias(c) for c in ensemble.columns])
+             .join(blocks.select(*[F.col(c).alias(c) for c in blocks.columns]), keys)
+             .withColumn("_block", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))))
+
+    def run(key: tuple, group: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+        out = pd.DataFrame({**{k: group[k] for k in (*keys, *_PART)}, "_time": group["_time"]})
+        if not len(group) or not len(model):
+            return out.assign(_sum=0.0, weight=0.0, low=0.0, high=0.0).head(0)
+        one = model.iloc[0]
+        total = summed(np.frombuffer(one["roots"], np.int32), np.frombuffer(one["nodes"], NODES),
+                       np.stack(group["_x"].to_numpy()).astype(float))
+        return out.assign(_sum=total, weight=one["weight"], low=one["low"], high=one["high"])
+
+    by = [*keys, *_PART, "_block"]
+    parts = asked.groupBy(*by).cogroup(there.groupBy(*by)).applyInPandas(
+        run, _fields(ensemble, keys, "_shard int, _part int, _time timestamp, _sum double, weight double, low double, high double"))
+    # Added up in a fixed order, so that reruns give the same last digits.
+    ordered = F.array_sort(F.collect_list(F.struct(*_PART, "_sum")))
+    total = F.aggregate(ordered, F.lit(0.0), lambda acc, p: acc + p["_sum"]) / F.sum("weight")
+    found = parts.groupBy(*keys, F.col("_time").alias("time")).agg(
+        F.greatest(F.min("low"), F.least(F.max("high"), total)).alias("y_pred"))
+    return rows.join(found, [*keys, "time"])

@@ -5,25 +5,24 @@ from __future__ import annotations
 
 import json
 import os
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.functions.text import parse_export_time
-from candlewick.models import forecasters
-from candlewick.models.trees import FOREST_SPEED, learner_input
+from candlewick.models import forecasters, trees
+from candlewick.models.comparison import SERIES_MODEL, compare
 from candlewick.operators import features, metrics, scaling, signals
 from candlewick.operators.series import SERIES, floor_ratio, number_rows
+from candlewick.plans.ingest import ingest_polled_bars
 from candlewick.session import scratch_path
 from candlewick.sources import exports, reports
 from candlewick.sources.tables import read_table
 
 LAGS = 8
-SERIES_MODEL = [*SERIES, "model"]
 
 
 def _write(df: DataFrame, path: str, csv: bool = False) -> None:
@@ -33,88 +32,53 @@ def _write(df: DataFrame, path: str, csv: bool = False) -> None:
         reports.write_csv(df, f"{path}_csv")
 
 
-def fit_all(train: DataFrame, names, size: int, **params) -> dict:
-    """Fit independent models as concurrent Spark jobs."""
-    with ThreadPoolExecutor(max(1, len(names))) as pool:
-        fitted = list(pool.map(lambda n: forecasters.fit_model(n, train, size, **params), names))
-    return dict(zip(names, fitted))
-
-
-def save_models(spark: SparkSession, fitted: dict, path: str) -> dict:
-    """Persist each fitted model: coefficient tables as Parquet, MLlib models
-    in their own format. Returns model name -> saved path."""
-    paths = {}
-    for name, f in fitted.items():
-        target = os.path.join(path, name)
-        if "coefs" in f.state:
-            _write(f.state["coefs"], target)
-        elif "model" in f.state:
-            f.state["model"].write().overwrite().save(os.path.join(target, "model"))
-            _write(f.state["ranges"], os.path.join(target, "ranges"))
-        elif "train" in f.state:
-            _write(f.state["train"], target)
-        paths[name] = target
-    return paths
+def hourly(candles: DataFrame) -> DataFrame:
+    return candles.where(F.col("timeframe") == "H1")
 
 
 def compare_models_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                       models: tuple = tuple(forecasters.REGRESSORS), trees: int = 300,
-                       lags: int = LAGS) -> DataFrame:
-    """Per H1 series: fit the eight regressors on eight lagged closes, score
+                       models: Mapping[str, forecasters.Model] | None = None, lags: int = LAGS) -> DataFrame:
+    """Per H1 series: fit the eight regressors (or the given models) on eight lagged closes, score
     them on the chronological holdout and rank them by RMSE; write metrics,
     test predictions, the best model per series, next-bar forecasts and the
     ranked and trusted signals. Returns the metrics table."""
     out = out_dir or scratch_path(spark, "compare_models")
-    candles = read_table(spark, data_dir, "candles").where(F.col("timeframe") == "H1")
-    samples, stats = forecasters.prepare_samples(candles, lags)
-    samples = samples.persist()
-    train, test = samples.where("train"), samples.where(~F.col("train"))
-    fitted = fit_all(train, list(models), lags, trees_count=trees)
-
-    preds = None
-    for name, f in fitted.items():
-        p = f.predict(test).select(*SERIES, "time", F.lit(name).alias("model"), "y_pred",
-                                   F.col("y").alias("y_true"), "last_input")
-        preds = p if preds is None else preds.unionByName(p)
-    preds = preds.persist()
-    _write(metrics.prediction_detail(preds), os.path.join(out, "test_predictions"))
-
-    scored = preds.groupBy(*SERIES_MODEL).agg(*metrics.regression_aggs(), *metrics.direction_aggs())
-    ranked = signals.rank_within(scored, SERIES, [F.col("rmse").asc_nulls_last(), F.col("model")])
-    table = ranked.select(*SERIES_MODEL, "rmse", "mae", "r2", "directional_acc", "up_hits",
-                          "down_hits", "up_misses", "down_misses", "rank").persist()
-    _write(table, os.path.join(out, "metrics"), csv=True)
-
-    paths = save_models(spark, fitted, os.path.join(out, "models"))
+    candles = hourly(read_table(spark, data_dir, "candles"))
+    found = compare(candles, models, lags)
+    _write(metrics.prediction_detail(found.predictions), os.path.join(out, "test_predictions"))
+    _write(found.metrics, os.path.join(out, "metrics"), csv=True)
+    table = spark.read.parquet(os.path.join(out, "metrics"))
+
+    paths = forecasters.save_models(spark, found.fitted, found.scaler, os.path.join(out, "models"), {"lags": lags})
     best = table.where(F.col("rank") == 1).select(*SERIES_MODEL, "rmse")
     mapping = spark.createDataFrame(list(paths.items()), "model string, path string")
-    _write(best.join(mapping, "model"), os.path.join(out, "best_models"))
-
-    windows = forecasters_windows(candles, stats, samples, lags)
-    nexts = None
-    for name, f in fitted.items():
-        p = f.predict(windows).select(*SERIES, F.lit(name).alias("model"),
-                                      F.col("features").alias("last_window"),
-                                      F.col("last_close"), F.col("y_pred").alias("next_pred"))
-        nexts = p if nexts is None else nexts.unionByName(p)
-    nexts = nexts.persist()
-    _write(nexts.drop("last_close"), os.path.join(out, "next_values"), csv=True)
+    _write(best.join(mapping, "model", "left"), os.path.join(out, "best_models"))
+
+    _write(found.next_values(candles, lags), os.path.join(out, "next_values"))
+    nexts = spark.read.parquet(os.path.join(out, "next_values"))
+    reports.write_csv(nexts, os.path.join(out, "next_values_csv"))
     sig = nexts.select(*SERIES_MODEL, "last_close", "next_pred", *signals.signal_columns())
     _write(signals.signal_ranking(sig), os.path.join(out, "ranked_signals"), csv=True)
     top = signals.rank_within(table.select(*SERIES_MODEL, "directional_acc"), SERIES,
                               [F.col("directional_acc").desc_nulls_last(), F.col("model")])
     top = top.where(F.col("rank") <= 5)
-    trusted = signals.trusted_signals(sig, top, preds)
+    trusted = signals.trusted_signals(sig, top, found.predictions)
     _write(trusted, os.path.join(out, "trusted_signals"), csv=True)
-    return spark.read.parquet(os.path.join(out, "metrics"))
+    return table
 
 
-def forecasters_windows(candles: DataFrame, stats: DataFrame, samples: DataFrame,
-                        lags: int) -> DataFrame:
-    """Newest window per modelled series, standardized with its training statistics."""
-    latest = features.latest_window(candles, lags)
-    latest = latest.join(samples.select(*SERIES).distinct(), SERIES, "left_semi")
-    return scaling.apply_zscore(latest, stats)
+def saved_models_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     models: Mapping[str, forecasters.Model] | None = None, lags: int = LAGS) -> DataFrame:
+    """Save the fitted models of every H1 series with their scaler and run record, then load them
+    and forecast the next bar of the store after all polled bars were loaded into it. One row
+    per series and model, with the newest candle that has a close."""
+    out = out_dir or scratch_path(spark, "saved_models")
+    samples, scaler = forecasters.prepare_samples(hourly(read_table(spark, data_dir, "candles")), lags)
+    fitted = forecasters.fit_all(forecasters.built_in(size=lags) if models is None else models, samples.where("train"))
+    forecasters.save_models(spark, fitted, scaler, out, {"lags": lags, "split": 0.8, "target": "close"})
+    saved = forecasters.load_models(spark, out)
+    windows = saved.newest_windows(hourly(ingest_polled_bars(spark, data_dir))).checkpoint()
+    return forecasters.predict_all(saved.fitted, windows, "time", "last_close", F.col("y_pred").alias("next_pred"))
 
 
 EXPORT_FEATURES = ["open", "high", "low", "close", "tick_volume", "spread"]
@@ -122,11 +86,11 @@ FILE = ["file_name"]
 
 
 def direct_forecast_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                        trees: int = 100, window: int = 10, horizon: int = 24,
+                        tree_count: int = 100, window: int = 10, horizon: int = 24,
                         ratio: float = 0.8, seed: int = 42) -> DataFrame:
     """Per exported file: audit and coerce the text numbers, min-max scale the
     six features on training rows, cut 10-row windows and forecast the close
-    24 rows after each window with a forest pooled over the scaled files.
+    24 rows after each window with a forest for each file.
     One row per file with sample counts and holdout errors."""
     out = out_dir or scratch_path(spark, "direct_forecast")
     lines = read_table(spark, data_dir, "bar_exports")
@@ -146,20 +110,16 @@ def direct_forecast_job(spark: SparkSession, data_dir: str, out_dir: str | None
     cols = [f"{c}_s" for c in EXPORT_FEATURES]
     win = features.flat_windows(scaled, cols, window, horizon, "close_s", FILE)
     win = win.withColumn("train", F.col("target_rn") <= floor_ratio(F.col("n"), ratio))
-    win = win.withColumn("vec", array_to_vector("features")).persist()
-    model = RandomForestRegressor(featuresCol="vec", labelCol="y", numTrees=trees,
-                                  featureSubsetStrategy="all", maxDepth=10, seed=seed,
-                                  **FOREST_SPEED).fit(
-        learner_input(win.where("train").select(*FILE, "time", "vec", "y"), FILE, spread=True))
-    model.write().overwrite().save(os.path.join(out, "model"))
-    test = model.transform(win.where(~F.col("train"))).join(
+    win = win.select(*FILE, "time", "features", "y", "train").checkpoint()
+    forest = trees.fit_forest(win.where("train"), tree_count, seed, FILE)
+    _write(forest, os.path.join(out, "model"))
+    test = trees.predict_trees(forest, win.where(~F.col("train")), FILE).join(
         stats.select(*FILE, "close_min", "close_max"), FILE)
     span = F.col("close_max") - F.col("close_min")
     span = F.when(span == 0, F.lit(1.0)).otherwise(span)
-    test = test.select(*FILE, "time", F.col("y").alias("y_s"), F.col("prediction").alias("p_s"),
+    test = test.select(*FILE, "time", F.col("y").alias("y_s"), F.col("y_pred").alias("p_s"),
                        (F.col("y") * span + F.col("close_min")).alias("y_true"),
-                       (F.col("prediction") * span + F.col("close_min")).alias("y_pred"))
-    test = test.persist()
+                       (F.col("y_pred") * span + F.col("close_min")).alias("y_pred")).checkpoint()
     counts = win.groupBy(*FILE).agg(F.count_if("train").alias("train_samples"),
                                     F.count_if(~F.col("train")).alias("test_samples"))
     errs = test.groupBy(*FILE).agg(F.avg(F.pow(F.col("y_s") - F.col("p_s"), 2)).alias("mse_scaled"),
@@ -261,13 +221,10 @@ def boosted_forecast_job(spark: SparkSession, data_dir: str, out_dir: str | None
                          lags: int = 24, preset: str = "default", ratio: float = 0.8,
                          seed: int = 42) -> DataFrame:
     """Per exported file: clean and gap-fill the bars, build 24 lagged closes
-    and tick volumes with the target bar's calendar, fit boosted trees pooled
-    over the files (scaled per file on training rows), score the holdout as a
+    and tick volumes with the target bar's calendar, fit boosted trees
+    for each file (scaled on its training rows), score the holdout as a
     one-step backtest and forecast the bar after the last one. One report
     row per file; backtest rows, forecasts, model and scaler are written."""
-    from pyspark.ml.regression import GBTRegressor
-
-    from candlewick.models.trees import BOOSTED_PRESETS
     from candlewick.operators import clean
 
     out = out_dir or scratch_path(spark, "boosted_forecast")
@@ -288,17 +245,15 @@ def boosted_forecast_job(spark: SparkSession, data_dir: str, out_dir: str | None
         vec = F.concat(_scale_array("close_lags", "close_min", "close_max"),
                        _scale_array("volume_lags", "tick_volume_min", "tick_volume_max"),
                        F.transform("future", lambda v: v.cast("double")))
-        return d.withColumn("vec", array_to_vector(vec))
-
-    data = vectorize(samples).withColumn(
-        "y_s", (F.col("y") - F.col("close_min")) / _span("close_min", "close_max")).persist()
-    gbt = GBTRegressor(featuresCol="vec", labelCol="y_s", seed=seed, **BOOSTED_PRESETS[preset])
-    model = gbt.fit(data.where("train"))
-    model.write().overwrite().save(os.path.join(out, "model"))
-    test = model.transform(data.where(~F.col("train"))).select(
-        *FILE, F.col("time").alias("date"), F.col("y").alias("y_true"),
-        (F.col("prediction") * _span("close_min", "close_max") + F.col("close_min")).alias("y_pred"))
-    test = test.persist()
+        return d.withColumn("features", vec)
+
+    data = vectorize(samples).withColumn("y_true", F.col("y")).withColumn(
+        "y", (F.col("y") - F.col("close_min")) / _span("close_min", "close_max")).checkpoint()
+    model = trees.fit_boosted(data.where("train"), preset, seed, FILE)
+    _write(model, os.path.join(out, "model"))
+    test = trees.predict_trees(model, data.where(~F.col("train")), FILE).select(
+        *FILE, F.col("time").alias("date"), "y_true",
+        (F.col("y_pred") * _span("close_min", "close_max") + F.col("close_min")).alias("y_pred")).checkpoint()
     _write(metrics.forecast_errors(test), os.path.join(out, "backtest"))
     report = _accuracy_report(test, FILE, "date")
 
@@ -314,9 +269,9 @@ def boosted_forecast_job(spark: SparkSession, data_dir: str, out_dir: str | None
                             + F.coalesce(F.col("step_seconds"), F.lit(3600))).alias("time"))
     newest = newest.where(F.size("close_lags") == lags).withColumn(
         "future", F.array(*[c.cast("int") for c in features.calendar_columns()]))
-    ahead = model.transform(vectorize(newest)).select(
+    ahead = trees.predict_trees(model, vectorize(newest), FILE).select(
         *FILE, F.col("time").alias("next_time"),
-        (F.col("prediction") * _span("close_min", "close_max") + F.col("close_min")).alias("next_pred"))
+        (F.col("y_pred") * _span("close_min", "close_max") + F.col("close_min")).alias("next_pred"))
     _write(ahead, os.path.join(out, "forecast"))
     counts = samples.groupBy(*FILE).agg(F.count_if("train").alias("train_rows"),
                                         F.count_if(~F.col("train")).alias("test_rows"))

@@ -4,7 +4,6 @@ models."""
 
 from __future__ import annotations
 
-import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +28,7 @@ def _candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _samples(spark: SparkSession, data_dir: str, lags: int = LAGS):
     samples, stats = forecasters.prepare_samples(_candles(spark, data_dir), lags)
-    return samples.persist(), stats
+    return samples, stats
 
 
 def holdout_predictions(spark: SparkSession, data_dir: str, model: str, lags: int = LAGS,
@@ -96,7 +95,7 @@ def knn_forecast_approx(spark: SparkSession, data_dir: str, lags: int = LAGS) ->
 
 
 def forest_forecast(spark: SparkSession, data_dir: str, lags: int = LAGS, trees: int = 300) -> DataFrame:
-    """Random forest pooled over scaled series."""
+    """Random forest of fully grown trees for each series."""
     return holdout_predictions(spark, data_dir, "random_forest", lags, trees_count=trees)
 
 
@@ -261,34 +260,15 @@ def backtest_vs_drift(spark: SparkSession, data_dir: str, horizon: int = 1, stri
 
 def score_saved_model(spark: SparkSession, data_dir: str, lags: int = LAGS,
                       model_dir: str | None = None) -> DataFrame:
-    """Fit the linear model on the H1 series, save coefficients, scaling statistics and
-    a run record, reload them and score every test window with the reloaded model."""
+    """Fit the linear model on the H1 series, save it with its scaler and a run
+    record, load it and score every test window with the loaded model."""
     out = model_dir or scratch_path(spark, "saved_model")
-    samples, stats = _samples(spark, data_dir, lags)
-    samples, stats = (d.where("timeframe = 'H1'") for d in (samples, stats))
+    samples, stats = (d.where("timeframe = 'H1'") for d in _samples(spark, data_dir, lags))
     fitted = forecasters.fit_model("linear", samples.where("train"), lags)
-    written = {"model": "linear", "lags": lags, "split": 0.8, "target": "close"}
-    save_linear(spark, fitted.state["coefs"], stats, out, written)
-    coefs, stats_back, record = load_linear(spark, out)
-    if record != written:
-        raise RuntimeError(f"run record read back from {out} differs from the one written")
+    forecasters.save_models(spark, {"linear": fitted}, stats, out, {"lags": lags, "split": 0.8, "target": "close"})
+    saved = forecasters.load_models(spark, out, ["linear"])
     test = samples.where(~F.col("train")).select(*SERIES, "time", "features")
-    z = scaling.apply_zscore(test, stats_back)
-    return linear.predict_linear(z, coefs).select(*SERIES, "time", "y_pred")
-
-
-def save_linear(spark: SparkSession, coefs: DataFrame, stats: DataFrame, path: str, record: dict) -> None:
-    coefs.write.mode("overwrite").parquet(os.path.join(path, "model"))
-    stats.write.mode("overwrite").parquet(os.path.join(path, "scaler"))
-    spark.createDataFrame([(json.dumps(record, sort_keys=True),)], "record string") \
-        .write.mode("overwrite").text(os.path.join(path, "run_record"))
-
-
-def load_linear(spark: SparkSession, path: str):
-    coefs = spark.read.parquet(os.path.join(path, "model"))
-    stats = spark.read.parquet(os.path.join(path, "scaler"))
-    record = json.loads(spark.read.text(os.path.join(path, "run_record")).first()[0])
-    return coefs, stats, record
+    return saved.fitted["linear"].predict(scaling.apply_zscore(test, saved.scaler)).select(*SERIES, "time", "y_pred")
 
 
 # SQL (DuckDB, tables as views under their names) stating the same

@@ -83,7 +83,7 @@ def test_penalised_fits_satisfy_optimality(spark, name, alpha, rho):
     data = random_walks(seed=5)
     samples, _ = forecasters.prepare_samples(make_candles(spark, data), 8)
     fitted = forecasters.fit_model(name, samples.where("train"), 8)
-    coefs = {r["symbol"]: r for r in fitted.state["coefs"].collect()}
+    coefs = {r["symbol"]: r for r in fitted.table.collect()}
     for sym, closes in data.items():
         Ztr, ytr, _, _ = numpy_samples(closes)
         w = np.array(coefs[sym]["weights"])
@@ -236,7 +236,7 @@ def test_multi_step_recursion(spark):
 
 def test_compare_job_linear_and_knn_are_exact(spark):
     d = write_dir(spark, make_candles(spark, random_walks(seed=19)))
-    table = jobs.compare_models_job(spark, d, models=("linear", "knn")).collect()
+    table = jobs.compare_models_job(spark, d, models=forecasters.built_in(("linear", "knn"))).collect()
     assert {r["model"] for r in table} == {"linear", "knn"}
     lin = models.linear_forecast(spark, d)
     want = lin.groupBy("symbol").agg(F.sqrt(F.avg(F.pow(F.col("y_true") - F.col("y_pred"), 2)))
