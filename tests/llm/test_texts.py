@@ -2,10 +2,12 @@
 
 import base64
 import os
+import time
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -178,6 +180,58 @@ def test_page_text_without_template(spark):
     assert found[4] == expected and found[5] == "" and found[6].startswith("plain")
 
 
+_STORY = "<p>The first of many sentences about the subject of this page.</p><p>And another one.</p>"
+_STORY_TEXT = "The first of many sentences about the subject of this page.\nAnd another one."
+
+
+@pytest.mark.parametrize("page, expected", [
+    (f'<body class="single no-sidebar"><article>{_STORY}</article></body>', _STORY_TEXT),
+    (f'<article class="post has-comments">{_STORY}</article>', _STORY_TEXT),
+    (f"<div>{_STORY}</div><article>Teaser one</article><article>Teaser two</article>", _STORY_TEXT),
+    (f'<div class="elementor-widget">{_STORY}</div><footer>Site</footer>', _STORY_TEXT),
+    (f'<div class="main">{_STORY}</div><div class="site-footer"><p>About</p></div>', _STORY_TEXT),
+    ("<p>if a < b then c", "if a < b then c"),
+    ("<div class=it's><p>one</p></div><p>isn't it</p>", "one\nisn't it"),
+    ("<p>whole</p><div class=", "whole"),
+    ("<div>" * 3000 + "deep" + "</div>" * 3000, "deep"),
+    ("", ""), ("<p> </p>", ""),
+])
+def test_page_text_of_awkward_markup(page, expected):
+    assert main_text(page) == expected
+
+
+def _story_page(k, extra="", menu="Home"):
+    return (f"<body><div class=top><p>{menu}</p></div><div class=text><p>Story {k} is about thing {k * 7}.</p>{extra}"
+            f"<p>It ends {k} times.</p></div></body>")
+
+
+def test_sentences_that_articles_share_stay():
+    shared = "<p>Licensed to all readers.</p>"
+    pages = [_story_page(k, shared) for k in range(9)]
+    assert main_text(pages[8], induce(pages[:8])) == "Story 8 is about thing 56.\nLicensed to all readers.\nIt ends 8 times."
+
+
+def test_copies_of_an_article_are_no_template():
+    pages = [_story_page(1, f"<p>Printed {k}</p>", "Menu of the site") for k in range(8)]
+    assert main_text(pages[7], induce(pages[:7])) == ("Menu of the site\nStory 1 is about thing 7.\nPrinted 7\nIt ends 1 times.")
+
+
+def test_each_layout_has_its_own_wrapper(spark):
+    other = "<body><section><ul><li>Topics<li>Archive</ul></section><section><h1>Note {0}</h1>Text {0} of a note</section></body>"
+    pages = [(k, "http://h/x", _story_page(k) if k % 2 else other.format(k)) for k in range(12)]
+    rows = {r["page_id"]: r["text"] for r in extract_text(
+        spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    for k in range(12):
+        assert rows[k] == (f"Story {k} is about thing {k * 7}.\nIt ends {k} times." if k % 2 else f"Note {k}\nText {k} of a note")
+
+
+def test_long_pages_take_seconds():
+    pages = ["<body><nav>Menu</nav>" + "".join(f"<p>Line {n} of page {k}</p>" for n in range(20_000)) for k in range(4)]
+    start = time.monotonic()
+    assert main_text(pages[3], induce(pages[:3])).count("\n") == 19_999
+    assert time.monotonic() - start < 30
+
+
 def test_pipeline_stages_keep_columns(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     columns, before = docs.columns, docs.count()
