@@ -47,7 +47,7 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     texts = F.broadcast(known.where("kind = 'text'").select(F.col("digest").alias("whole"), "licence"))
     notices = F.create_map(*[F.lit(x) for row in known.where("kind = 'notice'").select("digest", "licence").collect()
                              for x in row])
-    lines = F.filter(F.split(text_col, "\n"), lambda x: x.rlike(_NAMED) & (F.length(x) < 400))
+    lines = F.filter(F.split(text_col, "\n"), lambda x: x.rlike(_NAMED))
     named = F.array_sort(F.array_distinct(F.filter(
         F.transform("lines", lambda x: notices[F.sha2(canonical(x), 256)]), lambda x: x.isNotNull())))
     return (docs.select(F.col(id_col), F.sha2(canonical(F.col(text_col)), 256).alias("whole"),

@@ -81,7 +81,7 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Lines without a word neither count nor end a run, and go when they lie inside
     one. Null texts stay null, and a text that only repeats others becomes empty.
     Rows with equal id and text are one document and are edited alike; rows without
-    an id are left as they are.
+    an id are left as they are. A column named ``removed_col`` is replaced.
     """
     before = Window.partitionBy(*_DOC).orderBy("line")
     marks = (repeated_runs(docs, id_col, text_col, min_words)
@@ -97,5 +97,6 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     edited = F.when(F.col("cut").isNull(), text).otherwise(F.array_join(F.transform(kept, lambda x: x["line"]), "\n"))
     removed = F.when(F.col("cut").isNull(), 0).otherwise(F.size(F.filter("cut", lambda c: c)))
     return rows.join(marks, _DOC, "left").select(
-        *[(edited if c == text_col else F.col("row").getField(c)).alias(c) for c in docs.columns],
+        *[(edited if c == text_col else F.col("row").getField(c)).alias(c) for c in docs.columns
+          if c != removed_col],
         removed.alias(removed_col))

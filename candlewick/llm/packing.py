@@ -67,10 +67,10 @@ class WordTokenizer:
         marked, plain = [], set()
         for word in words:
             text = word.decode("utf-8", "surrogatepass")
-            # A mark after a letter is a word of its own.
-            mark = self.marks.get(text[-1]) if text[-2:-1].isalpha() else None
+            # A mark after a letter is a word of its own, unless lower-casing parts the letter.
+            mark = self.marks.get(text[-1]) if text[-2:-1].lower().isalpha() else None
             stem = text[:-1] if mark else text
-            if stem.isalpha():
+            if stem.lower().isalpha():
                 plain.add(stem)
                 if mark:
                     marked.append((word, word[:-1], mark))

@@ -39,18 +39,20 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     """Write a record per page, each file as one gzip stream.
 
     Of pages with equal payloads the one with the smallest id is a response; the
-    others revisit it and repeat only its HTTP header. Null html is an empty payload.
+    others revisit it and repeat only its HTTP header. Null html is an empty payload. Pages
+    without an id are responses named by their digest, and repeated rows are repeated records.
     """
     rows = pages.select(F.col(id_col).alias("id"), F.regexp_replace(F.coalesce(url_col, F.lit("")), r"\s", "%20").alias("url"),
                         F.coalesce(html_col, F.lit("")).alias("html")).withColumn("digest", base32_sha1(F.col("html")))
     first = rows.groupBy("digest").agg(F.min("id").alias("first"))
-    rows = rows.join(first, "digest").withColumn("again", F.col("id") != F.col("first"))
+    rows = rows.join(first, "digest").withColumn("again", F.coalesce(F.col("id") != F.col("first"), F.lit(False)))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
                     F.octet_length("html"), F.lit("\r\n\r\n"))
     rows = rows.withColumn("block", F.concat(http, F.when(F.col("again"), "").otherwise(F.col("html"))))
     header = F.concat(
         F.lit("WARC/1.0\r\nWARC-Type: "), F.when(F.col("again"), "revisit").otherwise("response"),
-        F.lit("\r\nWARC-Record-ID: <urn:page:"), F.col("id"), F.lit(">\r\nWARC-Target-URI: "), F.col("url"),
+        F.lit("\r\nWARC-Record-ID: <urn:"),
+        F.coalesce(F.concat(F.lit("page:"), F.col("id")), F.concat(F.lit("unnamed:"), F.col("digest"))), F.lit(">\r\nWARC-Target-URI: "), F.col("url"),
         F.lit("\r\nWARC-Date: 1970-01-01T00:00:00Z\r\nWARC-Payload-Digest: sha1:"), F.col("digest"),
         F.when(F.col("again"), F.concat(
             F.lit("\r\nWARC-Profile: http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
@@ -128,9 +130,12 @@ def normalise_archives(spark: SparkSession, path: str, out: str) -> DataFrame:
     ``out/archives`` and return the offset index, which is kept in ``out/index``.
 
     A stream is inflated once by Spark's reader and passes in pieces, so a file may
-    be larger than memory; only a single record is held whole.
+    be larger than memory; only a single record is held whole. Files that aren't
+    compressed are an error, because Spark would split them between tasks.
     """
     prepare_workers(spark)
+    if plain := [f for f in spark.read.text(path).inputFiles() if not f.endswith(".gz")]:
+        raise ValueError(f"not compressed with gzip: {plain[0]}")
     system, name = _open(f"{out}/archives")
     system.create_dir(name, recursive=True)
     lines = spark.read.text(path, lineSep="\n").select(
@@ -170,11 +175,11 @@ def read_records(index: DataFrame) -> DataFrame:
 
 def archived_pages(pages: DataFrame, out: str | None = None, id_col: str = "page_id") -> DataFrame:
     """Archive pages under ``out`` (a new folder in the shared one by default) and read
-    the records back, with the page's id added as ``id_col``."""
+    the records back, with the page's id added as ``id_col`` (null if it has none)."""
     spark = pages.sparkSession
     out = out or scratch_path(spark, "archives")
     write_archives(pages, f"{out}/streams", id_col)
     records = read_records(normalise_archives(spark, f"{out}/streams", out))
     kind = dict(pages.dtypes)[id_col]
-    return records.withColumns({c: F.regexp_extract(s, "^<urn:page:(.*)>$", 1).cast(kind)
+    return records.withColumns({c: F.regexp_extract(s, "^<urn:page:(.*)>$", 1).try_cast(kind)
                                 for c, s in ((id_col, "record_id"), ("refers_to", "refers_to"))})

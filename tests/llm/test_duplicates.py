@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from candlewick.llm.components import components
 from candlewick.llm.line_dedup import dedup_lines
@@ -113,3 +114,10 @@ def test_repeats_equal_brute_force(make_docs):
     for crowd in (20_000, 3, 0):
         rows = remove_repeats(make_docs(texts), length=length, crowd=crowd).orderBy("doc_id").collect()
         assert [(r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in rows] == expected
+
+
+def test_line_dedup_replaces_an_existing_count(make_docs):
+    line = "one two three four five six seven eight nine ten eleven"
+    docs = make_docs([line, line + "\nother"]).withColumn("removed_lines", F.lit("old"))
+    rows = dedup_lines(docs).orderBy("doc_id").collect()
+    assert [r["removed_lines"] for r in rows] == [0, 1] and rows[0].__fields__.count("removed_lines") == 1

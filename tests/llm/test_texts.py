@@ -232,6 +232,32 @@ def test_long_pages_take_seconds():
     assert time.monotonic() - start < 30
 
 
+def test_licence_named_in_a_very_long_line(make_docs):
+    notice = "Released under the MIT License"
+    rows = find_licences(make_docs([" " * 500 + notice, notice, "the license " * 200])).orderBy("doc_id").collect()
+    assert [r["notices"] for r in rows] == [["MIT"], ["MIT"], []]
+
+
+def test_archive_of_pages_without_id(spark, tmp_path):
+    pages = spark.createDataFrame([(None, None, "a"), (3, None, "a"), (4, None, "a")], "page_id long, url string, html string")
+    rows = archived_pages(pages, str(tmp_path / "out")).collect()
+    assert sorted((r["page_id"] or 0, r["record_type"], r["refers_to"]) for r in rows) == [
+        (0, "response", None), (3, "response", None), (4, "revisit", 3)]
+    (tmp_path / "plain").mkdir()
+    (tmp_path / "plain" / "x.warc").write_text("WARC/1.0\r\n")
+    with pytest.raises(ValueError, match="gzip"):
+        normalise_archives(spark, str(tmp_path / "plain"), str(tmp_path / "none"))
+
+
+def test_packing_ids_of_letters_that_lower_case_parts(make_docs):
+    texts = ["İ, İ. İa, aİ, İ", "Straße, ΑΣ, ǅ."]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    rows = pack_documents(make_docs(texts)).orderBy("doc_id", "start").collect()
+    for k, text in enumerate(texts):
+        found = b"".join(bytes(r["ids"]) for r in rows if r["doc_id"] == k)
+        assert np.frombuffer(found, "<u4").tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
+
+
 def test_pipeline_stages_keep_columns(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     columns, before = docs.columns, docs.count()
