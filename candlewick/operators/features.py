@@ -97,6 +97,16 @@ def lookback_split(candles: DataFrame, window: int = 10, horizon: int = 24, rati
                     (F.col("target_rn") <= floor_ratio(F.col("n"), ratio)).alias("train"))
 
 
+def class_weights(labels: DataFrame, ratio: float = 0.8, keys: Sequence[str] = SERIES) -> DataFrame:
+    """How much more a rise should count than a fall in each series, from the labels of its
+    training rows: falls per rise, 1 at least."""
+    train = F.col("rn") <= floor_ratio(F.col("n"), ratio)
+    counts = labels.groupBy(*keys).agg(F.count_if(train & (F.col("label") == 1)).alias("pos"),
+                                       F.count_if(train & (F.col("label") == 0)).alias("neg"))
+    return counts.select(*keys, "pos", "neg",
+                         F.greatest(F.lit(1.0), F.col("neg") / (F.col("pos") + F.lit(1e-6))).alias("weight"))
+
+
 def sequence_samples(rows: DataFrame, cols: Sequence[str], seq_len: int = 48,
                      ratio: float = 0.8, label_col: str | None = None,
                      keys: Sequence[str] = SERIES) -> DataFrame:

@@ -95,12 +95,7 @@ def standardize(spark: SparkSession, data_dir: str, lags: int = LAGS) -> DataFra
 
 def class_weight(spark: SparkSession, data_dir: str, ratio: float = 0.8) -> DataFrame:
     """Positive-class weight from the training rows' rise labels."""
-    labels = features.direction_label(_candles(spark, data_dir), 1)
-    train = F.col("rn") <= floor_ratio(F.col("n"), ratio)
-    g = labels.groupBy(*SERIES).agg(F.count_if(train & (F.col("label") == 1)).alias("pos"),
-                                    F.count_if(train & (F.col("label") == 0)).alias("neg"))
-    return g.select(*SERIES, "pos", "neg",
-                    F.greatest(F.lit(1.0), F.col("neg") / (F.col("pos") + F.lit(1e-6))).alias("weight"))
+    return features.class_weights(features.direction_label(_candles(spark, data_dir), 1), ratio)
 
 
 # SQL (DuckDB, tables as views under their names) stating the same

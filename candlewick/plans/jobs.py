@@ -18,7 +18,7 @@ from candlewick.models.comparison import SERIES_MODEL, compare
 from candlewick.operators import features, metrics, scaling, signals
 from candlewick.operators.series import SERIES, floor_ratio, number_rows
 from candlewick.plans.ingest import ingest_polled_bars
-from candlewick.session import scratch_path
+from candlewick.session import checkpointed, scratch_path
 from candlewick.sources import exports, reports
 from candlewick.sources.tables import read_table
 
@@ -110,7 +110,7 @@ def direct_forecast_job(spark: SparkSession, data_dir: str, out_dir: str | None
     cols = [f"{c}_s" for c in EXPORT_FEATURES]
     win = features.flat_windows(scaled, cols, window, horizon, "close_s", FILE)
     win = win.withColumn("train", F.col("target_rn") <= floor_ratio(F.col("n"), ratio))
-    win = win.select(*FILE, "time", "features", "y", "train").checkpoint()
+    win = checkpointed(win.select(*FILE, "time", "features", "y", "train"))
     forest = trees.fit_forest(win.where("train"), tree_count, seed, FILE)
     _write(forest, os.path.join(out, "model"))
     test = trees.predict_trees(forest, win.where(~F.col("train")), FILE).join(
@@ -161,13 +161,10 @@ def direction_classifier_job(spark: SparkSession, data_dir: str, out_dir: str |
     scaled = scaled.withColumns({c: F.coalesce(F.col(c), F.lit(0.0)) for c in cols})
     seqs = features.sequence_samples(scaled.withColumn("close", F.col("close_s")), cols, seq_len,
                                      ratio, "label")
-    seqs = seqs.withColumn("vec", array_to_vector(F.flatten("x"))).persist()
-    train = seqs.where(F.col("split") == "train")
-    weights = train.groupBy(*SERIES).agg(
-        F.greatest(F.lit(1.0), F.count_if(F.col("label") == 0) /
-                   (F.count_if(F.col("label") == 1) + F.lit(1e-6))).alias("pos_weight"))
-    train = train.join(weights, SERIES).withColumn(
-        "w", F.when(F.col("label") == 1, F.col("pos_weight")).otherwise(F.lit(1.0)))
+    # The nested steps are dropped before the table is stored.
+    seqs = checkpointed(seqs.select(*SERIES, "time", "split", "label", array_to_vector(F.flatten("x")).alias("vec")))
+    train = seqs.where(F.col("split") == "train").join(features.class_weights(labelled, ratio), SERIES).withColumn(
+        "w", F.when(F.col("label") == 1, F.col("weight")).otherwise(F.lit(1.0)))
     if classifier == "mlp":
         from pyspark.ml.classification import MultilayerPerceptronClassifier
         est = MultilayerPerceptronClassifier(featuresCol="vec", labelCol="label", maxIter=max_iter,
@@ -229,10 +226,9 @@ def boosted_forecast_job(spark: SparkSession, data_dir: str, out_dir: str | None
 
     out = out_dir or scratch_path(spark, "boosted_forecast")
     rows = exports.scan_exports(read_table(spark, data_dir, "bar_exports"))
-    rows = clean.dedupe_time(rows, FILE, 3600, ("open", "high", "low", "close", "tick_volume",
-                                                "spread")).persist()
+    rows = checkpointed(clean.dedupe_time(rows, FILE, 3600, ("open", "high", "low", "close", "tick_volume", "spread")))
     steps = clean.infer_step(rows, FILE)
-    filled = clean.fill_gaps(rows, steps, FILE).persist()
+    filled = checkpointed(clean.fill_gaps(rows, steps, FILE))
     samples = features.covariate_lags(filled, lags, lags, 1, "tick_volume", FILE, positions=True)
     samples = samples.withColumn("train", F.col("rn") <= floor_ratio(F.col("n") - 1, ratio) + 1)
     fit_rows = number_rows(filled.where(F.col("close").isNotNull()), FILE)
@@ -247,8 +243,8 @@ def boosted_forecast_job(spark: SparkSession, data_dir: str, out_dir: str | None
                        F.transform("future", lambda v: v.cast("double")))
         return d.withColumn("features", vec)
 
-    data = vectorize(samples).withColumn("y_true", F.col("y")).withColumn(
-        "y", (F.col("y") - F.col("close_min")) / _span("close_min", "close_max")).checkpoint()
+    data = checkpointed(vectorize(samples).withColumn("y_true", F.col("y")).withColumn(
+        "y", (F.col("y") - F.col("close_min")) / _span("close_min", "close_max")))
     model = trees.fit_boosted(data.where("train"), preset, seed, FILE)
     _write(model, os.path.join(out, "model"))
     test = trees.predict_trees(model, data.where(~F.col("train")), FILE).select(
@@ -334,12 +330,12 @@ def sequence_forecast_job(spark: SparkSession, data_dir: str, out_dir: str | Non
         *SERIES, F.col("_t.time").alias("date"), F.col("_t.close").alias("y_true"),
         (F.col("prediction") * _span("close_min", "close_max") + F.col("close_min")).alias("model_pred"),
         (F.col("origin_close") + F.col("h") * (F.col("origin_close") - F.col("_y1")) /
-         (F.col("rn") - 1)).alias("drift_pred")).persist()
+         (F.col("rn") - 1)).alias("drift_pred")).checkpoint()
     both = (pred.select(*SERIES, "date", "y_true", F.col("model_pred").alias("y_pred"),
                         F.lit("model").alias("model"))
             .unionByName(pred.select(*SERIES, "date", "y_true", F.col("drift_pred").alias("y_pred"),
                                      F.lit("drift").alias("model"))))
     _write(metrics.forecast_errors(both), os.path.join(out, "backtest"))
-    report = _accuracy_report(both, [*SERIES, "model"], "date").persist()
+    report = _accuracy_report(both, [*SERIES, "model"], "date").checkpoint()
     report.write.mode("overwrite").json(os.path.join(out, "run_report"))
     return report.select(*SERIES, "model", "mae", "rmse", "mape", "smape", "direction_acc")

@@ -15,7 +15,7 @@ from candlewick.models.knn_approx import knn_approx_predict
 from candlewick.operators import features, metrics, scaling
 from candlewick.operators.series import (SERIES, block_window, floor_ratio, native_rows,
                                          series_rows, spread_blocks)
-from candlewick.session import scratch_path
+from candlewick.session import checkpointed, scratch_path
 from candlewick.sources.tables import read_table
 
 LAGS = 8
@@ -130,7 +130,7 @@ def next_value(spark: SparkSession, data_dir: str, lags: int = LAGS) -> DataFram
     samples, stats = _samples(spark, data_dir, lags)
     train = samples.where("train")
     windows = newest_windows(candles, stats, lags).join(samples.select(*SERIES).distinct(), SERIES,
-                                                        "left_semi").persist()
+                                                        "left_semi").checkpoint()
     outs = []
     for name in ("linear", "knn"):
         fitted = forecasters.fit_model(name, train, lags)
@@ -233,7 +233,7 @@ def backtest_vs_drift(spark: SparkSession, data_dir: str, horizon: int = 1, stri
     """Five error metrics for the backtested model and the drift baseline on
     the same rows; writes the backtest rows and a run report."""
     candles = _candles(spark, data_dir)
-    bt = backtest_rows(spark, candles, horizon, stride).persist()
+    bt = checkpointed(backtest_rows(spark, candles, horizon, stride))
     first = series_rows(candles, []).where(F.col("rn") == 1).select(*SERIES, F.col("close").alias("_y1"))
     drift = (bt.join(first, SERIES)
              .withColumn("y_pred", F.col("origin_close") + F.lit(float(horizon)) *
@@ -242,12 +242,12 @@ def backtest_vs_drift(spark: SparkSession, data_dir: str, horizon: int = 1, stri
     model_rows = bt.join(drift.select(*SERIES, "date"), [*SERIES, "date"], "left_semi")
     both = (model_rows.withColumn("model", F.lit("model"))
             .unionByName(drift.withColumn("model", F.lit("drift"))))
-    scored = both.select(*SERIES, "model", "date", F.col("y").alias("y_true"), "y_pred").persist()
+    scored = both.select(*SERIES, "model", "date", F.col("y").alias("y_true"), "y_pred").checkpoint()
     keys = [*SERIES, "model"]
     reg = metrics.regression_metrics(scored, keys).select(*keys, "mae", "rmse")
     pct = metrics.percentage_errors(scored, keys).select(*keys, "mape", "smape")
     dd = metrics.diff_direction(scored, keys, "date").select(*keys, F.col("accuracy").alias("direction_acc"))
-    report = reg.join(pct, keys).join(dd, keys, "left").persist()
+    report = reg.join(pct, keys).join(dd, keys, "left").checkpoint()
     out = out_dir or scratch_path(spark, "backtest")
     _errors(both.withColumnRenamed("y", "y")).select(*keys, "date", "y", "y_pred", "abs_error", "ape_pct") \
         .write.mode("overwrite").parquet(os.path.join(out, "backtest_rows"))

@@ -8,7 +8,7 @@ import tempfile
 import threading
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution (runtime
 # broadcast of small per-series tables, skew-join splitting of hot series,
@@ -60,6 +60,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.removeprefix("file:")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows, computed once and kept in the shared checkpoint folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one run."""
     return os.path.join(checkpoint_root(spark), "work", f"{name}-{uuid.uuid4().hex[:12]}")

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from candlewick.models import forecasters, growth, trees
 from candlewick.models.comparison import compare
 from candlewick.operators import features, scaling
-from candlewick.plans import jobs
+from candlewick.plans import jobs, lag_models, store
 from candlewick.session import scratch_path
+from candlewick.sources import jdbc
 from candlewick.sources.tables import BAR_POLLS
 from candlewick.streaming import live_signals, retrain
 from tests.test_models import START, make_candles, random_walks, write_dir
@@ -174,3 +175,40 @@ def test_retraining_equals_a_batch_fit_for_all_models(spark):
         assert got[model]["next_pred"] == pytest.approx(row["next_pred"], rel=1e-9)
         assert got[model]["rmse"] == pytest.approx(row["rmse"], rel=1e-9)
         assert got[model]["rank"] == row["rank"]
+
+
+def test_step_models_learn_a_daily_cycle(spark):
+    # A made-up price that repeats every day, with a little noise.
+    rng = np.random.default_rng(3)
+    closes = 100 + 5 * np.sin(np.arange(400) * 2 * np.pi / 24) + rng.normal(0, 0.1, 400)
+    candles = make_candles(spark, {"P": closes, "SHORT": closes[:30]})
+    rows = {r["step"]: r for r in lag_models.step_forecast(candles, 13)[1].collect()}
+    assert sorted(rows) == list(range(1, 14)) and rows[12]["rmse"] < 0.2 * rows[12]["naive_rmse"]
+    m = int(0.8 * 399) + 1
+    assert [rows[h]["scored"] for h in (1, 13)] == [400 - 1 - m + 1, 400 - 13 - m + 1]
+    naive = np.sqrt(np.mean((closes[m - 1 + 12 :] - closes[m - 1 : 400 - 12]) ** 2))
+    assert rows[12]["naive_rmse"] == pytest.approx(naive)
+    assert rows[3]["time"] == START + dt.timedelta(hours=402)
+    fewer = {r["step"]: r for r in lag_models.step_forecast(candles, 2)[1].collect()}
+    assert {h: rows[h]["value_pred"] for h in (1, 2)} == {h: r["value_pred"] for h, r in fewer.items()}
+
+
+def test_database_reads_hold_similar_row_counts():
+    day = dt.date(2024, 1, 1)
+    counts = [(day + dt.timedelta(days=k), n) for k, n in enumerate([5, 5, 40, 1, 1, 1, 9])]
+    ranges = jdbc.read_ranges(counts, 10)
+    assert len(ranges) == 7 and ranges[0] == "\"time\" < {ts '2024-01-03 00:00:00'}"
+    assert ranges[1].endswith("< {ts '2024-01-03 06:00:00'}") and ranges[-1].startswith("\"time\" >= {ts '2024-01-07")
+    assert all(a.split("{")[-1] == b.split("{")[1].split(" AND")[0] for a, b in zip(ranges, ranges[1:]))
+    assert jdbc.read_ranges(counts[:1], 10) == ["1 = 1"]
+
+
+def test_skewed_table_reads_back_whole(spark):
+    candles = make_candles(spark, random_walks(n=60))
+    url = "jdbc:derby:memory:skewed;create=true"
+    jdbc.ensure_table(spark, url, "CANDLES", store.DERBY_DRIVER)
+    jdbc.write_candles(candles, url, "CANDLES", store.DERBY_DRIVER)
+    back = jdbc.read_candles(spark, url, "CANDLES", store.DERBY_DRIVER, rows_per_read=20)
+    sizes = [r["n"] for r in back.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
+    assert back.exceptAll(candles).isEmpty() and sum(sizes) == 120
+    assert len(sizes) >= 6 and max(sizes) <= 30
