@@ -72,16 +72,21 @@ def grow_forest(x: np.ndarray, y: np.ndarray, seeds: list[list[int]]) -> tuple[n
 
 
 def grow_boosted(x: np.ndarray, y: np.ndarray, rounds: int, rate: float, depth: int, least_rows: int = 1,
-                 rows_share: float = 1.0, features_share: float = 1.0, seed: int = 42) -> tuple[np.ndarray, np.ndarray]:
+                 rows_share: float = 1.0, features_share: float = 1.0, held_out: float = 0.0, patience: int = 20,
+                 seed: int = 42) -> tuple[np.ndarray, np.ndarray]:
     """Trees of at most ``depth`` levels, each fitted to what the ones before leave over, on
-    histograms of at most ``MOST_BINS`` bins. The first tree is the mean."""
+    histograms of at most ``MOST_BINS`` bins. The first tree is the mean.
+
+    With ``held_out``, that share of the last rows is not learnt from: growth stops when their error
+    has not fallen for ``patience`` trees, and the trees after the lowest error go."""
     m, features = x.shape
+    learnt = m - int(held_out * m)
     rng = np.random.default_rng(seed)
     cuts = []
     for column in x.T:
-        values = np.unique(column)
+        values = np.unique(column[:learnt])
         if len(values) > MOST_BINS:
-            values = np.unique(np.quantile(column, np.linspace(0, 1, MOST_BINS), method="nearest"))
+            values = np.unique(np.quantile(column[:learnt], np.linspace(0, 1, MOST_BINS), method="nearest"))
         cuts.append(values[:-1] + np.diff(values) / 2)
     bins = max(len(c) for c in cuts) + 1
     code = np.stack([np.searchsorted(c, column) for c, column in zip(cuts, x.T)], axis=1)
@@ -91,13 +96,15 @@ def grow_boosted(x: np.ndarray, y: np.ndarray, rounds: int, rate: float, depth:
     place = code + np.arange(features) * bins
     inner = 2**depth - 1
     heap = np.arange(inner)
-    left_over = y - y.mean()
-    found = [_leaves(0, np.array([y.mean()]))]
+    mean = y[:learnt].mean()
+    left_over = y - mean
+    found = [_leaves(0, np.array([mean]))]
+    losses = [np.mean(left_over[learnt:] ** 2)] if learnt < m else []
     for n in range(rounds):
         first = 1 + n * (2 * inner + 1)
         tree = _leaves(first, np.zeros(2 * inner + 1))
         tree["left"][:inner], tree["right"][:inner] = first + 2 * heap + 1, first + 2 * heap + 2
-        used = np.flatnonzero(rng.random(m) < rows_share) if rows_share < 1 else slice(None)
+        used = np.flatnonzero(rng.random(learnt) < rows_share) if rows_share < 1 else slice(learnt)
         open_ = rng.permutation(features)[: max(1, round(features_share * features))]
         node, rest = np.zeros(m, np.int64), left_over[used]
         if not len(rest):
@@ -127,7 +134,12 @@ def grow_boosted(x: np.ndarray, y: np.ndarray, rounds: int, rate: float, depth:
         tree["value"][inner:] = values
         left_over = left_over - values[node]
         found.append(tree)
-    roots = np.r_[0, 1 + np.arange(rounds) * (2 * inner + 1)].astype(np.int32)
+        if losses:
+            losses.append(np.mean(left_over[learnt:] ** 2))
+            if n >= patience + (best := int(np.argmin(losses))):
+                found = found[: best + 1]
+                break
+    roots = np.r_[0, 1 + np.arange(len(found) - 1) * (2 * inner + 1)].astype(np.int32)
     return roots, np.concatenate(found)
 
 

@@ -276,17 +276,19 @@ def boosted_forecast_job(spark: SparkSession, data_dir: str, out_dir: str | None
                     "direction_acc", "next_time", "next_pred"))
 
 
+#: Growth ends by the error on the newest fifth of the training origins, long before this many rounds.
+SEQUENCE_BOOSTING = {"rounds": 5000, "rate": 0.1, "depth": 4, "least_rows": 5, "held_out": 0.2}
+
+
 def sequence_forecast_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           input_len: int = 48, output_len: int = 12, ratio: float = 0.8,
-                          max_iter: int = 60, seed: int = 42) -> DataFrame:
+                          seed: int = 42) -> DataFrame:
     """Per H1 series: a scaled 48-in, 12-out forecaster with calendar and
-    volume covariates. One boosted model takes the input window, the step
-    ahead and the target bar's calendar; fitting stops when the loss on the
+    volume covariates. Each step ahead has its own boosted trees over the same
+    window and the target bar's calendar; fitting stops when the loss on the
     newest fifth of the training origins stops improving. It is backtested
     from every 12th origin after training against the drift baseline on the
     same rows, and saved with its scaler and run report."""
-    from pyspark.ml.regression import GBTRegressor
-
     from candlewick.operators.series import block_window, native_rows, spread_blocks
 
     out = out_dir or scratch_path(spark, "sequence_forecast")
@@ -309,26 +311,23 @@ def sequence_forecast_job(spark: SparkSession, data_dir: str, out_dir: str | Non
              "close_s", "close", "time", F.col("hour").cast("double").alias("hour"),
              F.col("dow").cast("double").alias("dow"), F.col("month").cast("double").alias("month")))
              .over(w.rowsBetween(1, output_len))))
-    origins = native_rows(d.where((F.col("rn") >= input_len) & (F.col("rn") + output_len <= F.col("n"))))
-    long = origins.select(*SERIES, "rn", "n", "s", F.col("time").alias("origin_time"),
-                          F.col("close").alias("origin_close"), "close_min", "close_max", "_in",
-                          F.posexplode("_out").alias("_h", "_t"))
-    long = long.withColumn("h", F.col("_h") + 1).withColumn(
-        "vec", array_to_vector(F.concat("_in", F.array(F.col("h").cast("double"), F.col("_t.hour"),
-                                                       F.col("_t.dow"), F.col("_t.month")))))
-    long = long.withColumn("label", F.col("_t.close_s"))
-    train = long.where(F.col("rn") + output_len <= F.col("s"))
-    cut = floor_ratio(F.col("s") - output_len, 0.8)
-    train = train.withColumn("is_val", F.col("rn") > cut)
-    gbt = GBTRegressor(featuresCol="vec", labelCol="label", seed=seed, maxIter=max_iter,
-                       stepSize=0.1, maxDepth=5, validationIndicatorCol="is_val", validationTol=0.001)
-    model = gbt.fit(train.select("vec", "label", "is_val"))
-    model.write().overwrite().save(os.path.join(out, "model"))
+    # A window is stored once, not for each step.
+    origins = checkpointed(native_rows(d.where((F.col("rn") >= input_len) & (F.col("rn") + output_len <= F.col("n")))).select(
+        *SERIES, "rn", "s", "time", F.col("close").alias("origin_close"), "close_min", "close_max", "_in", "_out"))
+
+    def by_step(windows: DataFrame) -> DataFrame:
+        return windows.select("*", F.posexplode("_out").alias("_h", "_t")).withColumns({
+            "h": F.col("_h") + 1, "y": F.col("_t.close_s"),
+            "features": F.concat("_in", F.array("_t.hour", "_t.dow", "_t.month"))}).drop("_in", "_out")
+
+    keys = [*SERIES, "h"]
+    model = trees.fit_boosted(by_step(origins.where(F.col("rn") + output_len <= F.col("s"))), SEQUENCE_BOOSTING, seed, keys)
+    _write(model, os.path.join(out, "model"))
     first = rows.where(F.col("rn") == 1).select(*SERIES, F.col("close").alias("_y1"))
-    bt = long.where((F.col("rn") >= F.col("s")) & (F.pmod(F.col("rn") - F.col("s"), F.lit(output_len)) == 0))
-    pred = model.transform(bt).join(first, SERIES).select(
+    bt = by_step(origins.where((F.col("rn") >= F.col("s")) & (F.pmod(F.col("rn") - F.col("s"), F.lit(output_len)) == 0)))
+    pred = trees.predict_trees(model, bt, keys).join(first, SERIES).select(
         *SERIES, F.col("_t.time").alias("date"), F.col("_t.close").alias("y_true"),
-        (F.col("prediction") * _span("close_min", "close_max") + F.col("close_min")).alias("model_pred"),
+        (F.col("y_pred") * _span("close_min", "close_max") + F.col("close_min")).alias("model_pred"),
         (F.col("origin_close") + F.col("h") * (F.col("origin_close") - F.col("_y1")) /
          (F.col("rn") - 1)).alias("drift_pred")).checkpoint()
     both = (pred.select(*SERIES, "date", "y_true", F.col("model_pred").alias("y_pred"),

@@ -212,3 +212,20 @@ def test_skewed_table_reads_back_whole(spark):
     sizes = [r["n"] for r in back.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
     assert back.exceptAll(candles).isEmpty() and sum(sizes) == 120
     assert len(sizes) >= 6 and max(sizes) <= 30
+
+
+def test_growth_stops_at_the_lowest_held_out_error():
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(300, 2))
+    y = np.sign(x[:, 0]) + rng.normal(0, 0.5, 300)
+    roots, nodes = growth.grow_boosted(x, y, 400, 0.1, 3, held_out=0.3, patience=15)
+    whole = growth.grow_boosted(x[:210], y[:210], len(roots) + 15, 0.1, 3)
+    errors = [np.mean((growth.summed(whole[0][:k], whole[1], x[210:]) - y[210:]) ** 2) for k in range(1, len(roots) + 15)]
+    assert 1 < len(roots) == np.argmin(errors) + 1 < 400
+
+
+def test_sequence_forecaster_beats_drift_on_a_cycle(spark):
+    # A made-up price that repeats every day, with a little noise.
+    closes = 100 + 5 * np.sin(np.arange(500) * 2 * np.pi / 24) + np.random.default_rng(3).normal(0, 0.1, 500)
+    rows = {r["model"]: r for r in jobs.sequence_forecast_job(spark, write_dir(spark, make_candles(spark, {"P": closes}))).collect()}
+    assert rows["model"]["rmse"] < 0.2 * rows["drift"]["rmse"]
