@@ -108,6 +108,21 @@ def forward_fill(df: DataFrame, col: str, out_col: str, keys: Sequence[str] = SE
             .drop("_tb", "_carry", "_sfirst"))
 
 
+def max_before(df: DataFrame, col: str, out_col: str, time_col: str = "time", tie_cols: Sequence[str] = (),
+               keys: Sequence[str] = SERIES, block_seconds: int | None = None) -> DataFrame:
+    """``out_col``: the greatest ``col`` of the rows before each row of its series, null if there is
+    none. Time blocks are summed up first, so that no window holds more than one of them."""
+    keys = list(keys)
+    block = F.floor(F.unix_seconds(time_col) / F.lit(block_seconds or TIME_BLOCK_SECONDS))
+    d = df.withColumn("_tb", F.coalesce(block, F.lit(-(2 ** 62))))
+    before = Window.partitionBy(*keys).orderBy("_tb").rowsBetween(Window.unboundedPreceding, -1)
+    carried = d.groupBy(*keys, "_tb").agg(F.max(col).alias("_most")).select(
+        *keys, "_tb", F.max("_most").over(before).alias("_carry"))
+    inner = Window.partitionBy(*keys, "_tb").orderBy(time_col, *tie_cols).rowsBetween(Window.unboundedPreceding, -1)
+    return (d.join(carried, [*keys, "_tb"])
+            .withColumn(out_col, F.greatest(F.max(col).over(inner), F.col("_carry"))).drop("_tb", "_carry"))
+
+
 def series_rows(candles: DataFrame, cols: Sequence[str] = ("close",),
                 keys: Sequence[str] = SERIES) -> DataFrame:
     """Candles with a non-null close, numbered ``rn`` by time with length ``n``."""
