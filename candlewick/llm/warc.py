@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlewick.llm.stored import stored
 from candlewick.llm.workers import prepare_workers
 from candlewick.session import scratch_path
 
@@ -44,8 +45,10 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     """
     rows = pages.select(F.col(id_col).alias("id"), F.regexp_replace(F.coalesce(url_col, F.lit("")), r"\s", "%20").alias("url"),
                         F.coalesce(html_col, F.lit("")).alias("html")).withColumn("digest", base32_sha1(F.col("html")))
-    first = rows.groupBy("digest").agg(F.min("id").alias("first"))
-    rows = rows.join(first, "digest").withColumn("again", F.coalesce(F.col("id") != F.col("first"), F.lit(False)))
+    # Stored, so that Spark knows its size and need not shuffle the pages if few are copies.
+    first = stored(rows.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"),
+                   "copied-pages")
+    rows = rows.join(first, "digest", "left").withColumn("again", F.coalesce(F.col("id") != F.col("first"), F.lit(False)))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
                     F.octet_length("html"), F.lit("\r\n\r\n"))
     rows = rows.withColumn("block", F.concat(http, F.when(F.col("again"), "").otherwise(F.col("html"))))
