@@ -26,6 +26,8 @@ _BASE = np.uint64(0xD6E8FEB86659FD93)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _SEGMENT = 1 << 20
 _ROWS = 20_000
+#: Rows that a task gathers before it compares them, whole cores at a time.
+_HELD = 4_000
 _AROUND = ["core", "key", "at", "alone", "crowded", "before", "after"]
 _powers: list[np.ndarray] = []
 
@@ -117,7 +119,7 @@ def _surroundings(length: int):
                     at, core = p["at"], p["at"] + length - width
                     rows.append((p["core"], key, at, p["alone"], p["crowded"], raw[max(at - width + 1, 0) : at][::-1],
                                  raw[core : core + width]))
-                if len(rows) >= _ROWS:
+                if len(rows) >= _HELD:
                     yield pd.DataFrame(rows, columns=_AROUND)
                     rows = []
             yield pd.DataFrame(rows, columns=_AROUND)
@@ -188,7 +190,7 @@ def _resolve(length: int):
         held = None
         for batch in batches:
             held = batch if held is None else pd.concat([held, batch])
-            if len(held) >= _ROWS:
+            if len(held) >= _HELD:
                 # The last core may go on in the next batch.
                 done = held["core"].to_numpy() != held["core"].iloc[-1]
                 if done.any():
