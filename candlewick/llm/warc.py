@@ -29,10 +29,11 @@ _PAYLOAD = ("record_id string, record_type string, uri string, refers_to string,
 def base32_sha1(value: Column) -> Column:
     """SHA-1 in upper-case base32, as archives write it: four digits for every five
     hexadecimal ones."""
-    parts = F.transform(F.sequence(F.lit(0), F.lit(7)), lambda k: F.lpad(
-        F.conv(F.substring(F.sha1(value), k * 5 + 1, F.lit(5)), 16, 32), 4, "0"))
-    return F.translate(F.array_join(parts, ""), "0123456789ABCDEFGHIJKLMNOPQRSTUV",
-                       "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    # Bound to a variable, the digest is computed once and not for each part.
+    whole = F.transform(F.array(F.sha1(value)), lambda digest: F.array_join(
+        F.transform(F.sequence(F.lit(0), F.lit(7)), lambda k: F.lpad(
+            F.conv(F.substring(digest, k * 5 + 1, F.lit(5)), 16, 32), 4, "0")), ""))
+    return F.translate(whole[0], "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
 def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url",
