@@ -11,7 +11,8 @@ import hashlib
 import heapq
 import os
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -54,7 +55,7 @@ class WordTokenizer:
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def _encode_words(self, words: Sequence[str]) -> list[bytes]:
         """The ids of words made of letters, encoded as one text and parted again."""
         ids = self._encode(" ".join(words))
         ends = 4 * (np.flatnonzero(self.ends[ids]) + 1)
@@ -63,40 +64,40 @@ class WordTokenizer:
         raw = ids.tobytes()
         return [raw[i:k] for i, k in zip([0, *ends.tolist()], ends.tolist())]
 
-    def _learn(self, words: set[bytes]) -> None:
-        marked, plain = [], set()
-        for word in words:
-            text = word.decode("utf-8", "surrogatepass")
+    def _learn(self, words: list[bytes]) -> None:
+        joined = b" ".join(words).decode("utf-8", "surrogatepass")
+        plain, marked, others = [], [], []
+        for word, text, lower in zip(words, joined.split(" "), joined.lower().split(" ")):
+            if lower.isalpha():
+                plain.append((word, text))
             # A mark after a letter is a word of its own, unless lower-casing parts the letter.
-            mark = self.marks.get(text[-1]) if text[-2:-1].lower().isalpha() else None
-            stem = text[:-1] if mark else text
-            if stem.lower().isalpha():
-                plain.add(stem)
-                if mark:
-                    marked.append((word, word[:-1], mark))
+            elif text[-1] in self.marks and lower[:-1].isalpha():
+                marked.append((word, word[:-1], self.marks[text[-1]]))
+                if word[:-1] not in self.known:
+                    plain.append((word[:-1], text[:-1]))
             else:
-                self.known[word] = self._encode(text).tobytes()
-        new = [w for w in plain if w.encode("utf-8", "surrogatepass") not in self.known]
-        for k in range(0, len(new), 1000):
-            part = new[k : k + 1000]
-            self.known.update(zip([w.encode("utf-8", "surrogatepass") for w in part], self._encode_words(part)))
+                others.append((word, text))
+        for k in range(0, len(plain), 1000):
+            names, texts = zip(*plain[k : k + 1000])
+            self.known.update(zip(names, self._encode_words(texts)))
         for word, stem, mark in marked:
             self.known[word] = self.known[stem] + mark
+        for k in range(0, len(others), 1000):
+            names, texts = zip(*others[k : k + 1000])
+            found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            self.known.update((name, np.array(f.ids, "<u4").tobytes()) for name, f in zip(names, found))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as unsigned little-endian 32-bit integers."""
         texts_words = [t.encode("utf-8", "surrogatepass").lower().replace(b"\n", b" ").split(b" ") for t in texts]
-        found = [list(map(self.known.get, words)) for words in texts_words]
-        missing = {w for words, ids in zip(texts_words, found) if None in ids for w, i in zip(words, ids) if i is None}
-        if missing:
-            self._learn(missing)
-            found = [list(map(self.known.__getitem__, words)) if None in ids else ids
-                     for words, ids in zip(texts_words, found)]
-            if len(self.known) > _KNOWN_WORDS:
-                short = {w: ids for w, ids in self.known.items() if len(w) <= _SHORT_WORD}
-                self.known = short if 2 * len(short) < _KNOWN_WORDS else {b"": b""}
-        return [self._encode(t).tobytes() if any(s in t for s in self.special) else b"".join(ids)
-                for t, ids in zip(texts, found)]
+        if new := set(chain.from_iterable(texts_words)).difference(self.known):
+            self._learn(list(new))
+        found = [self._encode(t).tobytes() if any(s in t for s in self.special)
+                 else b"".join(map(self.known.__getitem__, words)) for t, words in zip(texts, texts_words)]
+        if len(self.known) > _KNOWN_WORDS:
+            short = {w: ids for w, ids in self.known.items() if len(w) <= _SHORT_WORD}
+            self.known = short if 2 * len(short) < _KNOWN_WORDS else {b"": b""}
+        return found
 
 
 class _Pool:
