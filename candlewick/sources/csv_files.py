@@ -3,15 +3,16 @@
 Bar exports and training logs are read as text under a declared schema:
 every field stays a string until the parsing operators decide what it is,
 and each row keeps the file it came from and its line number (the header is
-line 1), which is what later steps deduplicate and order by. Each file is
-read whole by one task (files are the unit of parallelism) and split into
-lines there; the CSV fields are parsed with Spark's CSV parser, so quoted
-fields such as ``"1,5"`` stay one field.
+line 1), which is what later steps deduplicate and order by. A large file is
+read by many tasks, a split each; the lines of every split are counted first,
+and a line's number is its place in its split after all earlier splits. The
+CSV fields are parsed with Spark's CSV parser, so quoted fields such as
+``"1,5"`` stay one field.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick.sources.tables import TRAINING_LOG
@@ -23,12 +24,20 @@ LOG_ALIASES = {"lr-Adam": "lr_adam", "lr-AdamW": "lr_adamw"}
 
 
 def csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name``, ``line_no`` and ``line`` for every non-empty line."""
-    files = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("file_name"), "value")
-    lines = files.select("file_name", F.posexplode(F.split("value", r"\r?\n")).alias("_i", "line"))
-    return (lines.where(F.length("line") > 0)
-            .select("file_name", (F.col("_i") + 1).cast("bigint").alias("line_no"), "line"))
+    """``file_name``, ``line_no`` and ``line`` for every non-empty line.
+
+    Lines end with ``\\n`` or ``\\r\\n``. Splits are read twice, to count and to number their lines,
+    so the files must not change meanwhile."""
+    split = ["file_name", "_start"]
+    # Ids rise by one from line to line of a split.
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.input_file_name().alias("file_name"), F.input_file_block_start().alias("_start"),
+        F.monotonically_increasing_id().alias("_id"), F.regexp_replace("value", r"\r$", "").alias("line"))
+    earlier = Window.partitionBy("file_name").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.groupBy(*split).agg(F.min("_id").alias("_first"), F.count("*").alias("_lines")).select(
+        *split, "_first", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"))
+    return (lines.where(F.length("line") > 0).join(splits, split)
+            .select("file_name", (F.col("_before") + F.col("_id") - F.col("_first") + 1).alias("line_no"), "line"))
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:

@@ -32,6 +32,25 @@ def test_export_files_read_back(spark, sf01):
     assert {tuple(r) for r in got.collect()} == expected
 
 
+def test_a_large_file_is_read_by_many_tasks(spark):
+    folder = tempfile.mkdtemp(prefix="candlewick-split-")
+    # Made-up lines: empty ones, both line ends, one longer than several splits, no end after the last.
+    texts = {"a.csv": ["" if k % 97 == 0 else f"{k}," + "x" * (k % 50) for k in range(1, 20_000)],
+             "b.csv": ["head", "y" * 100_000, "", "tail"], "c.csv": [""]}
+    for name, lines in texts.items():
+        with open(os.path.join(folder, name), "w", newline="") as fh:
+            fh.write(("\r\n" if name == "a.csv" else "\n").join(lines))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        assert spark.read.text(folder).rdd.getNumPartitions() > 20
+        got = csv_files.csv_lines(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    want = [(name, k, line) for name, lines in texts.items() for k, line in enumerate(lines, 1) if line]
+    assert sorted((os.path.basename(r.file_name), r.line_no, r.line) for r in got) == sorted(want)
+
+
 def test_training_log_files(spark):
     folder = tempfile.mkdtemp(prefix="candlewick-log-")
     # A made-up sparse training log in the layout such files have.
