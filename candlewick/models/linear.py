@@ -52,6 +52,16 @@ def gram_stats(samples: DataFrame, size: int, x_col: str = "z", y_col: str = "y"
         F.array(*[F.col(f"_sxx{i}_{j}") for i in range(size) for j in range(i, size)]).alias("sxx"))
 
 
+def summed(samples: DataFrame, size: int, x_col: str, y_col: str, keys: Sequence[str]) -> DataFrame:
+    """``gram_stats`` as one array ``sums`` of ``sums_length(size)`` numbers, which windows can add up."""
+    return gram_stats(samples, size, x_col, y_col, keys).select(
+        *keys, F.concat(F.array("m", "sy", "syy"), "sx", "sxy", "sxx").alias("sums"))
+
+
+def sums_length(size: int) -> int:
+    return 3 + 2 * size + size * (size + 1) // 2
+
+
 def _unpack(sxx, size: int) -> np.ndarray:
     g = np.zeros((size, size))
     g[np.triu_indices(size)] = np.asarray(sxx, dtype=float)

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.models.linear import LINEAR_MODELS, gram_stats
+from candlewick.models.linear import LINEAR_MODELS, summed, sums_length
 from candlewick.operators import features
 from candlewick.operators.series import SERIES, floor_ratio
 from candlewick.session import checkpointed, ship_package
@@ -62,9 +62,7 @@ def _unpack(values, side: int) -> np.ndarray:
 
 def _sums_before(samples: DataFrame, lags: int, keys: Sequence[str]) -> DataFrame:
     """Per holdout block: the sums of all earlier samples (``before``) and of the training samples (``base``)."""
-    stats = gram_stats(samples, lags, "x", "target", [*keys, "block"]).select(
-        *keys, "block", F.concat(F.array("m", "sy", "syy"), "sx", "sxy", "sxx").alias("sums"))
-    count = 3 + 2 * lags + lags * (lags + 1) // 2
+    stats, count = summed(samples, lags, "x", "target", [*keys, "block"]), sums_length(lags)
     series = Window.partitionBy(*keys)
     earlier = series.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     return stats.select(
