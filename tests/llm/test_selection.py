@@ -163,6 +163,26 @@ def test_negatives_over_several_blocks(spark, monkeypatch):
     test_negatives_equal_plain_scores(spark, monkeypatch)
 
 
+def test_negatives_with_large_components(spark):
+    # Made-up vectors: all large, or a few of them.
+    rng = np.random.default_rng(9)
+    labels, ids = rng.integers(0, 3, 120), np.arange(120)
+    vectors = rng.normal(size=(120, 12)).astype(np.float32) + 1
+    some = np.where(ids % 11 == 0, 5000, 1)[:, None].astype(np.float32)
+    for size in (np.float32(1e5), some):
+        rows = [(k, v.tolist(), int(n)) for k, v, n in zip(range(120), vectors * size, labels)]
+        table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+        expected = plain_negatives(ids, labels, (vectors * size).astype(np.float64))
+        assert {tuple(r) for r in mine_negatives(table, F.col("vec_id") % 5 == 0).collect()} == expected and expected
+
+
+def test_scores_are_exact_up_to_64_bits():
+    a = np.array([[2.0**40, 3, 1], [1, 2, 3], [2.0**62, 2.0**62, 0]])
+    b = np.array([[2.0**20, 5, 7], [1, -1, 2.0**90], [4, -4, 9]])
+    exact = [[max(-hard_negatives.LIMIT, min(hard_negatives.LIMIT, sum(int(x) * int(y) for x, y in zip(p, q)))) for q in b] for p in a]
+    assert hard_negatives.exact_scores(a, b).tolist() == exact
+
+
 def test_segment_bounds_hold_every_score():
     rng = np.random.default_rng(8)
     a, b = (rng.integers(-300, 300, (50, 37)) for _ in range(2))
