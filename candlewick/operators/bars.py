@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.timeframes import floor_to_step
+from candlewick.session import checkpointed
 
 TICK_COLS = ["tick_id", "symbol", "ts", "bid", "ask", "last", "volume", "conditions", "received_at"]
 
@@ -68,85 +69,99 @@ def bars_from_ticks(ticks: DataFrame, step="1 h", deduplicate: bool = True) -> D
 
 
 def _median_without(middle: Column, m: Column, own_idx: Column) -> Column:
-    """Median of a group of ``m`` sorted values given only its middle order
-    statistics (``middle``: 0-based index -> value), leaving out the value at
-    ``own_idx`` when that is not null."""
+    """Median of a group of ``m`` sorted values given only its middle values (``middle``: each with
+    the 0-based positions ``lo`` to ``hi`` that it holds), leaving out the value at ``own_idx`` when
+    that is not null."""
     remove = own_idx.isNotNull()
     k = m - F.when(remove, 1).otherwise(0)
     i = F.coalesce(own_idx, m + 1)
 
     def at(j: Column) -> Column:
-        return F.element_at(middle, F.when(j < i, j).otherwise(j + 1).cast("int"))
+        place = F.when(j < i, j).otherwise(j + 1)
+        return F.get(F.filter(middle, lambda e: (e["lo"] <= place) & (place <= e["hi"])), F.lit(0))["last"]
 
     lo = F.floor((k - 1) / 2)
     hi = F.floor(k / 2)
     return F.when(k > 0, (at(lo) + at(hi)) / 2)
 
 
+def _off_prices(trades: DataFrame, off_factor: float) -> DataFrame:
+    """Prices far off the median of their symbol and minute, from ``trades`` with the number ``_cnt`` of
+    trades at each price: ``_off_own`` leaves out one trade at the price itself, ``_off`` none."""
+    group = ["symbol", "_minute"]
+    by_price = Window.partitionBy(*group).orderBy("last")
+    prices = trades.groupBy(*group, "last").agg(F.sum("_cnt").alias("_cnt")).withColumns({
+        "_before": F.coalesce(F.sum("_cnt").over(
+            by_price.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+        "_m": F.sum("_cnt").over(Window.partitionBy(*group))})
+    lo = F.greatest(F.col("_before"), F.floor((F.col("_m") - 2) / 2))
+    hi = F.least(F.col("_before") + F.col("_cnt") - 1, F.floor(F.col("_m") / 2) + 1)
+    held = F.when(lo <= hi, F.struct(lo.alias("lo"), hi.alias("hi"), "last"))
+    prices = prices.withColumn("_mid", F.collect_list(held).over(Window.partitionBy(*group)))
+
+    def off(own_idx: Column) -> Column:
+        med = _median_without(F.col("_mid"), F.col("_m"), own_idx)
+        return F.coalesce((F.col("last") > off_factor * med) | (F.col("last") < med / off_factor), F.lit(False))
+
+    own = off(F.when(F.col("_cnt") > 0, F.col("_before")))
+    return prices.select(*group, "last", own.alias("_off_own"), off(F.lit(None).cast("bigint")).alias("_off")).where(
+        "_off_own or _off")
+
+
 def tick_quality(ticks: DataFrame, off_factor: float = 2.0) -> DataFrame:
     """Delivered ticks with at least one flag: repeat, crossed, no_quote,
     off_price (more than ``off_factor`` times, or under its inverse, the
     median trade price of the symbol's other trades in the same minute).
 
-    Every step is an aggregation, so neither a much-repeated tick_id nor a
-    busy minute lands whole in one task:
+    Few ticks have a flag, so few are moved between tasks, and neither a
+    much-repeated tick_id nor a busy minute lands whole in one task:
 
-    * exact copies collapse into one row with their count, and each tick's
-      first copy (earliest received_at, then ts, then last; exact copies
-      flag all but one) is its smallest row, found by a partial ``min``;
+    * only ticks whose id was delivered more than once are told apart into
+      first copies (earliest received_at, then ts, then last; exact copies
+      flag all but one) and repeats. Exact copies collapse into one row with
+      their count, and a partial ``min`` finds the first;
     * the median of the other trades needs only a group's middle order
       statistics: first copies that trade are counted per (symbol, minute,
       price), running counts over the distinct prices place each price, the
       at most four middle values are kept per group, and a first copy
-      leaves out one instance of its own price.
+      leaves out one instance of its own price. Ticks then meet only the
+      prices that are off.
 
     Repeat rows are expanded back to one output row per delivered copy."""
     order = ["received_at", "ts", "last"]
     rest = [c for c in TICK_COLS if c not in ("tick_id", *order)]
     row = F.struct(*order, *rest)
-    copies = ticks.groupBy(*TICK_COLS).agg(F.count(F.lit(1)).alias("_copies"))
+    ticks = ticks.where(F.col("tick_id").isNotNull())
+    again = checkpointed(ticks.groupBy("tick_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("tick_id"))
+    copies = ticks.join(again, "tick_id", "left_semi").groupBy(*TICK_COLS).agg(F.count(F.lit(1)).alias("_copies"))
     first = copies.groupBy("tick_id").agg(F.min(row).alias("_first"))
-    g = (copies.join(first, "tick_id")
-         .withColumn("_is_first", row.eqNullSafe(F.col("_first")))
-         .withColumn("_minute", floor_to_step("ts", 60))
-         .drop("_first"))
-    group = ["symbol", "_minute"]
-    prices = (g.where(F.col("_is_first") & _is_trade())
-              .groupBy(*group, "last").agg(F.count(F.lit(1)).alias("_cnt")))
-    by_price = Window.partitionBy(*group).orderBy("last")
-    prices = prices.withColumns({
-        "_before": F.coalesce(F.sum("_cnt").over(
-            by_price.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-        "_m": F.sum("_cnt").over(Window.partitionBy(*group))})
-    lo = F.greatest(F.col("_before"), F.floor((F.col("_m") - 2) / 2))
-    hi = F.least(F.col("_before") + F.col("_cnt") - 1, F.floor(F.col("_m") / 2) + 1)
-    middle = (prices.where(lo <= hi)
-              .select(*group, "_m", F.explode(F.sequence(lo, hi)).alias("_idx"), "last")
-              .groupBy(*group).agg(F.first("_m").alias("_m"),
-                                   F.map_from_entries(F.collect_list(F.struct(
-                                       F.col("_idx").cast("int"), F.col("last")))).alias("_mid")))
-    own = prices.select(*group, "last", F.col("_before").alias("_pos"))
-    j = g.join(middle, group, "left").join(own, [*group, "last"], "left")
-
-    def reasons(repeat: bool, own_idx: Column) -> Column:
-        med = _median_without(F.col("_mid"), F.col("_m"), own_idx)
-        off = (F.col("last").isNotNull() & med.isNotNull()
-               & ((F.col("last") > off_factor * med) | (F.col("last") < med / off_factor)))
+    minute = floor_to_step("ts", 60).alias("_minute")
+    keep = ["tick_id", "received_at", "symbol"]
+    shown = [*keep, minute, "last", _is_trade().alias("_trade"), (F.col("bid") > F.col("ask")).alias("_crossed"),
+             (F.col("bid").isNull() | F.col("ask").isNull()).alias("_no_quote")]
+    is_first = row.eqNullSafe(F.col("_first"))
+    repeated = checkpointed(copies.join(first, "tick_id").select(
+        *shown, is_first.alias("_is_first"), (F.col("_copies") - is_first.cast("int")).alias("_repeats")))
+
+    priced = ["symbol", "_minute", "last"]
+    all_trades = ticks.select(*shown).select(*priced, F.col("_trade").cast("bigint").alias("_cnt"))
+    not_first = repeated.where("_trade and _repeats > 0").select(*priced, (-F.col("_repeats")).alias("_cnt"))
+    off = _off_prices(all_trades.unionByName(not_first).where(F.col("last").isNotNull()), off_factor)
+
+    def flagged(rows: DataFrame, repeat: bool) -> DataFrame:
+        is_off = F.col("_off") if repeat else F.when(F.col("_trade"), F.col("_off_own")).otherwise(F.col("_off"))
         flags = F.array(
-            F.when(F.col("bid") > F.col("ask"), F.lit("crossed")),
-            F.when(F.col("bid").isNull() | F.col("ask").isNull(), F.lit("no_quote")),
-            F.when(off, F.lit("off_price")),
+            F.when(F.col("_crossed"), F.lit("crossed")),
+            F.when(F.col("_no_quote"), F.lit("no_quote")),
+            F.when(is_off, F.lit("off_price")),
             F.lit("repeat") if repeat else F.lit(None).cast("string"),
         )
-        return F.array_sort(F.filter(flags, lambda r: r.isNotNull())).alias("reasons")
-
-    keep = ["tick_id", "received_at", "symbol"]
-    own_idx = F.when(_is_trade(), F.col("_pos"))
-    firsts = j.where("_is_first").select(*keep, reasons(False, own_idx))
-    n_repeats = F.col("_copies") - F.when(F.col("_is_first"), 1).otherwise(0)
-    repeats = (j.where(n_repeats > 0)
-               .select(*keep, reasons(True, F.lit(None).cast("bigint")),
-                       F.explode(F.sequence(F.lit(1).cast("bigint"), n_repeats)).alias("_k"))
-               .drop("_k"))
-    flagged = firsts.unionByName(repeats)
-    return flagged.where(F.size("reasons") > 0)
+        reasons = F.array_sort(F.filter(flags, lambda r: r.isNotNull())).alias("reasons")
+        return rows.join(off, priced, "left").select("*", reasons).where(F.size("reasons") > 0)
+
+    once = flagged(ticks.select(*shown), False).select(*keep, "reasons").join(again, "tick_id", "left_anti")
+    firsts = flagged(repeated.where("_is_first"), False).select(*keep, "reasons")
+    repeats = (flagged(repeated.where("_repeats > 0"), True)
+               .withColumn("_k", F.explode(F.sequence(F.lit(1).cast("bigint"), "_repeats")))
+               .select(*keep, "reasons"))
+    return once.unionByName(firsts).unionByName(repeats)

@@ -8,9 +8,9 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from candlewick.operators import clean, features, forecasts, ingest, metrics
+from candlewick.operators import bars, clean, features, forecasts, ingest, metrics
 from candlewick.sources import exports
-from candlewick.sources.tables import BAR_EXPORTS, BAR_POLLS, CANDLES
+from candlewick.sources.tables import BAR_EXPORTS, BAR_POLLS, CANDLES, TICKS
 
 DAY = dt.datetime(2024, 3, 4)
 
@@ -310,3 +310,15 @@ def test_tick_quality_with_many_copies_and_a_busy_minute(spark):
     have = sorted(((r["tick_id"], r["received_at"], r["symbol"], list(r["reasons"])) for r in got),
                   key=repr)
     assert have == _brute_tick_quality(rows)
+
+
+def test_whole_ticks_are_moved_only_for_repeated_ids(spark):
+    at = dt.datetime(2024, 3, 4, 10, 0)
+    row = {"symbol": "A", "ts": at, "bid": 1.0, "ask": 2.0, "last": 1.5, "volume": 1, "conditions": [], "received_at": at}
+    # Made-up ticks: one delivered three times, one far off price.
+    ticks = [{**row, "tick_id": k} for k in (1, 1, 1, 2, 3)] + [{**row, "tick_id": 4, "last": 9.0}]
+    names = [f.name for f in TICKS.fields]
+    found = bars.tick_quality(spark.createDataFrame([tuple(t[n] for n in names) for t in ticks], TICKS))
+    assert sorted((r.tick_id, *r.reasons) for r in found.collect()) == [(1, "repeat"), (1, "repeat"), (4, "off_price")]
+    moved = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in moved.splitlines() if "Project" in line and "conditions" in line]
