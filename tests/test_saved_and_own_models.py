@@ -229,3 +229,14 @@ def test_sequence_forecaster_beats_drift_on_a_cycle(spark):
     closes = 100 + 5 * np.sin(np.arange(500) * 2 * np.pi / 24) + np.random.default_rng(3).normal(0, 0.1, 500)
     rows = {r["model"]: r for r in jobs.sequence_forecast_job(spark, write_dir(spark, make_candles(spark, {"P": closes}))).collect()}
     assert rows["model"]["rmse"] < 0.2 * rows["drift"]["rmse"]
+
+
+def test_stored_trees_are_small_and_forecast_the_same():
+    rng = np.random.default_rng(11)
+    x, y = rng.normal(size=(400, 4)), rng.normal(size=400).round(2)
+    for roots, nodes in (growth.grow_forest(x, y, [[k] for k in range(10)]), growth.grow_boosted(x, y, 50, 0.1, 4),
+                         growth.grow_forest(x[:1], y[:1], [[1]])):
+        stored = growth.packed(nodes)
+        assert len(stored) < nodes.nbytes / 3 or len(nodes) == 1
+        new = rng.normal(size=(300, 4))
+        assert (growth.summed(roots, growth.unpacked(stored), new) == growth.summed(roots, nodes, new)).all()
