@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -38,6 +39,47 @@ def test_a_full_tree_repeats_its_sample():
     assert len(nodes) == 2
 
 
+def test_boosted_growth_needs_little_more_memory_than_its_rows():
+    x = np.random.default_rng(5).normal(size=(2000, 100))
+    tracemalloc.start()
+    try:
+        growth.grow_boosted(x, x[:, 3] + x[:, 70] ** 2, rounds=2, rate=0.1, depth=7)
+        assert tracemalloc.get_traced_memory()[1] < 6 * x.nbytes
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.parametrize("share", [1.0, 0.6])
+def test_boosted_trees_split_where_the_error_falls_most(share):
+    rng = np.random.default_rng(6)
+    x, y = rng.integers(0, 30, (120, 7)).astype(float), rng.normal(size=120)
+    roots, nodes = growth.grow_boosted(x, y, 1, 1.0, 3, least_rows=8, features_share=share)
+    tried = np.random.default_rng(42).permutation(7)[: round(share * 7)]
+
+    def check(at: int, rows: np.ndarray, level: int) -> None:
+        if level == 3:
+            return
+        rest = y[rows] - y.mean()
+        gains = {}
+        for feature in tried:
+            column = x[rows, feature]
+            for cut in np.unique(column)[:-1]:
+                low = column <= cut
+                if 8 <= low.sum() <= len(rows) - 8:
+                    gains[feature, cut] = rest[low].sum() ** 2 / low.sum() + rest[~low].sum() ** 2 / (~low).sum()
+        node = nodes[at]
+        low = x[rows, node["feature"]] <= node["threshold"]
+        if gains:
+            np.testing.assert_allclose(rest[low].sum() ** 2 / low.sum() + rest[~low].sum() ** 2 / (~low).sum(),
+                                       max(gains.values()))
+        else:
+            assert low.all()
+        check(node["left"], rows[low], level + 1)
+        check(node["right"], rows[~low], level + 1)
+
+    check(roots[1], np.arange(120), 0)
+
+
 def test_first_split_is_the_best_one():
     rng = np.random.default_rng(2)
     x = rng.normal(size=(40, 2)).round(1)
