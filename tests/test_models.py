@@ -10,8 +10,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from candlewick.models import forecasters
+from candlewick.models import forecasters, kernel
 from candlewick.plans import jobs, models
+from candlewick.session import checkpoint_root
 from candlewick.sources.tables import CANDLES
 
 START = dt.datetime(2024, 3, 4)
@@ -182,6 +183,32 @@ def mean_baseline_rmse(closes, lags=8):
     return float(np.sqrt(np.mean((yte - ytr.mean()) ** 2)))
 
 
+def standardized_windows(spark, series: int, rows: int):
+    made_up = np.random.default_rng(3).normal(size=(series, rows, 3))
+    return spark.createDataFrame(
+        [(f"S{s}", "H1", START + dt.timedelta(hours=t), z.tolist(), float(np.sin(2 * z[0]) + z[1]))
+         for s, windows in enumerate(made_up) for t, z in enumerate(windows)],
+        "symbol string, timeframe string, time timestamp, z array<double>, y double")
+
+
+def test_kernel_fits_store_no_wide_features(spark, monkeypatch):
+    def stored() -> int:
+        root = checkpoint_root(spark)
+        return sum(os.path.getsize(os.path.join(base, f)) for base, _, names in os.walk(root) for f in names)
+
+    train = standardized_windows(spark, 2, 1500)
+    waves = kernel.random_waves(3)
+    before = stored()
+    fitted = {r["symbol"]: r for r in kernel.fit_kernel(train, waves).collect()}
+    assert stored() - before < 3000 * len(waves)
+    # A series too long for one task gets the same weights from sums over all tasks.
+    monkeypatch.setattr(kernel, "TASK_ROWS", 1000)
+    summed = kernel.fit_kernel(train, waves).collect()
+    assert len(summed) == len(fitted) == 2
+    for row in summed:
+        np.testing.assert_allclose(row["weights"], fitted[row["symbol"]]["weights"], rtol=1e-6, atol=1e-8)
+
+
 def test_kernel_beats_mean_and_linear_on_nonlinear_signal(spark):
     closes = logistic_map()
     d = write_dir(spark, make_candles(spark, {"NL": closes}))
