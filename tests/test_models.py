@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from candlewick.models import forecasters, kernel
+from candlewick.models import forecasters, kernel, linear
 from candlewick.plans import jobs, models
 from candlewick.session import checkpoint_root
 from candlewick.sources.tables import CANDLES
@@ -209,6 +209,12 @@ def test_kernel_fits_store_no_wide_features(spark, monkeypatch):
         np.testing.assert_allclose(row["weights"], fitted[row["symbol"]]["weights"], rtol=1e-6, atol=1e-8)
 
 
+def test_linear_fits_are_spread_over_tasks(spark):
+    stats = linear.gram_stats(standardized_windows(spark, 20, 10), 3).coalesce(1)
+    fitted = linear.fit_linear(stats, 3, "lasso").select("symbol", F.spark_partition_id().alias("task")).collect()
+    assert len(fitted) == 20 and len({r["task"] for r in fitted}) > 1
+
+
 def test_kernel_beats_mean_and_linear_on_nonlinear_signal(spark):
     closes = logistic_map()
     d = write_dir(spark, make_candles(spark, {"NL": closes}))
