@@ -49,6 +49,18 @@ def test_boosted_growth_needs_little_more_memory_than_its_rows():
         tracemalloc.stop()
 
 
+def test_forecasts_from_many_trees_need_little_memory():
+    rng = np.random.default_rng(5)
+    x, y = rng.normal(size=(3000, 4)), rng.normal(size=3000)
+    ensemble = growth.grow_boosted(x, y, rounds=300, rate=0.1, depth=3)
+    tracemalloc.start()
+    try:
+        growth.summed(*ensemble, x)
+        assert tracemalloc.get_traced_memory()[1] < 8e6
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize("share", [1.0, 0.6])
 def test_boosted_trees_split_where_the_error_falls_most(share):
     rng = np.random.default_rng(6)
