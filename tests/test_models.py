@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from candlewick.models import forecasters, kernel, linear
+from candlewick.models import forecasters, kernel, linear, trees
 from candlewick.plans import jobs, models
 from candlewick.session import checkpoint_root
 from candlewick.sources.tables import CANDLES
@@ -303,3 +303,14 @@ def test_classifier_keeps_rows_with_missing_prices(spark):
     for c in ("train_sequences", "val_sequences", "val_positives"):
         assert got[c] == full[c]
     assert got["auc"] is not None
+
+
+def test_sums_of_each_series_are_solved_by_many_tasks(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 4 * spark.sparkContext.defaultParallelism)
+    try:
+        sums = spark.range(1000).groupBy((F.col("id") % 100).alias("k")).agg(F.sum("id").alias("s"))
+        tasks = trees.dealt(sums, ["k"]).select(F.spark_partition_id().alias("task")).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert tasks > 8
